@@ -337,3 +337,36 @@ def hourly_total_anomalies(hour_cells: DataFrame, spec: DetectionSpec = DEFAULT_
     return detect(hour_cells, one).select(
         "bucket_start", "metric", "metric_value", "expected_value", "zscore"
     )
+
+
+# Event-table preset: hourly buckets of a generic event log.
+EVENT_LEVELS: tuple[Level, ...] = (Level("hourly_total"), Level("hourly_event_type", ("event_type",)))
+EVENT_METRICS: tuple[Metric, ...] = (
+    Metric("event_count", lambda: F.count_distinct("event_id")),
+    Metric("total_value", lambda: F.sum("value")),
+)
+
+
+def event_hourly_anomalies(events: DataFrame, spec: DetectionSpec = DEFAULT_SPEC) -> DataFrame:
+    """The same detector on an event log bucketed by hour of its stored time.
+
+    Levels: the hourly total and each stored event_type (null included).
+    Metrics: distinct non-null event ids and the sum of value. The distinct
+    count is taken per level directly from the events (not summed over
+    types), inside the same grouping-sets aggregation.
+    """
+    hourly = events.where(F.col("ts").isNotNull()).select(
+        F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("bucket_start"),
+        "event_type",
+        "event_id",
+        "value",
+    )
+    one = DetectionSpec(
+        window=spec.window,
+        threshold=spec.threshold,
+        levels=EVENT_LEVELS,
+        metrics=EVENT_METRICS,
+        total_level="hourly_total",
+        time_column="bucket_start",
+    )
+    return detect(hourly, one)

@@ -142,11 +142,26 @@ def explain_with_function(prompts: DataFrame, complete: Callable[[str], str], ca
     retries and reruns do not repeat a paid call. Write the result to a table
     once and read it from there in later steps.
     """
+    _ship_by_value(complete)
     return prompts.select("transaction_date", "metric", "daily_zscore", "prompt").mapInPandas(
         _complete_batches(complete, cache_dir), EXPLANATION_SCHEMA
     )
 
 
+def _ship_by_value(complete: Callable[[str], str]) -> None:
+    """Send this module's code (and the completion function's module) to the
+    Python workers inside the pickled task, so executors need not have this
+    package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    module = sys.modules.get(getattr(complete, "__module__", "") or "")
+    if module is not None and module.__name__ not in ("builtins", "__main__") and module.__name__.startswith("ledgerlens"):
+        cloudpickle.register_pickle_by_value(module)
+
+
 def top_segment_hypothesis(prompt: str) -> str:
     """A deterministic stand-in for a language model, for offline runs.
 
@@ -159,3 +174,61 @@ def top_segment_hypothesis(prompt: str) -> str:
             level, segment, score = parts
             return f"Most likely driven by {segment} ({level}), z-score {score}."
     return "No segment moved with this anomaly."
+
+
+def hosted_completion(url: str, model: str | None = None, max_tokens: int = 500, timeout: float = 60.0,
+                      api_key: str | None = None) -> Callable[[str], str]:
+    """A completion function that posts each prompt to a JSON chat endpoint.
+
+    The request has the common shape {"model", "max_tokens", "messages":
+    [{"role": "user", "content": prompt}]}; the answer is taken from the
+    first text the response carries.
+    """
+
+    def complete(prompt: str) -> str:
+        import urllib.request
+
+        body = {"max_tokens": max_tokens, "messages": [{"role": "user", "content": prompt}]}
+        if model:
+            body["model"] = model
+        headers = {"content-type": "application/json"}
+        if api_key:
+            headers["authorization"] = f"Bearer {api_key}"
+        req = urllib.request.Request(url, data=json.dumps(body).encode("utf-8"), headers=headers)
+        with urllib.request.urlopen(req, timeout=timeout) as resp:
+            reply = json.loads(resp.read().decode("utf-8"))
+        return _first_text(reply)
+
+    return complete
+
+
+def _first_text(reply) -> str:
+    if isinstance(reply, str):
+        return reply
+    if isinstance(reply, dict):
+        for key in ("text", "content", "message", "choices", "output"):
+            if key in reply:
+                found = _first_text(reply[key])
+                if found:
+                    return found
+    if isinstance(reply, list):
+        for item in reply:
+            found = _first_text(item)
+            if found:
+                return found
+    return ""
+
+
+def hosted_completion_from_env() -> Callable[[str], str]:
+    """hosted_completion configured from LEDGERLENS_COMPLETION_URL,
+    LEDGERLENS_COMPLETION_MODEL and LEDGERLENS_COMPLETION_KEY; a function
+    that fails with a clear message when no URL is set."""
+    url = os.environ.get("LEDGERLENS_COMPLETION_URL")
+    if not url:
+        def unavailable(prompt: str) -> str:
+            raise RuntimeError("no completion endpoint configured (set LEDGERLENS_COMPLETION_URL)")
+
+        return unavailable
+    return hosted_completion(
+        url, os.environ.get("LEDGERLENS_COMPLETION_MODEL"), api_key=os.environ.get("LEDGERLENS_COMPLETION_KEY")
+    )

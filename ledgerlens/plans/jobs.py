@@ -18,8 +18,12 @@ from ledgerlens.operators import detect as det
 from ledgerlens.operators import drilldown as dd
 from ledgerlens.operators import explain as ex
 from ledgerlens.operators import metrics as me
+from ledgerlens.operators import incidents as inc
+from ledgerlens.operators import lateness as lt
+from ledgerlens.operators import quality as qa
 from ledgerlens.operators import report as rp
-from ledgerlens.sources import read_payments, read_table, table_path
+from ledgerlens.plans import batch
+from ledgerlens.sources import new_scratch_dir, read_payments, read_table, table_path
 from ledgerlens.spec import DEFAULT_SPEC, POOLED_METRICS, DetectionSpec, Level
 
 # Preset parameters of the parameterised jobs.
@@ -229,3 +233,145 @@ def explanation_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagged_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count of flagged points per level and metric, a quick health view."""
     return anomalies(spark, data_dir).groupBy("level", "metric").agg(F.count(F.lit(1)).alias("points"))
+
+
+# --- incidents -----------------------------------------------------------------
+
+
+
+def incident_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, table_path(data_dir, "incident_plans"))
+
+
+def inject_outage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preset outage: 80% of visa payments in the west declined, 2024-08-01..03."""
+    return inc.inject_outage(payments(spark, data_dir), inc.OUTAGE_SPAN, inc.OUTAGE_SLICE, "status", "declined", 0.8)
+
+
+def inject_volume_spike(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preset spike: electronics rows tripled, 2025-02-01..07, fresh ids."""
+    return inc.inject_copies(payments(spark, data_dir), inc.SPIKE_SPAN, inc.SPIKE_SLICE, 3.0)
+
+
+def inject_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preset slowdown: ach latency doubled, 2025-06-01..14."""
+    return inc.inject_scale(payments(spark, data_dir), inc.LATENCY_SPAN, inc.LATENCY_SLICE, "processing_latency_ms", 2.0)
+
+
+def inject_seasonal_surge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preset surge: every row of December 1..14 of 2024 and 2025 doubled."""
+    return inc.inject_copies(payments(spark, data_dir), inc.SURGE_SPAN, {}, 2.0)
+
+
+def plant_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every planned incident applied in ascending incident_id."""
+    return inc.plant_incidents(payments(spark, data_dir), inc.load_plans(incident_plans(spark, data_dir)))
+
+
+def incident_slice_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments in each plan's slice on each affected day."""
+    return inc.incident_slice_counts(payments(spark, data_dir), incident_plans(spark, data_dir))
+
+
+def planted_incident_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plan day: flagged overall, flagged in the plan's own segments."""
+    return inc.planted_incident_recall(anomalies(spark, data_dir), incident_plans(spark, data_dir))
+
+
+# --- data quality and lateness ---------------------------------------------------
+
+
+def validate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid payments; invalid ones are written to a quarantine table."""
+    out_dir = new_scratch_dir(spark, "validate")
+    return batch.validate_payments(spark, table_path(data_dir, "payments"), out_dir)
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per validation failure reason."""
+    return qa.quarantine_summary(payments(spark, data_dir))
+
+
+def deduplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments with redeliveries collapsed to the first delivery."""
+    out = new_scratch_dir(spark, "deduplicated")
+    return batch.deduplicate_payments(spark, table_path(data_dir, "payments"), out)
+
+
+def late_arrivals_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event day: rows, rows received after the day closed, largest delay."""
+    return lt.late_arrivals_daily(payments(spark, data_dir), 0)
+
+
+def late_row_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flags added or removed by rows received after the preset cutoff."""
+    return lt.late_row_flag_changes(payments(spark, data_dir), LATE_CUTOFF)
+
+
+def event_hourly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detector on the events table, by hour, overall and per event type."""
+    return det.event_hourly_anomalies(read_table(spark, table_path(data_dir, "events")))
+
+
+# --- table-writing runs ----------------------------------------------------------
+
+
+def daily_anomaly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job writing daily_metrics, anomalies and drilldown."""
+    return batch.daily_anomaly_run(spark, table_path(data_dir, "payments"), new_scratch_dir(spark, "daily-run"))
+
+
+def partition_payments_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw payments rewritten by UTC event month, read back."""
+    out = new_scratch_dir(spark, "payments-by-month")
+    return batch.partition_payments_by_month(spark, table_path(data_dir, "payments"), out)
+
+
+def backfill_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily metrics built month by month with recorded progress."""
+    out = new_scratch_dir(spark, "backfill")
+    return batch.backfill_daily_metrics(spark, table_path(data_dir, "payments"), f"{out}/daily_metrics")
+
+
+def daily_metrics_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily metrics stored before the cutoff, then merged with later rows."""
+    p = payments(spark, data_dir)
+    out = new_scratch_dir(spark, "merge")
+    cells_path, _ = batch.build_stored_tables(spark, p, out, LATE_CUTOFF)
+    return batch.daily_metrics_merge(spark, p, cells_path, LATE_CUTOFF)
+
+
+def anomalies_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomalies stored before the cutoff, then brought up to date."""
+    p = payments(spark, data_dir)
+    out = new_scratch_dir(spark, "merge")
+    cells_path, anomalies_path = batch.build_stored_tables(spark, p, out, LATE_CUTOFF)
+    return batch.anomalies_merge(spark, p, cells_path, anomalies_path, LATE_CUTOFF)
+
+
+# --- explanations ------------------------------------------------------------------
+
+
+def explain_with_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every explanation request answered once by an offline completion
+    function, answers stored as a table."""
+    out = new_scratch_dir(spark, "explanations")
+    answered = ex.explain_with_function(
+        explanation_prompts(spark, data_dir), ex.top_segment_hypothesis, f"{out}/calls"
+    )
+    answered.write.mode("overwrite").parquet(f"{out}/answers")
+    return spark.read.parquet(f"{out}/answers")
+
+
+def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explanation requests sent to a hosted completion endpoint in batch.
+
+    The endpoint comes from the LEDGERLENS_COMPLETION_URL environment variable
+    (with an optional LEDGERLENS_COMPLETION_MODEL); without it, each request
+    is recorded with an error saying so instead of an answer.
+    """
+    out = new_scratch_dir(spark, "hosted-explanations")
+    complete = ex.hosted_completion_from_env()
+    answered = ex.explain_with_function(explanation_prompts(spark, data_dir), complete, f"{out}/calls")
+    answered.write.mode("overwrite").parquet(f"{out}/answers")
+    return spark.read.parquet(f"{out}/answers")

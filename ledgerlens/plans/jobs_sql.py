@@ -344,3 +344,94 @@ scored AS (
 SELECT transaction_date, level, dimension, dimension_value, metric, metric_value, expected_value, zscore
 FROM scored WHERE abs(zscore) > 3
 """
+
+EVENT_HOURLY_ANOMALIES_SQL = """
+WITH ev AS (
+  SELECT date_trunc('hour', ts) AS bucket_start, event_type, event_id, value FROM events WHERE ts IS NOT NULL
+),
+series AS (
+  SELECT bucket_start, 'hourly_total' AS level, 'none' AS dimension, 'all' AS dimension_value,
+    CAST(NULL AS VARCHAR) AS member, COUNT(DISTINCT event_id) AS event_count, SUM(value) AS total_value
+  FROM ev GROUP BY bucket_start
+  UNION ALL
+  SELECT bucket_start, 'hourly_event_type', 'event_type', coalesce(event_type, ''), event_type,
+    COUNT(DISTINCT event_id), SUM(value)
+  FROM ev GROUP BY bucket_start, event_type
+),
+long AS (
+  SELECT bucket_start, level, dimension, dimension_value, member, 'event_count' AS metric, CAST(event_count AS DOUBLE) AS metric_value FROM series
+  UNION ALL
+  SELECT bucket_start, level, dimension, dimension_value, member, 'total_value', CAST(total_value AS DOUBLE) FROM series
+),
+scored AS (
+  SELECT *, (metric_value - expected_value) / NULLIF(deviation, 0) AS zscore FROM (
+    SELECT *, AVG(metric_value) OVER w AS expected_value, STDDEV_SAMP(metric_value) OVER w AS deviation
+    FROM long
+    WINDOW w AS (PARTITION BY level, member, metric ORDER BY bucket_start ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)
+  )
+)
+SELECT bucket_start, level, dimension, dimension_value, metric, metric_value, expected_value, zscore
+FROM scored WHERE abs(zscore) > 3
+"""
+
+_REASON = """CASE
+    WHEN transaction_id IS NULL THEN 'transaction_id'
+    WHEN "timestamp" IS NULL THEN 'timestamp'
+    WHEN merchant_category IS NULL OR merchant_category NOT IN ('retail', 'food_bev', 'services', 'electronics', 'saas') THEN 'merchant_category'
+    WHEN payment_method IS NULL OR payment_method NOT IN ('card', 'ach', 'wire') THEN 'payment_method'
+    WHEN card_network IS NOT NULL AND card_network NOT IN ('visa', 'mastercard', 'amex', 'discover') THEN 'card_network'
+    WHEN region IS NULL OR region NOT IN ('midwest', 'west', 'south', 'northeast') THEN 'region'
+    WHEN merchant_size IS NULL OR merchant_size NOT IN ('enterprise', 'mid-market', 'smb') THEN 'merchant_size'
+    WHEN status IS NULL OR status NOT IN ('success', 'declined', 'failed') THEN 'status'
+    WHEN decline_reason IS NOT NULL AND decline_reason NOT IN ('insufficient_funds', 'fraud_suspected', 'card_expired', 'network_error') THEN 'decline_reason'
+  END"""
+
+VALIDATE_PAYMENTS_SQL = f"SELECT * FROM payments WHERE ({_REASON}) IS NULL"
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT reason, CAST(COUNT(*) AS BIGINT) AS rows FROM (SELECT {_REASON} AS reason FROM payments)
+WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+DEDUPLICATE_PAYMENTS_SQL = """
+SELECT transaction_id, "timestamp", merchant_category, amount, payment_method, card_network, region,
+  merchant_size, processing_latency_ms, status, decline_reason, merchant_id, min(received_at) AS received_at
+FROM payments
+GROUP BY ALL
+"""
+
+LATE_ARRIVALS_DAILY_SQL = """
+WITH d AS (
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS transaction_date, "timestamp", received_at FROM payments
+  WHERE "timestamp" IS NOT NULL
+)
+SELECT transaction_date, CAST(COUNT(*) AS BIGINT) AS total_rows,
+  CAST(COUNT(*) FILTER (WHERE received_at > timezone('UTC', CAST(transaction_date + 1 AS TIMESTAMP))) AS BIGINT) AS late_rows,
+  CAST(floor(max(epoch_us(received_at) - epoch_us("timestamp")) / 1000000.0) AS BIGINT) AS max_delay_seconds
+FROM d GROUP BY transaction_date
+"""
+
+PARTITION_PAYMENTS_BY_MONTH_SQL = """
+SELECT *, CAST(date_trunc('month', CAST(timezone('UTC', "timestamp") AS DATE)) AS DATE) AS event_month FROM payments
+"""
+
+INCIDENT_SLICE_COUNTS_SQL = """
+WITH days AS (
+  SELECT p.incident_id, p.slice, CAST(make_date(y.year, month(p.first_day), 1) + (day(p.first_day) - 1) + g.k AS DATE) AS event_date
+  FROM incident_plans p, LATERAL (SELECT unnest(p.years) AS year) y, LATERAL range(p.days) g(k)
+),
+counts AS (
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS event_date, region, merchant_category, merchant_size,
+    payment_method, card_network, COUNT(*) AS n
+  FROM payments GROUP BY ALL
+)
+SELECT d.incident_id, d.event_date, CAST(coalesce(SUM(c.n), 0) AS BIGINT) AS slice_rows
+FROM days d LEFT JOIN counts c
+  ON c.event_date = d.event_date
+  AND (d.slice.region IS NULL OR c.region = d.slice.region)
+  AND (d.slice.merchant_category IS NULL OR c.merchant_category = d.slice.merchant_category)
+  AND (d.slice.merchant_size IS NULL OR c.merchant_size = d.slice.merchant_size)
+  AND (d.slice.payment_method IS NULL OR c.payment_method = d.slice.payment_method)
+  AND (d.slice.card_network IS NULL OR c.card_network = d.slice.card_network)
+GROUP BY d.incident_id, d.event_date
+"""
