@@ -417,7 +417,7 @@ SELECT *, CAST(date_trunc('month', CAST(timezone('UTC', "timestamp") AS DATE)) A
 
 INCIDENT_SLICE_COUNTS_SQL = """
 WITH days AS (
-  SELECT p.incident_id, p.slice, CAST(make_date(y.year, month(p.first_day), 1) + (day(p.first_day) - 1) + g.k AS DATE) AS event_date
+  SELECT p.incident_id, p.slice, CAST(make_date(y.year, month(p.first_day), 1) + CAST(day(p.first_day) - 1 + g.k AS INTEGER) AS DATE) AS event_date
   FROM incident_plans p, LATERAL (SELECT unnest(p.years) AS year) y, LATERAL range(p.days) g(k)
 ),
 counts AS (
@@ -435,3 +435,30 @@ FROM days d LEFT JOIN counts c
   AND (d.slice.card_network IS NULL OR c.card_network = d.slice.card_network)
 GROUP BY d.incident_id, d.event_date
 """
+
+
+def _score_rows_sql(payments_source: str | None) -> str:
+    """Nested query scoring every point; over `payments_source` when given."""
+    shadow = f"payments AS (SELECT * FROM {payments_source}),\n" if payments_source else ""
+    return f"""(WITH {shadow}{CELLS_CTE},
+{_series()},
+{_long(CELL_METRIC_NAMES)},
+{_scored(30)}
+SELECT transaction_date, level, dimension_value, metric, zscore, coalesce(abs(zscore) > 3, false) AS flag FROM scored)"""
+
+
+LATE_ROW_FLAG_CHANGES_SQL = f"""
+WITH early AS (SELECT * FROM payments WHERE received_at < TIMESTAMPTZ '2025-12-31 00:00:00+00'),
+b AS {_score_rows_sql("early")},
+a AS {_score_rows_sql(None)}
+SELECT coalesce(a.transaction_date, b.transaction_date) AS transaction_date,
+  coalesce(a.level, b.level) AS level,
+  coalesce(a.dimension_value, b.dimension_value) AS dimension_value,
+  coalesce(a.metric, b.metric) AS metric,
+  CASE WHEN coalesce(a.flag, false) THEN 'added' ELSE 'removed' END AS change,
+  b.zscore AS zscore_before, a.zscore AS zscore_after
+FROM b FULL OUTER JOIN a
+  ON a.transaction_date = b.transaction_date AND a.level = b.level
+  AND a.dimension_value = b.dimension_value AND a.metric = b.metric
+WHERE coalesce(a.flag, false) <> coalesce(b.flag, false)
+"""
