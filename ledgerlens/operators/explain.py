@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from ledgerlens.functions import two_decimals
-from ledgerlens.operators.drilldown import anomaly_breakdown
+from ledgerlens.operators.drilldown import ranked_segments
 
 
 def _threshold_text(threshold: float) -> str:
@@ -32,10 +32,7 @@ def _threshold_text(threshold: float) -> str:
 
 def breakdown_lines(drill: DataFrame) -> DataFrame:
     """Per anomaly: its score, entry count and one line per ranked segment."""
-    ranked = anomaly_breakdown(drill).join(
-        drill.groupBy("transaction_date", "metric").agg(F.max("daily_zscore").alias("daily_zscore")),
-        ["transaction_date", "metric"],
-    )
+    ranked = ranked_segments(drill)
     line = F.format_string("%s | %s | %s", F.col("level"), F.col("dimension_value"), two_decimals("dimension_zscore"))
     grouped = ranked.groupBy("transaction_date", "metric").agg(
         F.max("daily_zscore").alias("daily_zscore"),

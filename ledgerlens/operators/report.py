@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import format_metric_value, key_date, key_metric, report_key, two_decimals
-from ledgerlens.operators.drilldown import breakdown_counts, split_levels
+from ledgerlens.operators.drilldown import split_levels, totals_with_breakdown
 from ledgerlens.spec import ANOMALY_COLUMNS, TOTAL_LEVEL
 
 
@@ -30,18 +30,16 @@ def watchlist_anomalies(anomalies: DataFrame, watchlist: DataFrame, total_level:
     return totals.join(pairs, ["transaction_date", "metric"], "left_semi").select(*ANOMALY_COLUMNS)
 
 
-def watchlist_status(
-    anomalies: DataFrame, drill: DataFrame, watchlist: DataFrame, total_level: str = TOTAL_LEVEL.name
-) -> DataFrame:
+def watchlist_status(anomalies: DataFrame, watchlist: DataFrame, total_level: str = TOTAL_LEVEL.name) -> DataFrame:
     """For every watched pair: flagged overall or not, its score, segment count."""
-    totals, _ = split_levels(anomalies, total_level)
-    t = totals.select(
-        F.col("transaction_date").alias("watch_date"), "metric", "zscore", F.lit(True).alias("_found")
-    )
-    counts = breakdown_counts(drill).withColumnRenamed("transaction_date", "watch_date")
-    out = watched_pairs(watchlist).join(t, ["watch_date", "metric"], "left").join(
-        counts, ["watch_date", "metric"], "left"
+    t = totals_with_breakdown(anomalies, total_level).select(
+        F.col("transaction_date").alias("watch_date"),
+        "metric",
+        "zscore",
+        "breakdown_rows",
+        F.lit(True).alias("_found"),
     )
+    out = watched_pairs(watchlist).join(t, ["watch_date", "metric"], "left")
     return out.select(
         "watch_date",
         "metric",
@@ -51,14 +49,13 @@ def watchlist_status(
     )
 
 
-def anomaly_report(
-    anomalies: DataFrame, drill: DataFrame, watchlist: DataFrame, total_level: str = TOTAL_LEVEL.name
-) -> DataFrame:
+def anomaly_report(anomalies: DataFrame, watchlist: DataFrame, total_level: str = TOTAL_LEVEL.name) -> DataFrame:
     """Watched total anomalies with key, display text and segment count."""
-    watched = watchlist_anomalies(anomalies, watchlist, total_level)
-    counts = breakdown_counts(drill)
-    out = watched.join(counts, ["transaction_date", "metric"], "left")
-    return out.select(
+    pairs = watched_pairs(watchlist).select(F.col("watch_date").alias("transaction_date"), "metric")
+    watched = totals_with_breakdown(anomalies, total_level).join(
+        pairs, ["transaction_date", "metric"], "left_semi"
+    )
+    return watched.select(
         report_key("transaction_date", "metric").alias("anomaly_key"),
         "transaction_date",
         "metric",
@@ -66,7 +63,7 @@ def anomaly_report(
         "zscore",
         format_metric_value("metric", "metric_value").alias("value_text"),
         two_decimals("zscore").alias("zscore_text"),
-        F.coalesce(F.col("breakdown_rows"), F.lit(0)).cast("long").alias("breakdown_rows"),
+        "breakdown_rows",
     )
 
 

@@ -179,8 +179,7 @@ def drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breakdown_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total anomalies with and without a segment breakdown."""
-    a = anomalies(spark, data_dir)
-    return dd.breakdown_coverage(a, dd.drilldown(a, ordered=False))
+    return dd.breakdown_coverage(anomalies(spark, data_dir))
 
 
 def anomaly_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,14 +194,12 @@ def watchlist_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every watched pair: found or not, score, segments."""
-    a = anomalies(spark, data_dir)
-    return rp.watchlist_status(a, dd.drilldown(a, ordered=False), watchlist(spark, data_dir))
+    return rp.watchlist_status(anomalies(spark, data_dir), watchlist(spark, data_dir))
 
 
 def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rows for watched total anomalies."""
-    a = anomalies(spark, data_dir)
-    return rp.anomaly_report(a, dd.drilldown(a, ordered=False), watchlist(spark, data_dir))
+    return rp.anomaly_report(anomalies(spark, data_dir), watchlist(spark, data_dir))
 
 
 def anomaly_keys(spark: SparkSession, data_dir: str) -> DataFrame:
