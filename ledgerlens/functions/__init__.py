@@ -1,6 +1,9 @@
 """Column expressions: UTC time buckets, exact rounding, seeded draws, labels."""
 
 from ledgerlens.functions.columns import (
+    exact_avg,
+    exact_sum,
+    rounded_units,
     format_metric_value,
     int_div,
     key_date,
@@ -19,6 +22,9 @@ from ledgerlens.functions.columns import (
 )
 
 __all__ = [
+    "exact_avg",
+    "exact_sum",
+    "rounded_units",
     "format_metric_value",
     "int_div",
     "key_date",

@@ -58,18 +58,44 @@ def utc_instant(value: dt.date | dt.datetime) -> dt.datetime:
     return dt.datetime(value.year, value.month, value.day, tzinfo=dt.timezone.utc)
 
 
-def round_ratio_half_up(num: str | Column, den: str | Column, scale: int) -> Column:
-    """num / den rounded to `scale` decimals, halves away from zero.
+def rounded_units(num: str | Column, den: str | Column, scale: int) -> Column:
+    """num / den rounded half away from zero to `scale` decimals, as an
+    integer count of 10**-scale units (a long). Null when den is 0 or null.
 
     Integer arithmetic on longs, so the rounding is exact: a double quotient
-    would sometimes land just below a half and round the wrong way. Null when
-    the denominator is 0 or null.
+    would sometimes land just below a half and round the wrong way.
     """
     n = col_(num).cast("long")
     d = F.nullif(col_(den).cast("long"), F.lit(0))
     p = 10**scale
     q = int_div(F.abs(n) * (2 * p) + d, d * 2)
-    return (F.signum(n) * q / F.lit(float(p))).cast("double")
+    return F.when(n < 0, -q).otherwise(q)
+
+
+def round_ratio_half_up(num: str | Column, den: str | Column, scale: int) -> Column:
+    """num / den rounded to `scale` decimals, halves away from zero, as a double."""
+    return (rounded_units(num, den, scale) / F.lit(float(10**scale))).cast("double")
+
+
+def exact_sum(value: str | Column, scale: int) -> Column:
+    """Aggregate: sum of a column, exact and independent of row order for
+    values with up to `scale` decimals.
+
+    Each value is split into whole 10**-scale units (summed as a long) and
+    the rest (0.0 for such values, summed as a double), so the total does not
+    change with partitioning or task order. Values too large for the split
+    go wholly into the rest. Null when there are no non-null values.
+    """
+    x = col_(value)
+    p = float(10**scale)
+    units = F.when(F.abs(x) < F.lit(1e15), F.round(x * p, 0)).cast("long")
+    rest = x - F.coalesce(units, F.lit(0)) / F.lit(p)
+    return F.when(F.count(x) > 0, F.coalesce(F.sum(units), F.lit(0)) / F.lit(p) + F.sum(rest))
+
+
+def exact_avg(value: str | Column, scale: int) -> Column:
+    """Aggregate: mean of the non-null values, from exact_sum."""
+    return exact_sum(value, scale) / F.nullif(F.count(col_(value)), F.lit(0))
 
 
 def uniform(*parts: str | Column) -> Column:

@@ -13,18 +13,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import round_ratio_half_up, utc_date, utc_hour_start, utc_midnight
+from ledgerlens.functions import exact_avg, exact_sum, round_ratio_half_up, utc_date, utc_hour_start, utc_midnight
 from ledgerlens.spec import DAILY_METRICS_COLUMNS, DIMENSIONS
 
 
 def _cell_aggregates(distinct_ids: Column) -> list[Column]:
+    # Amounts are summed exactly (whole cents as longs plus any remainder),
+    # so totals do not depend on the order rows meet in.
     return [
         distinct_ids.alias("transaction_count"),
         F.sum("processing_latency_ms").cast("long").alias("latency_sum"),
         F.count("processing_latency_ms").alias("latency_count"),
         F.count_if(F.col("status") == "success").alias("successful_transactions"),
-        F.sum("amount").alias("total_amount"),
-        F.avg("amount").alias("average_amount"),
+        exact_sum("amount", 2).alias("total_amount"),
+        exact_avg("amount", 2).alias("average_amount"),
         F.count_if(F.col("status") == "declined").alias("declined_transactions"),
     ]
 
@@ -119,11 +121,12 @@ def merchant_daily_metrics(payments: DataFrame) -> DataFrame:
 
 def approx_merchant_metrics(payments: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct payments per day and merchant, exact rows and amounts."""
-    return payments.groupBy(utc_date("timestamp").alias("transaction_date"), "merchant_id").agg(
+    agg = payments.groupBy(utc_date("timestamp").alias("transaction_date"), "merchant_id").agg(
         F.approx_count_distinct("transaction_id", rsd).alias("approx_transactions"),
         F.count(F.lit(1)).alias("payment_rows"),
-        F.sum("amount").alias("total_amount"),
+        exact_sum("amount", 2).alias("total_amount"),
     )
+    return agg
 
 
 def count_rows(df: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from ledgerlens.functions.columns import exact_avg, exact_sum
+
 # The five label columns that make up a daily cell, in stored order.
 DIMENSIONS: tuple[str, ...] = (
     "region",
@@ -147,12 +149,13 @@ DAILY_LEVELS: tuple[Level, ...] = (
 
 # Detection metrics over daily cells: rates and latency are unweighted means of
 # the cell values (a cell of one payment weighs as much as a cell of a
-# thousand); counts and volume are sums.
+# thousand); counts and volume are sums. Means and sums are exact (see
+# functions.exact_sum), so scores do not depend on partitioning.
 CELL_METRICS: tuple[Metric, ...] = (
-    Metric("avg_decline_rate", lambda: F.avg("decline_rate")),
-    Metric("avg_latency", lambda: F.avg("average_latency_ms")),
+    Metric("avg_decline_rate", lambda: exact_avg("decline_rate", 4)),
+    Metric("avg_latency", lambda: exact_avg("average_latency_ms", 2)),
     Metric("total_transactions", lambda: F.sum("transaction_count")),
-    Metric("total_volume", lambda: F.sum("total_amount")),
+    Metric("total_volume", lambda: exact_sum("total_amount", 2)),
 )
 
 # Pooled alternatives: every payment weighs the same. They need the latency
