@@ -256,13 +256,17 @@ def gap_fill_days(wide: DataFrame, series_cols: Sequence[str], metric_names: Seq
     total_) and null for means.
 
     The days come from sequence() per series, so the extra rows are bounded by
-    series times days; the last date is a scalar subquery, not a driver value.
+    series times days. The last date is taken over the per-series spans (one
+    row per series) with an unpartitioned window, so the rollup is not
+    computed a second time for it.
     """
     labels = ["level", "dimension", "dimension_value"]
-    last_day = wide.select(F.max(time_col)).scalar()
-    spans = wide.groupBy(*series_cols, *labels).agg(F.min(time_col).alias("_first"))
+    spans = wide.groupBy(*series_cols, *labels).agg(
+        F.min(time_col).alias("_first"), F.max(time_col).alias("_last")
+    )
+    spans = spans.withColumn("_end", F.max("_last").over(Window.partitionBy()))
     days = spans.select(
-        *series_cols, *labels, F.explode(F.sequence(F.col("_first"), last_day)).alias(time_col)
+        *series_cols, *labels, F.explode(F.sequence(F.col("_first"), F.col("_end"))).alias(time_col)
     ).alias("d")
     present = wide.select(*series_cols, time_col, *metric_names).alias("p")
     keys = [F.col(f"d.{c}").eqNullSafe(F.col(f"p.{c}")) for c in series_cols]

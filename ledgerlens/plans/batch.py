@@ -64,6 +64,45 @@ def daily_anomaly_run(
     return spark.read.parquet(drill_path)
 
 
+def write_daily_metrics(spark: SparkSession, payments_path: str, out_path: str) -> DataFrame:
+    """Check the payments columns, then write the daily metrics table,
+    replacing earlier contents; returns it as written."""
+    payments = read_payments(spark, payments_path, full=False)
+    write_table(me.daily_metrics(payments), out_path)
+    return spark.read.parquet(out_path).select(*DAILY_METRICS_COLUMNS)
+
+
+def _cells_from(spark: SparkSession, path: str) -> DataFrame:
+    """Cells from a stored daily metrics table, or computed from payments."""
+    df = spark.read.parquet(path)
+    if "transaction_count" in df.columns:
+        return df
+    return me.payment_cells(read_payments(spark, path, full=False))
+
+
+def write_anomalies(
+    spark: SparkSession, source_path: str, out_path: str, spec: DetectionSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Write the anomalies table from payments or from a stored daily
+    metrics table, replacing earlier contents; returns it as written."""
+    write_table(det.anomalies_all_levels(_cells_from(spark, source_path), spec), out_path)
+    return spark.read.parquet(out_path).select(*ANOMALY_COLUMNS)
+
+
+def write_drilldown(
+    spark: SparkSession, source_path: str, out_path: str, spec: DetectionSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Write the drill-down table in its stated order from a stored anomalies
+    table (or from payments / daily metrics), replacing earlier contents."""
+    df = spark.read.parquet(source_path)
+    if "zscore" in df.columns:
+        anomalies = df.select(*ANOMALY_COLUMNS)
+    else:
+        anomalies = det.anomalies_all_levels(_cells_from(spark, source_path), spec)
+    write_table(dd.drilldown(anomalies, spec.total_level, ordered=True).coalesce(1), out_path)
+    return spark.read.parquet(out_path)
+
+
 def validate_payments(spark: SparkSession, payments_path: str, out_dir: str) -> DataFrame:
     """Split raw payments into valid rows and quarantined rows with a reason.
 

@@ -57,8 +57,9 @@ def drill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily metrics per UTC day and five stored labels."""
-    return me.daily_metrics(payments(spark, data_dir))
+    """Daily metrics per UTC day and five stored labels, written as a table."""
+    out = new_scratch_dir(spark, "daily-metrics")
+    return batch.write_daily_metrics(spark, table_path(data_dir, "payments"), out)
 
 
 def approx_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +96,9 @@ def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomalies_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Anomalies of all six preset levels and four metrics."""
-    return anomalies(spark, data_dir)
+    """Anomalies of all six preset levels and four metrics, written as a table."""
+    out = new_scratch_dir(spark, "anomalies")
+    return batch.write_anomalies(spark, table_path(data_dir, "payments"), out)
 
 
 def anomalies_one_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,8 +175,10 @@ def combine_anomaly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total anomalies paired with segment anomalies, strongest segment first."""
-    return dd.drilldown(anomalies(spark, data_dir))
+    """Total anomalies paired with segment anomalies, strongest segment first,
+    written as a table in that order."""
+    out = new_scratch_dir(spark, "drilldown")
+    return batch.write_drilldown(spark, table_path(data_dir, "payments"), out)
 
 
 def breakdown_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
