@@ -141,14 +141,20 @@ def format_metric_value(metric: str | Column, value: str | Column) -> Column:
     """
     m, v = col_(metric), col_(value)
     return (
-        F.when(m.contains("rate"), F.format_string("%.2f%%", v * 100))
+        F.when(m.contains("rate"), F.concat(two_decimals(v * 100), F.lit("%")))
         .when(m.contains("transactions"), F.format_number(F.round(v, 0), 0))
-        .otherwise(F.format_string("%.2f", v))
+        .otherwise(two_decimals(v))
     )
 
 
 def two_decimals(value: str | Column) -> Column:
-    return F.format_string("%.2f", col_(value))
+    """A number with exactly 2 decimals and no grouping.
+
+    format_number rounds the exact binary value (half to even), as Python's
+    format does, so 0.125 shows as 0.12 and 2.675 as 2.67; its thousands
+    separators are removed.
+    """
+    return F.regexp_replace(F.format_number(col_(value), 2), ",", "")
 
 
 def report_key(date: str | Column, metric: str | Column) -> Column:

@@ -46,7 +46,7 @@ def payment_cells(
     payments: DataFrame,
     bucket: str = "day",
     dimensions: tuple[str, ...] = DIMENSIONS,
-    approx_rsd: float | None = None,
+    approx_lg_k: int | None = None,
 ) -> DataFrame:
     """Cells of payments with everything the detectors need.
 
@@ -56,9 +56,11 @@ def payment_cells(
     Besides the daily metric columns the result keeps latency_sum and
     latency_count so pooled metrics can be rolled up exactly.
 
-    approx_rsd replaces the exact distinct count by a HyperLogLog++ estimate
-    with that relative standard deviation: one shuffle of fixed-size sketches
-    instead of a shuffle of every distinct (cell, id) pair.
+    approx_lg_k replaces the exact distinct count by an HLL sketch estimate
+    (DataSketches HLL with 2**approx_lg_k buckets): one shuffle of small
+    mergeable sketches instead of a shuffle of every distinct (cell, id)
+    pair. Small cells stay exact or nearly so, because the sketch keeps a
+    list of hashed ids until it fills up.
     """
     if bucket == "day":
         time_col, time_expr = "transaction_date", utc_date("timestamp")
@@ -67,22 +69,27 @@ def payment_cells(
     else:
         raise ValueError(f"unknown bucket {bucket!r}")
     distinct_ids = (
-        F.count_distinct("transaction_id")
-        if approx_rsd is None
-        else F.approx_count_distinct("transaction_id", approx_rsd)
+        F.count_distinct("transaction_id") if approx_lg_k is None else approx_distinct("transaction_id", approx_lg_k)
     )
     agg = payments.groupBy(time_expr.alias(time_col), *dimensions).agg(*_cell_aggregates(distinct_ids))
     return _finish_cells(agg)
 
 
-def daily_metrics(payments: DataFrame, approx_rsd: float | None = None) -> DataFrame:
+def approx_distinct(column: str, lg_k: int = 12) -> Column:
+    """Aggregate: estimated number of distinct non-null values, from an HLL
+    sketch with 2**lg_k buckets (relative standard error about
+    1.04 / sqrt(2**lg_k), 1.6% for lg_k 12)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)), F.lit(0)).cast("long")
+
+
+def daily_metrics(payments: DataFrame, approx_lg_k: int | None = None) -> DataFrame:
     """The daily metrics table: one row per UTC day and five stored labels.
 
     transaction_count counts distinct non-null ids; success and decline counts
     count rows, repeats included, so a rate can exceed 1. Latency mean and
     rates are rounded half up (2 and 4 decimals) with exact integer arithmetic.
     """
-    cells = payment_cells(payments, "day", DIMENSIONS, approx_rsd)
+    cells = payment_cells(payments, "day", DIMENSIONS, approx_lg_k)
     return daily_metrics_from_cells(cells)
 
 
@@ -119,10 +126,10 @@ def merchant_daily_metrics(payments: DataFrame) -> DataFrame:
     )
 
 
-def approx_merchant_metrics(payments: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_merchant_metrics(payments: DataFrame, lg_k: int = 12) -> DataFrame:
     """Approximate distinct payments per day and merchant, exact rows and amounts."""
     agg = payments.groupBy(utc_date("timestamp").alias("transaction_date"), "merchant_id").agg(
-        F.approx_count_distinct("transaction_id", rsd).alias("approx_transactions"),
+        approx_distinct("transaction_id", lg_k).alias("approx_transactions"),
         F.count(F.lit(1)).alias("payment_rows"),
         exact_sum("amount", 2).alias("total_amount"),
     )

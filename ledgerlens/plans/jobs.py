@@ -30,7 +30,7 @@ from ledgerlens.spec import DEFAULT_SPEC, POOLED_METRICS, DetectionSpec, Level
 LOOKUP_KEY = "2025-06-01 | avg_latency"
 SHORT_WINDOW = DetectionSpec(window=7, threshold=2.5)
 LATE_CUTOFF = dt.datetime(2025, 12, 31, tzinfo=dt.timezone.utc)
-APPROX_RSD = 0.02
+APPROX_LG_K = 12
 
 
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +63,8 @@ def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily metrics with a HyperLogLog++ distinct count (2% relative error)."""
-    return me.daily_metrics(payments(spark, data_dir), approx_rsd=APPROX_RSD)
+    """Daily metrics with an HLL sketch distinct count (about 1.6% relative error)."""
+    return me.daily_metrics(payments(spark, data_dir), approx_lg_k=APPROX_LG_K)
 
 
 def merchant_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def merchant_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_merchant_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct payments per day and merchant."""
-    return me.approx_merchant_metrics(payments(spark, data_dir), APPROX_RSD)
+    return me.approx_merchant_metrics(payments(spark, data_dir), APPROX_LG_K)
 
 
 def count_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +112,8 @@ def anomalies_custom_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_anomalies_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Anomalies from cells whose distinct counts are HyperLogLog++ estimates."""
-    approx_cells = me.payment_cells(payments(spark, data_dir), approx_rsd=APPROX_RSD)
+    """Anomalies from cells whose distinct counts are HLL sketch estimates."""
+    approx_cells = me.payment_cells(payments(spark, data_dir), approx_lg_k=APPROX_LG_K)
     return det.anomalies_all_levels(approx_cells)
 
 

@@ -462,3 +462,63 @@ FROM b FULL OUTER JOIN a
   AND a.dimension_value = b.dimension_value AND a.metric = b.metric
 WHERE coalesce(a.flag, false) <> coalesce(b.flag, false)
 """
+
+FORMAT_ANOMALY_VALUES_SQL = f"""
+WITH {ANOMALIES_CTES}
+SELECT transaction_date, level, dimension_value, metric, metric_value, zscore,
+  CASE WHEN metric LIKE '%rate%' THEN printf('%.2f', metric_value * 100) || '%'
+       WHEN metric LIKE '%transactions%' THEN format('{{:,}}', CAST(round(metric_value) AS BIGINT))
+       ELSE printf('%.2f', metric_value) END AS value_text,
+  printf('%.2f', zscore) AS zscore_text
+FROM anomalies
+"""
+
+ANOMALY_REPORT_SQL = f"""
+WITH {ANOMALIES_CTES},
+{DRILLDOWN_CTE},
+counts AS (SELECT transaction_date, metric, COUNT(*) AS n FROM drill GROUP BY ALL),
+pairs AS (SELECT DISTINCT watch_date, metric FROM watchlist)
+SELECT strftime(a.transaction_date, '%Y-%m-%d') || ' | ' || a.metric AS anomaly_key,
+  a.transaction_date, a.metric, a.metric_value, a.zscore,
+  CASE WHEN a.metric LIKE '%rate%' THEN printf('%.2f', a.metric_value * 100) || '%'
+       WHEN a.metric LIKE '%transactions%' THEN format('{{:,}}', CAST(round(a.metric_value) AS BIGINT))
+       ELSE printf('%.2f', a.metric_value) END AS value_text,
+  printf('%.2f', a.zscore) AS zscore_text,
+  CAST(coalesce(c.n, 0) AS BIGINT) AS breakdown_rows
+FROM anomalies a
+JOIN pairs p ON p.watch_date = a.transaction_date AND p.metric = a.metric
+LEFT JOIN counts c ON c.transaction_date = a.transaction_date AND c.metric = a.metric
+WHERE a.level = 'daily_total'
+"""
+
+PLANTED_INCIDENT_RECALL_SQL = f"""
+WITH {ANOMALIES_CTES},
+days AS (
+  SELECT p.incident_id, p.kind, p.slice,
+    CAST(make_date(y.year, month(p.first_day), 1) + CAST(day(p.first_day) - 1 + g.k AS INTEGER) AS DATE) AS event_date,
+    CASE p.kind WHEN 'outage' THEN 'avg_decline_rate' WHEN 'latency' THEN 'avg_latency'
+      WHEN 'volume_spike' THEN 'total_transactions' WHEN 'seasonal_surge' THEN 'total_transactions' END AS metric
+  FROM incident_plans p, LATERAL (SELECT unnest(p.years) AS year) y, LATERAL range(p.days) g(k)
+),
+fields AS (
+  SELECT incident_id, event_date, metric, 'region' AS dimension, slice.region AS value FROM days
+  UNION ALL SELECT incident_id, event_date, metric, 'merchant_category', slice.merchant_category FROM days
+  UNION ALL SELECT incident_id, event_date, metric, 'merchant_size', slice.merchant_size FROM days
+  UNION ALL SELECT incident_id, event_date, metric, 'payment_method', slice.payment_method FROM days
+  UNION ALL SELECT incident_id, event_date, metric, 'card_network', slice.card_network FROM days
+)
+SELECT d.incident_id, d.event_date, d.metric,
+  EXISTS (SELECT 1 FROM anomalies a WHERE a.level = 'daily_total' AND a.transaction_date = d.event_date AND a.metric = d.metric) AS total_flagged,
+  EXISTS (SELECT 1 FROM fields f JOIN anomalies a
+            ON a.transaction_date = f.event_date AND a.metric = f.metric AND a.dimension = f.dimension AND a.dimension_value = f.value
+          WHERE f.incident_id = d.incident_id AND f.event_date = d.event_date AND f.value IS NOT NULL
+            AND a.level <> 'daily_total') AS segment_flagged
+FROM days d
+"""
+
+BREAKDOWN_COUNTS_SQL = f"""
+WITH {ANOMALIES_CTES},
+{DRILLDOWN_CTE}
+SELECT transaction_date, metric, max(daily_zscore) AS daily_zscore, CAST(COUNT(*) AS BIGINT) AS breakdown_rows
+FROM drill GROUP BY transaction_date, metric
+"""
