@@ -522,3 +522,8 @@ WITH {ANOMALIES_CTES},
 SELECT transaction_date, metric, max(daily_zscore) AS daily_zscore, CAST(COUNT(*) AS BIGINT) AS breakdown_rows
 FROM drill GROUP BY transaction_date, metric
 """
+
+FLAGGED_POINTS_SQL = f"""
+WITH {ANOMALIES_CTES}
+SELECT level, metric, CAST(COUNT(*) AS BIGINT) AS points FROM anomalies GROUP BY level, metric
+"""

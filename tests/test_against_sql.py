@@ -31,6 +31,7 @@ CASES = {
     "hourly_anomalies": q.HOURLY_ANOMALIES_SQL,
     "calendar_day_anomalies": q.CALENDAR_DAY_ANOMALIES_SQL,
     "event_hourly_anomalies": q.EVENT_HOURLY_ANOMALIES_SQL,
+    "flagged_points": q.FLAGGED_POINTS_SQL,
     "validate_payments": q.VALIDATE_PAYMENTS_SQL,
     "quarantine_summary": q.QUARANTINE_SUMMARY_SQL,
     "deduplicate_payments": q.DEDUPLICATE_PAYMENTS_SQL,
