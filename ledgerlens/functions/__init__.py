@@ -14,11 +14,13 @@ from ledgerlens.functions.columns import (
     report_key,
     round_ratio_half_up,
     two_decimals,
+    unit_remainder,
     uniform,
     utc_date,
     utc_hour_start,
     utc_instant,
     utc_midnight,
+    whole_units,
 )
 
 __all__ = [
@@ -35,9 +37,11 @@ __all__ = [
     "report_key",
     "round_ratio_half_up",
     "two_decimals",
+    "unit_remainder",
     "uniform",
     "utc_date",
     "utc_hour_start",
     "utc_instant",
     "utc_midnight",
+    "whole_units",
 ]

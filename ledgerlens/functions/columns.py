@@ -77,6 +77,19 @@ def round_ratio_half_up(num: str | Column, den: str | Column, scale: int) -> Col
     return (rounded_units(num, den, scale) / F.lit(float(10**scale))).cast("double")
 
 
+def whole_units(value: str | Column, scale: int) -> Column:
+    """The whole 10**-scale units of a value, as a long; null for null and for
+    values too large to split."""
+    x = col_(value)
+    return F.when(F.abs(x) < F.lit(1e15), F.round(x * float(10**scale), 0)).cast("long")
+
+
+def unit_remainder(value: str | Column, scale: int) -> Column:
+    """What a value holds beyond its whole units (0.0 for `scale` decimals)."""
+    x = col_(value)
+    return x - F.coalesce(whole_units(x, scale), F.lit(0)) / F.lit(float(10**scale))
+
+
 def exact_sum(value: str | Column, scale: int) -> Column:
     """Aggregate: sum of a column, exact and independent of row order for
     values with up to `scale` decimals.
@@ -88,8 +101,7 @@ def exact_sum(value: str | Column, scale: int) -> Column:
     """
     x = col_(value)
     p = float(10**scale)
-    units = F.when(F.abs(x) < F.lit(1e15), F.round(x * p, 0)).cast("long")
-    rest = x - F.coalesce(units, F.lit(0)) / F.lit(p)
+    units, rest = whole_units(x, scale), unit_remainder(x, scale)
     return F.when(F.count(x) > 0, F.coalesce(F.sum(units), F.lit(0)) / F.lit(p) + F.sum(rest))
 
 

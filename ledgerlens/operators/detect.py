@@ -75,6 +75,7 @@ def rollup_levels(
     levels: Sequence[Level] = DAILY_LEVELS,
     metrics: Sequence[Metric] = CELL_METRICS,
     time_col: str = "transaction_date",
+    partition_cols: Sequence[str] = (),
 ) -> DataFrame:
     """One row per time point, level and member, with every metric.
 
@@ -82,19 +83,22 @@ def rollup_levels(
     taken from grouping_id(), never from nulls in the member columns, so a
     stored null (a real member) and a rolled-up column stay apart. Columns of
     a level keep the member's stored values; columns the level does not group
-    by are null. Rows with a null time are left out.
+    by are null. Rows with a null time are left out. partition_cols (e.g. a
+    run or tenant column) are kept in every grouping, so each of their
+    values gets its own series.
     """
     cols = _level_columns(levels)
     ids = _grouping_ids(levels, cols)
-    sets = [[time_col, *level.columns] for level in levels]
+    sets = [[time_col, *partition_cols, *level.columns] for level in levels]
     aggs = [m.aggregate().alias(m.name) for m in metrics]
     grouped = (
         df.where(F.col(time_col).isNotNull())
-        .groupingSets(sets, time_col, *cols)
+        .groupingSets(sets, time_col, *partition_cols, *cols)
         .agg(F.grouping_id().alias(GID), *aggs)
     )
     return grouped.select(
         time_col,
+        *partition_cols,
         GID,
         _by_level(levels, ids, lambda lv: F.lit(lv.name)).alias("level"),
         _by_level(levels, ids, lambda lv: F.lit(lv.dimension)).alias("dimension"),
@@ -137,23 +141,26 @@ def score_levels(
     df: DataFrame,
     spec: DetectionSpec = DEFAULT_SPEC,
     calendar_days: bool = False,
+    partition_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Score every point of every level, member and metric series.
 
-    Returns time, level, dimension, dimension_value, the member columns,
-    metric, metric_value, expected_value, deviation and zscore.
+    Returns time, the partition columns, level, dimension, dimension_value,
+    the member columns, metric, metric_value, expected_value, deviation and
+    zscore.
     """
     time_col = spec.time_column
-    wide = rollup_levels(df, spec.levels, spec.metrics, time_col)
+    parts = list(partition_cols)
+    wide = rollup_levels(df, spec.levels, spec.metrics, time_col, parts)
     cols = _level_columns(spec.levels)
     if calendar_days:
-        wide = gap_fill_days(wide, [GID, *cols], [m.name for m in spec.metrics], time_col)
+        wide = gap_fill_days(wide, [*parts, GID, *cols], [m.name for m in spec.metrics], time_col)
     long_df = unpivot_metrics(
         wide,
-        [time_col, GID, "level", "dimension", "dimension_value", *cols],
+        [time_col, *parts, GID, "level", "dimension", "dimension_value", *cols],
         [m.name for m in spec.metrics],
     )
-    return score_long(long_df, [GID, *cols, "metric"], time_col, spec.window, calendar_days)
+    return score_long(long_df, [*parts, GID, *cols, "metric"], time_col, spec.window, calendar_days)
 
 
 def flagged(scored: DataFrame, threshold: float) -> DataFrame:

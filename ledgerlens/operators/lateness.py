@@ -46,27 +46,29 @@ def received_from(payments: DataFrame, cutoff: dt.datetime) -> DataFrame:
 
 def late_row_flag_changes(payments: DataFrame, cutoff: dt.datetime, spec: DetectionSpec = DEFAULT_SPEC) -> DataFrame:
     """Flags that appear (added) or disappear (removed) once rows received at
-    or after the cutoff are counted, with the point's score in both runs."""
+    or after the cutoff are counted, with the point's score in both runs.
+
+    Both runs come from one pass over the payments: cells of all rows and of
+    the rows received before the cutoff are aggregated together, scored as
+    one table with a run column, and compared per point with one grouping.
+    """
     key = ["transaction_date", "level", "dimension_value", "metric"]
+    cells = me.cells_before_and_after(payments, F.col("received_at") < F.lit(utc_instant(cutoff)))
+    scored = det.score_levels(cells, spec, partition_cols=("run",))
+    flag = F.coalesce(F.abs(F.col("zscore")) > F.lit(float(spec.threshold)), F.lit(False))
 
-    def scores(rows: DataFrame) -> DataFrame:
-        scored = det.score_levels(me.payment_cells(rows), spec)
-        return scored.select(
-            *key,
-            "zscore",
-            F.coalesce(F.abs(F.col("zscore")) > F.lit(float(spec.threshold)), F.lit(False)).alias("flag"),
-        )
+    def of(run: str, value) -> F.Column:
+        return F.max(F.when(F.col("run") == run, value))
 
-    before = scores(received_before(payments, cutoff)).alias("b")
-    after = scores(payments).alias("a")
-    cond = [F.col(f"b.{k}") == F.col(f"a.{k}") for k in key]
-    joined = before.join(after, cond, "full_outer")
-    fb = F.coalesce(F.col("b.flag"), F.lit(False))
-    fa = F.coalesce(F.col("a.flag"), F.lit(False))
-    changed = joined.where(fb != fa)
-    return changed.select(
-        *[F.coalesce(F.col(f"a.{k}"), F.col(f"b.{k}")).alias(k) for k in key],
-        F.when(fa, F.lit("added")).otherwise(F.lit("removed")).alias("change"),
-        F.col("b.zscore").alias("zscore_before"),
-        F.col("a.zscore").alias("zscore_after"),
+    per_point = scored.groupBy(*key).agg(
+        of("before", F.col("zscore")).alias("zscore_before"),
+        of("after", F.col("zscore")).alias("zscore_after"),
+        F.coalesce(of("before", flag), F.lit(False)).alias("_fb"),
+        F.coalesce(of("after", flag), F.lit(False)).alias("_fa"),
+    )
+    return per_point.where(F.col("_fb") != F.col("_fa")).select(
+        *key,
+        F.when(F.col("_fa"), F.lit("added")).otherwise(F.lit("removed")).alias("change"),
+        "zscore_before",
+        "zscore_after",
     )

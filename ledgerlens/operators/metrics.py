@@ -13,7 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import exact_avg, exact_sum, round_ratio_half_up, utc_date, utc_hour_start, utc_midnight
+from ledgerlens.functions import (
+    exact_avg,
+    exact_sum,
+    round_ratio_half_up,
+    unit_remainder,
+    utc_date,
+    utc_hour_start,
+    utc_midnight,
+    whole_units,
+)
 from ledgerlens.spec import DAILY_METRICS_COLUMNS, DIMENSIONS
 
 
@@ -82,6 +91,66 @@ def approx_distinct(column: str, lg_k: int = 12) -> Column:
     return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)), F.lit(0)).cast("long")
 
 
+def cells_before_and_after(payments: DataFrame, before: Column, dimensions: tuple[str, ...] = DIMENSIONS) -> DataFrame:
+    """Daily cells of all rows and of the rows where `before` holds, from one
+    pass, as one table with a `run` column ("before" or "after").
+
+    Written as the two-phase aggregation Spark uses for one distinct count:
+    first by cell and id (partial sums of both runs), then by cell, where a
+    run's distinct ids are the ids with at least one of its rows. Both phases
+    combine map-side before their shuffle, and the payments are read once.
+    """
+    keys = [utc_date("timestamp").alias("transaction_date"), *dimensions]
+    b = F.coalesce(before, F.lit(False))
+
+    def parts(suffix: str, cond: Column | None) -> list[Column]:
+        def pick(c: Column) -> Column:
+            return c if cond is None else F.when(cond, c)
+
+        lat, amt = pick(F.col("processing_latency_ms")), pick(F.col("amount"))
+        return [
+            F.count(pick(F.lit(1))).alias(f"rows{suffix}"),
+            F.sum(lat).cast("long").alias(f"latency_sum{suffix}"),
+            F.count(lat).alias(f"latency_count{suffix}"),
+            F.count(pick(F.when(F.col("status") == "success", 1))).alias(f"successful{suffix}"),
+            F.count(pick(F.when(F.col("status") == "declined", 1))).alias(f"declined{suffix}"),
+            F.sum(whole_units(amt, 2)).alias(f"amount_units{suffix}"),
+            F.sum(unit_remainder(amt, 2)).alias(f"amount_rest{suffix}"),
+            F.count(amt).alias(f"amount_count{suffix}"),
+        ]
+
+    by_id = payments.groupBy(*keys, "transaction_id").agg(*parts("_a", None), *parts("_b", b))
+    cols = ["transaction_date", *dimensions]
+
+    def totals(suffix: str) -> list[Column]:
+        ids = F.col("transaction_id") if suffix == "_a" else F.when(F.col("rows_b") > 0, F.col("transaction_id"))
+        amount_count = F.sum(f"amount_count{suffix}")
+        total = F.when(amount_count > 0, F.sum(f"amount_units{suffix}") / F.lit(100.0) + F.sum(f"amount_rest{suffix}"))
+        return [
+            F.count(ids).alias(f"transaction_count{suffix}"),
+            F.sum(f"rows{suffix}").alias(f"rows{suffix}"),
+            F.sum(f"latency_sum{suffix}").alias(f"latency_sum{suffix}"),
+            F.sum(f"latency_count{suffix}").alias(f"latency_count{suffix}"),
+            F.sum(f"successful{suffix}").alias(f"successful_transactions{suffix}"),
+            F.sum(f"declined{suffix}").alias(f"declined_transactions{suffix}"),
+            total.alias(f"total_amount{suffix}"),
+            (total / F.nullif(amount_count, F.lit(0))).alias(f"average_amount{suffix}"),
+        ]
+
+    by_cell = by_id.groupBy(*cols).agg(*totals("_a"), *totals("_b"))
+    names = ["transaction_count", "latency_sum", "latency_count", "successful_transactions",
+             "total_amount", "average_amount", "declined_transactions"]
+    runs = F.array(
+        F.struct(F.lit("after").alias("run"), *[F.col(f"{n}_a").alias(n) for n in names]),
+        F.struct(F.lit("before").alias("run"), *[F.col(f"{n}_b").alias(n) for n in names]),
+    )
+    exploded = by_cell.select(*cols, F.col("rows_b"), F.explode(runs).alias("r"))
+    long_cells = exploded.where((F.col("r.run") == "after") | (F.col("rows_b") > 0)).select(
+        *cols, *[F.col(f"r.{n}").alias(n) for n in ["run", *names]]
+    )
+    return _finish_cells(long_cells)
+
+
 def daily_metrics(payments: DataFrame, approx_lg_k: int | None = None) -> DataFrame:
     """The daily metrics table: one row per UTC day and five stored labels.
 

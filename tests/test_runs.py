@@ -138,3 +138,25 @@ def test_detection_plan_shape(spark, sf001):
 def test_cells_do_not_depend_on_partitioning(spark, sf001):
     p = jobs.payments(spark, sf001)
     assert _rows(me.daily_metrics(p.repartition(1))) == _rows(me.daily_metrics(p.repartition(11)))
+
+
+def test_late_row_flag_changes_at_a_scale_with_changes(spark, data_root):
+    from ledgerlens.plans import jobs_sql as q
+    from tests.compare import assert_same_rows, duck
+
+    d = os.path.join(data_root, "sf0.1")
+    got = jobs.late_row_flag_changes(spark, d)
+    assert got.count() > 0
+    assert_same_rows(got, duck(q.LATE_ROW_FLAG_CHANGES_SQL, d))
+
+
+def test_one_pass_before_and_after_cells_equal_two_passes(spark, sf001):
+    from ledgerlens.operators.lateness import received_before
+
+    payments = jobs.payments(spark, sf001)
+    cut = dt.datetime(2024, 9, 1, tzinfo=dt.timezone.utc)
+    both = me.cells_before_and_after(payments, F.col("received_at") < F.lit(cut))
+    cols = list(me.daily_metrics(payments).columns)
+    for run, rows in (("after", payments), ("before", received_before(payments, cut))):
+        one = me.daily_metrics_from_cells(both.where(F.col("run") == run))
+        assert _rows(one.select(*cols)) == _rows(me.daily_metrics(rows))
