@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -46,8 +46,10 @@ def daily_anomaly_run(
 ) -> DataFrame:
     """The daily job: cells, anomalies and drill-down from all payments present.
 
-    Checks the payments columns first, then writes daily_metrics, anomalies
-    and drilldown under out_dir, each replacing its earlier contents; each
+    Checks the payments columns first, then writes daily_metrics (partitioned
+    by event month, the layout daily_metrics_merge and anomalies_merge update
+    in place), anomalies and drilldown under out_dir, each replacing its
+    earlier contents; each
     step reads the table the previous one wrote. Rerunning, also after a run
     that stopped part way, rewrites all three from the input. Returns the
     drill-down table as written, in its stated order.
@@ -56,8 +58,8 @@ def daily_anomaly_run(
     cells_path = _join(out_dir, DAILY_METRICS_TABLE)
     anomalies_path = _join(out_dir, ANOMALIES_TABLE)
     drill_path = _join(out_dir, DRILLDOWN_TABLE)
-    write_table(me.daily_metrics(payments), cells_path)
-    cells = spark.read.parquet(cells_path)
+    write_daily_metrics_by_month(me.daily_metrics(payments), cells_path)
+    cells = read_daily_metrics(spark, cells_path)
     write_table(det.anomalies_all_levels(cells, spec), anomalies_path)
     anomalies = spark.read.parquet(anomalies_path)
     write_table(dd.drilldown(anomalies, spec.total_level, ordered=True).coalesce(1), drill_path)
@@ -65,18 +67,19 @@ def daily_anomaly_run(
 
 
 def write_daily_metrics(spark: SparkSession, payments_path: str, out_path: str) -> DataFrame:
-    """Check the payments columns, then write the daily metrics table,
-    replacing earlier contents; returns it as written."""
+    """Check the payments columns, then write the daily metrics table
+    (partitioned by event month), replacing earlier contents; returns it as
+    written."""
     payments = read_payments(spark, payments_path, full=False)
-    write_table(me.daily_metrics(payments), out_path)
-    return spark.read.parquet(out_path).select(*DAILY_METRICS_COLUMNS)
+    write_daily_metrics_by_month(me.daily_metrics(payments), out_path)
+    return read_daily_metrics(spark, out_path)
 
 
 def _cells_from(spark: SparkSession, path: str) -> DataFrame:
     """Cells from a stored daily metrics table, or computed from payments."""
     df = spark.read.parquet(path)
     if "transaction_count" in df.columns:
-        return df
+        return df.select(*DAILY_METRICS_COLUMNS)
     return me.payment_cells(read_payments(spark, path, full=False))
 
 
@@ -193,23 +196,28 @@ def backfill_daily_metrics(
         unit = _unit_name(month)
         if unit in done:
             continue
-        cells = me.daily_metrics(_unit_rows(payments, month)).withColumn(
-            "event_month", month_start("transaction_date")
-        )
-        write_table(cells, out_path, partition_by=("event_month",), only_written_partitions=True)
+        write_daily_metrics_by_month(me.daily_metrics(_unit_rows(payments, month)), out_path, only_written_months=True)
         spark.createDataFrame([(unit,)], "unit string").write.mode("append").parquet(progress_path)
         if on_unit_done is not None:
             on_unit_done(unit)
     return spark.read.parquet(out_path).select(*DAILY_METRICS_COLUMNS)
 
 
-def write_daily_metrics_by_date(cells: DataFrame, path: str, only_written_dates: bool = False) -> None:
-    """Store daily metrics partitioned by transaction_date (null date apart)."""
+STORE_PARTITION = "event_month"
+
+
+def write_daily_metrics_by_month(cells: DataFrame, path: str, only_written_months: bool = False) -> None:
+    """Store daily metrics partitioned by event month (null dates apart).
+
+    Cells are shuffled by month first, so each month folder gets one file;
+    a month's cells are bounded by days times label combinations. With
+    only_written_months, months without rows in `cells` keep their files.
+    """
     write_table(
-        cells.withColumn("_date", F.col("transaction_date")),
+        cells.withColumn(STORE_PARTITION, month_start("transaction_date")).repartition(STORE_PARTITION),
         path,
-        partition_by=("_date",),
-        only_written_partitions=only_written_dates,
+        partition_by=(STORE_PARTITION,),
+        only_written_partitions=only_written_months,
     )
 
 
@@ -217,6 +225,44 @@ def read_daily_metrics(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*DAILY_METRICS_COLUMNS)
 
 
+def _in_months(dates: list[dt.date | None]) -> Column:
+    months = sorted({d.replace(day=1) for d in dates if d is not None})
+    cond = F.col(STORE_PARTITION).isin(months) if months else F.lit(False)
+    if any(d is None for d in dates):
+        cond = cond | F.col(STORE_PARTITION).isNull()
+    return cond
+
+
+def _on_dates(dates: list[dt.date | None]) -> Column:
+    days = [d for d in dates if d is not None]
+    cond = F.col("transaction_date").isin(days) if days else F.lit(False)
+    if any(d is None for d in dates):
+        cond = cond | F.col("transaction_date").isNull()
+    return cond
+
+
+def replace_dates(spark: SparkSession, fresh_cells: DataFrame, dates: list[dt.date | None], path: str) -> None:
+    """Replace the stored cells of `dates` with `fresh_cells`.
+
+    Only the months holding those dates are rewritten; their other dates are
+    copied unchanged from storage. The merged months are checkpointed to the
+    shared checkpoint folder before they overwrite the partitions they were
+    read from.
+    """
+    merged = fresh_cells.select(*DAILY_METRICS_COLUMNS)
+    try:
+        stored = spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        stored = None
+    if stored is not None:
+        kept = stored.where(_in_months(dates) & ~_on_dates(dates)).select(*DAILY_METRICS_COLUMNS)
+        ensure_checkpoint_dir(spark)
+        merged = kept.unionByName(merged).checkpoint(eager=True)
+    write_daily_metrics_by_month(merged, path, only_written_months=True)
+
+
 MAX_TOUCHED_DATES = 100_000
 
 
@@ -261,13 +307,12 @@ def daily_metrics_merge(spark: SparkSession, payments: DataFrame, stored_path: s
 
     Only the event dates present in that batch are recomputed, from every
     payment of those dates (so distinct counts stay exact across the
-    cutoff), and only their partitions are rewritten. Merging the same batch
-    again gives the same partitions.
+    cutoff), and only the month partitions holding them are rewritten.
+    Merging the same batch again gives the same table.
     """
     dates = touched_dates(received_from(payments, cutoff))
     if dates:
-        cells = me.daily_metrics(rows_of_dates(payments, dates))
-        write_daily_metrics_by_date(cells, stored_path, only_written_dates=True)
+        replace_dates(spark, me.daily_metrics(rows_of_dates(payments, dates)), dates, stored_path)
     return read_daily_metrics(spark, stored_path)
 
 
@@ -307,6 +352,6 @@ def build_stored_tables(spark: SparkSession, payments: DataFrame, out_dir: str,
     """Daily metrics (by date) and anomalies over rows received before cutoff."""
     cells_path, anomalies_path = _join(out_dir, DAILY_METRICS_TABLE), _join(out_dir, ANOMALIES_TABLE)
     early = received_before(payments, cutoff)
-    write_daily_metrics_by_date(me.daily_metrics(early), cells_path)
+    write_daily_metrics_by_month(me.daily_metrics(early), cells_path)
     write_table(det.anomalies_all_levels(read_daily_metrics(spark, cells_path), spec), anomalies_path)
     return cells_path, anomalies_path

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in jobs.py, written for DuckDB.
+"""What the jobs in jobs.py return, stated as SQL for DuckDB.
 
 Each constant computes the same table as the job of the same name, over the
 tables registered as views under their names (payments, watchlist,

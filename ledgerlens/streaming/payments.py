@@ -28,7 +28,7 @@ from ledgerlens.functions import utc_date
 from ledgerlens.operators import detect as det
 from ledgerlens.operators import metrics as me
 from ledgerlens.operators import quality as qa
-from ledgerlens.plans.batch import rows_of_dates, write_daily_metrics_by_date
+from ledgerlens.plans.batch import replace_dates, rows_of_dates
 from ledgerlens.sources import ensure_checkpoint_dir, require_columns, write_table
 from ledgerlens.spec import (
     ANOMALY_COLUMNS,
@@ -217,7 +217,8 @@ def daily_metrics_stream(
 
     Each batch is appended to a raw table partitioned by event date; then
     every event date the batch touches is recomputed from all its raw rows
-    and its partition of the metrics table is replaced (dynamic overwrite).
+    and replaces that date's cells (only the months holding them are
+    rewritten).
     Distinct counts stay exact and an id seen twice counts once.
     """
     raw_table, cells_table = _join(out_dir, "raw"), _join(out_dir, "daily_metrics")
@@ -227,7 +228,7 @@ def daily_metrics_stream(
         if not dates:
             return
         cells = me.daily_metrics(_raw_rows_of(spark, raw_table, dates, batch_id))
-        write_daily_metrics_by_date(cells, cells_table, only_written_dates=True)
+        replace_dates(spark, cells, dates, cells_table)
         if on_batch is not None:
             on_batch(spark.read.parquet(cells_table).select(*DAILY_METRICS_COLUMNS), batch_id, dates)
 
