@@ -262,37 +262,30 @@ def gap_fill_days(wide: DataFrame, series_cols: Sequence[str], metric_names: Seq
     date of the whole table. Added days have 0 for sums (names starting with
     total_) and null for means.
 
-    The days come from sequence() per series, so the extra rows are bounded by
-    series times days. The last date is taken over the per-series spans (one
-    row per series) with an unpartitioned window, so the rollup is not
-    computed a second time for it.
+    One chain, no join: a window gives each point the next date its series
+    has, and the point emits itself plus the missing days up to that date
+    (or up to the table's last date). The last date is a max over an
+    unpartitioned window of the rollup, which holds one row per series and
+    day, so it is bounded by the calendar, not by the payments.
     """
-    labels = ["level", "dimension", "dimension_value"]
-    spans = wide.groupBy(*series_cols, *labels).agg(
-        F.min(time_col).alias("_first"), F.max(time_col).alias("_last")
+    series = Window.partitionBy(*series_cols).orderBy(time_col)
+    marked = wide.withColumns(
+        {
+            "_next": F.lead(time_col).over(series),
+            "_end": F.max(time_col).over(Window.partitionBy()),
+        }
     )
-    spans = spans.withColumn("_end", F.max("_last").over(Window.partitionBy()))
-    days = spans.select(
-        *series_cols, *labels, F.explode(F.sequence(F.col("_first"), F.col("_end"))).alias(time_col)
-    ).alias("d")
-    present = wide.select(*series_cols, time_col, *metric_names).alias("p")
-    keys = [F.col(f"d.{c}").eqNullSafe(F.col(f"p.{c}")) for c in series_cols]
-    keys.append(F.col(f"d.{time_col}") == F.col(f"p.{time_col}"))
-    joined = days.join(present, keys, "left")
-    missing = F.col(f"p.{time_col}").isNull()
+    upto = F.coalesce(F.date_sub(F.col("_next"), 1), F.col("_end"))
+    exploded = marked.withColumn("_day", F.explode(F.sequence(F.col(time_col), upto)))
+    present = F.col("_day") == F.col(time_col)
 
     def filled(m: str) -> Column:
-        value = F.col(f"p.{m}")
         if m.startswith("total_"):
-            return F.when(missing, F.lit(0.0)).otherwise(value.cast("double")).alias(m)
-        return value.alias(m)
-
-    return joined.select(
-        *[F.col(f"d.{c}").alias(c) for c in series_cols],
-        F.col(f"d.{time_col}").alias(time_col),
-        *[F.col(f"d.{c}").alias(c) for c in labels],
-        *[filled(m) for m in metric_names],
-    )
+            return F.when(present, F.col(m).cast("double")).otherwise(F.lit(0.0)).alias(m)
+        return F.when(present, F.col(m)).alias(m)
+
+    others = [c for c in wide.columns if c not in (time_col, *metric_names)]
+    return exploded.select(F.col("_day").alias(time_col), *others, *[filled(m) for m in metric_names])
 
 
 def cell_anomalies(cells: DataFrame, spec: DetectionSpec = DEFAULT_SPEC) -> DataFrame:

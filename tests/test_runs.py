@@ -160,3 +160,21 @@ def test_one_pass_before_and_after_cells_equal_two_passes(spark, sf001):
     for run, rows in (("after", payments), ("before", received_before(payments, cut))):
         one = me.daily_metrics_from_cells(both.where(F.col("run") == run))
         assert _rows(one.select(*cols)) == _rows(me.daily_metrics(rows))
+
+
+def test_all_levels_equal_union_of_single_levels(spark, sf001):
+    from ledgerlens.spec import DAILY_LEVELS
+
+    cells = me.payment_cells(jobs.payments(spark, sf001))
+    together = _rows(det.anomalies_all_levels(cells))
+    apart = []
+    for level in DAILY_LEVELS:
+        apart += _rows(det.anomalies_one_level(cells, level))
+    assert together == sorted(apart)
+
+
+def test_anomalies_do_not_depend_on_partitioning(spark, sf001):
+    p = jobs.payments(spark, sf001)
+    a = det.anomalies_all_levels(me.payment_cells(p.repartition(2)))
+    b = det.anomalies_all_levels(me.payment_cells(p.repartition(13)))
+    assert _rows(a) == _rows(b)
