@@ -146,16 +146,19 @@ def explain_with_function(prompts: DataFrame, complete: Callable[[str], str], ca
 
 
 def _ship_by_value(complete: Callable[[str], str]) -> None:
-    """Send this module's code (and the completion function's module) to the
-    Python workers inside the pickled task, so executors need not have this
-    package installed."""
+    """Send this module's code, and that of the completion function's module
+    unless it is an installed package, to the Python workers inside the
+    pickled task, so executors need not have either installed."""
     import sys
+    import sysconfig
 
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     module = sys.modules.get(getattr(complete, "__module__", "") or "")
-    if module is not None and module.__name__ not in ("builtins", "__main__") and module.__name__.startswith("ledgerlens"):
+    path = getattr(module, "__file__", None) or ""
+    installed = (sysconfig.get_paths()["purelib"], sysconfig.get_paths()["stdlib"])
+    if module is not None and module.__name__ != "__main__" and path and not path.startswith(installed):
         cloudpickle.register_pickle_by_value(module)
 
 

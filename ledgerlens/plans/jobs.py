@@ -24,7 +24,7 @@ from ledgerlens.operators import quality as qa
 from ledgerlens.operators import report as rp
 from ledgerlens.plans import batch
 from ledgerlens.sources import new_scratch_dir, read_payments, read_table, table_path
-from ledgerlens.spec import DEFAULT_SPEC, POOLED_METRICS, DetectionSpec, Level
+from ledgerlens.spec import DEFAULT_SPEC, DIMENSIONS, POOLED_METRICS, DetectionSpec, Level
 
 # Preset parameters of the parameterised jobs.
 LOOKUP_KEY = "2025-06-01 | avg_latency"
@@ -150,8 +150,6 @@ def merchant_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merchant_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ledgerlens.spec import DIMENSIONS
-
     return me.payment_cells(payments(spark, data_dir), "day", (*DIMENSIONS, "merchant_id"))
 
 

@@ -86,19 +86,21 @@ def write_table(
 def shared_scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and scratch tables.
 
-    Read from spark.checkpoint.dir. Only a local session without that setting
-    gets a fresh folder of its own; a cluster session must name a shared one.
+    Read from spark.checkpoint.dir, or from the folder given to
+    SparkContext.setCheckpointDir. Only a local session without either gets a
+    fresh folder of its own; a cluster session must name a shared one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    root = tempfile.mkdtemp(prefix="ledgerlens-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-"))
+    return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
 
 
 def new_scratch_dir(spark: SparkSession, name: str) -> str:
@@ -116,7 +118,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def local_path(path: str) -> str | None:
     """The POSIX path of a file: URI or plain path; None for other schemes."""
     if path.startswith("file:"):
-        return path[len("file:") :].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
+        return "/" + path[len("file:") :].lstrip("/")
     if "://" in path:
         return None
     return os.path.abspath(path)

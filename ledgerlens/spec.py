@@ -8,7 +8,7 @@ arguments and the payment layout is only the default preset.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -202,7 +202,6 @@ class DetectionSpec:
     metrics: tuple[Metric, ...] = CELL_METRICS
     total_level: str = TOTAL_LEVEL.name
     time_column: str = "transaction_date"
-    extra: dict = field(default_factory=dict, compare=False)
 
 
 DEFAULT_SPEC = DetectionSpec()
