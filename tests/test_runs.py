@@ -178,3 +178,42 @@ def test_anomalies_do_not_depend_on_partitioning(spark, sf001):
     a = det.anomalies_all_levels(me.payment_cells(p.repartition(2)))
     b = det.anomalies_all_levels(me.payment_cells(p.repartition(13)))
     assert _rows(a) == _rows(b)
+
+
+def _stage_below_first_exchange(plan: str) -> list[str]:
+    lines = plan.splitlines()
+    first = max(i for i, line in enumerate(lines) if "Exchange" in line)
+    return lines[first:]
+
+
+def test_big_aggregations_combine_before_shuffling(spark, sf001):
+    from ledgerlens.operators import quality as qa
+
+    p = jobs.payments(spark, sf001)
+    for df in (me.payment_cells(p), qa.deduplicate_deliveries(p), me.approx_merchant_metrics(p)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        below = "\n".join(_stage_below_first_exchange(plan))
+        assert "partial_" in below, plan
+
+
+def test_hot_merchant_and_hot_id_stay_exact(spark):
+    # A made-up table where one merchant and one repeated id carry a third of the rows.
+    rows = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("t"), F.col("id").cast("string"))).alias("transaction_id"),
+        F.lit(dt.datetime(2024, 5, 1, 12, tzinfo=dt.timezone.utc)).alias("timestamp"),
+        F.lit("retail").alias("merchant_category"),
+        F.lit(1.25).alias("amount"),
+        F.lit("card").alias("payment_method"),
+        F.lit("visa").alias("card_network"),
+        F.lit("west").alias("region"),
+        F.lit("smb").alias("merchant_size"),
+        F.lit(100).alias("processing_latency_ms"),
+        F.lit("success").alias("status"),
+        F.lit(None).cast("string").alias("decline_reason"),
+        F.when(F.col("id") % 3 == 0, F.lit("mch_hot")).otherwise(F.lit("mch_other")).alias("merchant_id"),
+        F.lit(dt.datetime(2024, 5, 1, 13, tzinfo=dt.timezone.utc)).alias("received_at"),
+    ).repartition(16)
+    cells = {r.merchant_id: r for r in me.merchant_daily_metrics(rows).collect()}
+    assert cells["mch_hot"].transaction_count == 1 and cells["mch_hot"].successful_transactions == 10000
+    assert cells["mch_other"].transaction_count == 20000
+    assert cells["mch_hot"].total_amount == 12500.0
