@@ -217,3 +217,42 @@ def test_hot_merchant_and_hot_id_stay_exact(spark):
     assert cells["mch_hot"].transaction_count == 1 and cells["mch_hot"].successful_transactions == 10000
     assert cells["mch_other"].transaction_count == 20000
     assert cells["mch_hot"].total_amount == 12500.0
+
+
+def test_stream_validate_and_dedupe_resume(spark, small, tmp_path):
+    staged = str(tmp_path / "staged")
+    files = _stage(spark, small, staged)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for f in files[:2]:
+        shutil.copy2(f, landing)
+    runs = []
+    for _ in range(2):
+        clean = sp.validate_stream(spark, str(landing), str(tmp_path / "clean"), str(tmp_path / "quarantine"), str(tmp_path / "vc"), 1)
+        firsts = sp.deduplicate_stream(spark, str(landing), str(tmp_path / "dedupe"), str(tmp_path / "dc"), 1)
+        runs.append((clean, firsts))
+        for f in files[2:]:
+            shutil.copy2(f, landing)
+    clean, firsts = runs[-1]
+    from ledgerlens.operators import quality as qa
+
+    assert _rows(clean) == _rows(qa.valid_payments(jobs.payments(spark, small)))
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).drop("batch")
+    assert quarantined.count() + clean.count() == jobs.payments(spark, small).count()
+    assert _rows(firsts) == _rows(jobs.deduplicate_payments(spark, small))
+
+
+def test_watermarked_daily_counts_are_bounded_by_exact_counts(spark, small, tmp_path):
+    from ledgerlens.operators.lateness import late_arrivals_daily
+
+    staged = str(tmp_path / "staged")
+    _stage(spark, small, staged)
+    counts = sp.daily_counts_watermarked(spark, staged, str(tmp_path / "o"), str(tmp_path / "c"), "2 days", 1)
+    exact = {r.transaction_date: r.total_rows for r in late_arrivals_daily(jobs.payments(spark, small)).collect()}
+    emitted = {r.event_date: r.payments for r in counts.collect()}
+    assert emitted and len(emitted) == counts.count()
+    last = max(exact)
+    for day, n in emitted.items():
+        assert 0 < n <= exact[day]
+        assert day < last
+    assert sum(emitted.values()) >= 0.9 * sum(v for d, v in exact.items() if d in emitted)
