@@ -527,3 +527,42 @@ FLAGGED_POINTS_SQL = f"""
 WITH {ANOMALIES_CTES}
 SELECT level, metric, CAST(COUNT(*) AS BIGINT) AS points FROM anomalies GROUP BY level, metric
 """
+
+INJECT_LATENCY_SQL = """
+SELECT transaction_id, "timestamp", merchant_category, amount, payment_method, card_network, region, merchant_size,
+  CASE WHEN "timestamp" >= TIMESTAMPTZ '2025-06-01 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2025-06-15 00:00:00+00'
+        AND payment_method = 'ach'
+       THEN CAST(round(processing_latency_ms * 2.0) AS INTEGER) ELSE processing_latency_ms END AS processing_latency_ms,
+  status, decline_reason, merchant_id, received_at
+FROM payments
+"""
+
+_LINES_CTE = f"""{ANOMALIES_CTES},
+{DRILLDOWN_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_date, metric
+                               ORDER BY dimension_zscore DESC, level, dimension_value) AS rank
+  FROM drill
+),
+lines AS (
+  SELECT transaction_date, metric, max(daily_zscore) AS daily_zscore, COUNT(*) AS entries,
+    string_agg(level || ' | ' || dimension_value || ' | ' || printf('%.2f', dimension_zscore), chr(10) ORDER BY rank) AS breakdown
+  FROM ranked GROUP BY transaction_date, metric
+)"""
+
+BREAKDOWN_TEXT_SQL = f"""
+WITH {_LINES_CTE}
+SELECT transaction_date, metric, daily_zscore, CAST(entries AS INTEGER) AS entries, breakdown FROM lines
+"""
+
+
+def explanation_prompts_sql(template: str, threshold_text: str = "3") -> str:
+    """explanation_prompts with a given template (placeholders: metric, date,
+    zscore, threshold, breakdown lines)."""
+    literal = template.replace("'", "''")
+    return f"""
+WITH {_LINES_CTE}
+SELECT transaction_date, metric, daily_zscore, CAST(entries AS BIGINT) AS breakdown_rows,
+  printf('{literal}', metric, strftime(transaction_date, '%Y-%m-%d'), printf('%.2f', daily_zscore), '{threshold_text}', breakdown) AS prompt
+FROM lines
+"""

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.explain import PROMPT_TEMPLATE
 from ledgerlens.plans import jobs
 from ledgerlens.plans import jobs_sql as q
 from tests.compare import assert_same_rows, duck
@@ -19,6 +20,9 @@ FOLDERS = ["sf0.01", "odd"]
         ("format_anomaly_values", q.FORMAT_ANOMALY_VALUES_SQL),
         ("anomaly_report", q.ANOMALY_REPORT_SQL),
         ("planted_incident_recall", q.PLANTED_INCIDENT_RECALL_SQL),
+        ("inject_latency", q.INJECT_LATENCY_SQL),
+        ("breakdown_text", q.BREAKDOWN_TEXT_SQL),
+        ("explanation_prompts", q.explanation_prompts_sql(PROMPT_TEMPLATE)),
     ],
 )
 def test_report_jobs_match_sql(spark, data_root, folder, name, sql):
