@@ -333,3 +333,22 @@ def daily_counts_watermarked(
     )
     _run(query)
     return spark.read.parquet(table)
+
+
+ALERT_LOG_COLUMNS = ("batch", *ALERT_KEY, "change", "metric_value", "zscore")
+
+
+def read_alert_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The alerts anomaly_alerts_stream published, one row per new, revised or
+    withdrawn alert, with the micro-batch that published it."""
+    return spark.read.parquet(_join(out_dir, "alerts")).select(*ALERT_LOG_COLUMNS)
+
+
+def replay_alert_log(log: DataFrame) -> DataFrame:
+    """The alerts standing after the log: for each point its last change,
+    unless that change withdrew it."""
+    from pyspark.sql import Window
+
+    last = Window.partitionBy(*ALERT_KEY).orderBy(F.col("batch").desc())
+    latest = log.withColumn("_n", F.row_number().over(last)).where(F.col("_n") == 1)
+    return latest.where(F.col("change") != "withdrawn").select(*ALERT_KEY, "metric_value", "zscore")

@@ -256,3 +256,16 @@ def test_watermarked_daily_counts_are_bounded_by_exact_counts(spark, small, tmp_
         assert 0 < n <= exact[day]
         assert day < last
     assert sum(emitted.values()) >= 0.9 * sum(v for d, v in exact.items() if d in emitted)
+
+
+def test_alert_log_replays_to_the_final_anomalies(spark, small, tmp_path):
+    staged = str(tmp_path / "staged")
+    _stage(spark, small, staged)
+    out = str(tmp_path / "alerts")
+    final = sp.anomaly_alerts_stream(spark, staged, out, str(tmp_path / "c"), 1)
+    log = sp.read_alert_log(spark, out)
+    assert log.select("batch").distinct().count() > 1
+    replayed = sp.replay_alert_log(log)
+    expected = final.select(*sp.ALERT_KEY, "metric_value", "zscore")
+    assert _rows(replayed) == _rows(expected)
+    assert _rows(expected) == _rows(jobs.anomalies_all_levels(spark, small).select(*sp.ALERT_KEY, "metric_value", "zscore"))
