@@ -209,6 +209,21 @@ def anomalies_one_level(
     return detect(cells, one).select(*ANOMALY_COLUMNS)
 
 
+def _member(levels: Sequence[Level]) -> Column:
+    """A level's member as one value: the stored value of a one-column level
+    (null for the null member), the display label of a level of several
+    columns, null for a level without columns."""
+
+    def value(level: Level) -> Column:
+        if len(level.columns) == 1:
+            return F.col(level.columns[0])
+        if level.columns:
+            return member_label(level.columns)
+        return F.lit(None).cast("string")
+
+    return _by_level(levels, _grouping_ids(levels, _level_columns(levels)), value)
+
+
 def level_rollup(cells: DataFrame, levels: Sequence[Level] = DAILY_LEVELS) -> DataFrame:
     """The series the daily detector scores, one row per date, level and member.
 
@@ -217,16 +232,11 @@ def level_rollup(cells: DataFrame, levels: Sequence[Level] = DAILY_LEVELS) -> Da
     the total.
     """
     wide = rollup_levels(cells, levels, CELL_METRICS)
-    member = _by_level(
-        levels,
-        _grouping_ids(levels, _level_columns(levels)),
-        lambda lv: F.col(lv.columns[0]) if len(lv.columns) == 1 else (member_label(lv.columns) if lv.columns else F.lit(None).cast("string")),
-    )
     return wide.select(
         "transaction_date",
         "level",
         "dimension",
-        member.alias("member"),
+        _member(levels).alias("member"),
         "avg_decline_rate",
         "avg_latency",
         F.col("total_transactions").cast("long").alias("total_transactions"),
@@ -236,18 +246,11 @@ def level_rollup(cells: DataFrame, levels: Sequence[Level] = DAILY_LEVELS) -> Da
 
 def anomaly_scores(cells: DataFrame, spec: DetectionSpec = DEFAULT_SPEC) -> DataFrame:
     """Every scored point, flagged or not, with its deviation."""
-    cols = _level_columns(spec.levels)
-    ids = _grouping_ids(spec.levels, cols)
-    member = _by_level(
-        spec.levels,
-        ids,
-        lambda lv: F.col(lv.columns[0]) if len(lv.columns) == 1 else (member_label(lv.columns) if lv.columns else F.lit(None).cast("string")),
-    )
     scored = score_levels(cells, spec)
     return scored.select(
         "transaction_date",
         "level",
-        member.alias("member"),
+        _member(spec.levels).alias("member"),
         "metric",
         "metric_value",
         "expected_value",
