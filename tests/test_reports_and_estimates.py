@@ -95,3 +95,39 @@ def test_approx_merchant_metrics_within_stated_error(spark, data_root, folder):
         d,
     )
     assert_same_rows(approx.select("transaction_date", "merchant_id", "payment_rows", "total_amount"), rows)
+
+
+def test_breakdown_for_one_anomaly_equals_its_slice_of_all(spark, data_root):
+    from ledgerlens.operators import drilldown as dd
+
+    d = f"{data_root}/sf0.01"
+    drill = dd.drilldown(jobs.anomalies(spark, d), ordered=False)
+    everything = dd.anomaly_breakdown(drill)
+    first = everything.orderBy("transaction_date", "metric").first()
+    one = dd.anomaly_breakdown(drill, first.transaction_date, first.metric)
+    same = everything.where((F.col("transaction_date") == first.transaction_date) & (F.col("metric") == first.metric))
+    assert sorted(one.collect()) == sorted(same.collect())
+    assert [r["rank"] for r in one.orderBy("rank").collect()] == list(range(1, one.count() + 1))
+
+
+def test_late_arrivals_with_grace_match_brute_force(spark, data_root):
+    import pandas as pd
+
+    from ledgerlens.operators.lateness import late_arrivals_daily
+
+    d = f"{data_root}/odd"
+    grace = 6 * 3600
+    got = {r.transaction_date: (r.total_rows, r.late_rows, r.max_delay_seconds)
+           for r in late_arrivals_daily(jobs.payments(spark, d), grace).collect()}
+    pdf = pd.read_parquet(f"{d}/payments.parquet", columns=["timestamp", "received_at"]).dropna(subset=["timestamp"])
+    ts = pdf["timestamp"].dt.tz_convert("UTC")
+    rec = pdf["received_at"].dt.tz_convert("UTC")
+    day = ts.dt.floor("D")
+    closes = day + pd.Timedelta(days=1) + pd.Timedelta(seconds=grace)
+    delay = (rec - ts) // pd.Timedelta(microseconds=1)
+    frame = pd.DataFrame({"day": day.dt.date, "late": rec > closes, "delay": delay})
+    expected = {
+        k: (len(g), int(g["late"].sum()), int(g["delay"].max() // 1_000_000))
+        for k, g in frame.groupby("day")
+    }
+    assert got == expected
