@@ -269,3 +269,12 @@ def test_alert_log_replays_to_the_final_anomalies(spark, small, tmp_path):
     expected = final.select(*sp.ALERT_KEY, "metric_value", "zscore")
     assert _rows(replayed) == _rows(expected)
     assert _rows(expected) == _rows(jobs.anomalies_all_levels(spark, small).select(*sp.ALERT_KEY, "metric_value", "zscore"))
+
+
+def test_streams_equal_batch_on_odd_rows(spark, odd, tmp_path):
+    staged = str(tmp_path / "staged")
+    _stage(spark, odd, staged, parts=3)
+    firsts = sp.deduplicate_stream(spark, staged, str(tmp_path / "d"), str(tmp_path / "dc"), 1)
+    assert _rows(firsts) == _rows(jobs.deduplicate_payments(spark, odd))
+    cells = sp.daily_metrics_stream(spark, staged, str(tmp_path / "m"), str(tmp_path / "mc"), 1)
+    assert _rows(cells) == _rows(jobs.daily_metrics(spark, odd))
