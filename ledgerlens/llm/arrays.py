@@ -88,9 +88,14 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
             row = end
 
 
+def in_words(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to words."""
+    return ~_WHITE[data]
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the number of words before each text (and in all)."""
-    inside = ~_WHITE[data]
+    inside = in_words(data)
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
