@@ -2,24 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.sources import new_scratch_dir, table_path
 
 
+_recorded: ContextVar[list[str] | None] = ContextVar("recorded", default=None)
+
+
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """`df` written below the shared scratch folder and read back, so that later
-    steps neither repeat its work nor depend on the executors that did it."""
+    steps neither repeat its work nor depend on the executors that did it. The table
+    stays until the folder is emptied, or see `recording`."""
     path = new_scratch_dir(df.sparkSession, name)
+    if (made := _recorded.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def recording() -> Iterator[list[str]]:
+    """Collects the folders of the tables that `stored` writes meanwhile, for `remove_stored`."""
+    made: list[str] = []
+    token = _recorded.set(made)
+    try:
+        yield made
+    finally:
+        _recorded.reset(token)
+
+
+def remove_stored(spark: SparkSession, made: list[str]) -> None:
+    """Delete these tables, once nothing needs them any more, and empty the list."""
+    context = spark.sparkContext
+    while made:
+        path = context._jvm.org.apache.hadoop.fs.Path(made.pop())
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """`name`, with underscores in front until no column of `df` is called so."""
     taken = {c.lower() for c in df.columns}
