@@ -7,7 +7,8 @@ the inverted lists of a document's shingles in two kinds, as DivideSkip does:
 * Short lists. If so many shingles must be shared, at least one is among the few
   rarest of either document. Only those lists are built and merged.
 * Long lists. Whether a candidate is in them is found by probing its sorted set for
-  the document's other shingles, and only candidates that reach the overlap stay.
+  the document's other shingles, and only candidates that reach the overlap stay. Before
+  that, a few bits for each element show that most chance candidates differ too much.
 
 How rare a shingle is comes from a table of fixed size with counts over the whole
 corpus. It only sets the order; any order gives the same links.
@@ -28,9 +29,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrays import Spans, lower_ascii, mixed, signed, text_blocks, word_hashes
 from ledgerlens.llm.components import components
-from ledgerlens.llm.tables import content_key, numbered, read_corpus, stored
+from ledgerlens.llm.tables import content_key, likely_in, numbered, read_corpus, stored
 
 SLOTS = 1 << 18
+LEAST_PARITIES = 1024
 _LAST = (1 << 63) - 1
 
 
@@ -86,9 +88,38 @@ def _ordered(shingles: np.ndarray, text: np.ndarray, levels: np.ndarray) -> tupl
     return shingles[new], text[order][new]
 
 
-def _sets(words: int, percent: int, levels: np.ndarray, whole: bool):
-    """Each text's set: its size, a hash over it, and its rarest shingles, or with
-    `whole` all of them in ascending order."""
+def _parities(shingles: np.ndarray, text: np.ndarray, texts: int) -> pa.Array:
+    """For each text, whether an odd number of its shingles falls into each of so many
+    places, a power of two and at least twice their number. Two sets differ in at least
+    as many shingles as their parities do in places."""
+    before = np.searchsorted(text, np.arange(texts + 1))
+    size = np.diff(before)
+    places = np.maximum(LEAST_PARITIES, 1 << np.ceil(np.log2(np.maximum(2 * size, 1))).astype(np.int64))
+    parts = [np.zeros(0, np.int64)]
+    for k in range(0, texts, 1000):
+        own = slice(before[k], before[min(k + 1000, texts)])
+        edges = np.concatenate([[0], np.cumsum(places[k : k + 1000])])
+        of = text[own]
+        at = (shingles[own] >> np.uint64(20)).astype(np.int64) & (places[of] - 1)
+        counts = np.bincount(edges[of - k] + at, minlength=edges[-1])
+        parts.append(np.packbits((counts & 1).astype(bool)).view(np.int64))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(places // 64)]).astype(np.int32)), pa.array(np.concatenate(parts)))
+
+
+def _differences(a: str, b: str) -> Column:
+    """In how many places two parities differ, on as many places as the shorter has."""
+
+    def as_short_as(long: str, short: str) -> Column:
+        half = F.size(long).cast("int") / 2
+        folded = F.zip_with(F.slice(long, 1, half.cast("int")), F.slice(long, half.cast("int") + 1, half.cast("int")), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(long) > F.size(short), folded).otherwise(F.col(long))
+
+    each = F.zip_with(as_short_as(a, b), as_short_as(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(each, F.lit(0), lambda total, n: total + n)
+
+
+def _sets(words: int, percent: int, levels: np.ndarray):
+    """Each text's set: its size, a hash over it, its rarest shingles, and the parities of all."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
@@ -96,11 +127,6 @@ def _sets(words: int, percent: int, levels: np.ndarray, whole: bool):
             shingles, text = _ordered(*_shingles(data, offsets, words), levels)
             before = np.searchsorted(text, np.arange(n + 1))
             size = np.diff(before)
-            if whole:
-                order = np.lexsort((signed(shingles), text))
-                listed = pa.ListArray.from_arrays(pa.array(before.astype(np.int32)), pa.array(signed(shingles[order])))
-                yield pa.RecordBatch.from_arrays([rows.column("set"), listed], names=["set", "shingles"])
-                continue
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles))])[before]
             identity = mixed(sums[1:] - sums[:-1] + size.astype(np.uint64))
             few = np.where(size > 0, size + size * percent // -100 + 1, 0)
@@ -108,39 +134,61 @@ def _sets(words: int, percent: int, levels: np.ndarray, whole: bool):
             edges = np.concatenate([[0], np.cumsum(few)]).astype(np.int32)
             listed = pa.ListArray.from_arrays(pa.array(edges), pa.array(signed(shingles[rare])))
             yield pa.RecordBatch.from_arrays(
-                [*(rows.column(c) for c in ("doc_id", "row", "key")), pa.array(size.astype(np.int32)), pa.array(signed(identity)), listed],
-                names=["doc_id", "row", "key", "size", "set", "rare"],
+                [*(rows.column(c) for c in ("doc_id", "row", "key")), pa.array(size.astype(np.int32)), pa.array(signed(identity)), listed, _parities(shingles, text, n)],
+                names=["doc_id", "row", "key", "size", "set", "rare", "parities"],
             )
 
     return run
 
 
+def _whole_sets(words: int):
+    """The distinct shingles of the text of each pair's end."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_blocks(batches):
+            shingles, text = _ordered(*_shingles(data, offsets, words), np.zeros(SLOTS, np.uint64))
+            before = np.searchsorted(text, np.arange(rows.num_rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([rows.column("a"), rows.column("b"), pa.ListArray.from_arrays(pa.array(before), pa.array(signed(shingles)))], names=["a", "b", "shingles"])
+
+    return run
+
+
 def _enough(shared: Column, a: Column, b: Column, percent: int) -> Column:
     """Whether sets of these sizes are similar with so many shingles in common."""
     return (100 + percent) * shared >= percent * (a + b)
 
 
 def _shared(left: pa.Array, right: pa.Array) -> pa.Array:
-    """The number of common elements of each two sorted lists."""
-    short, long = left, right
-    of_short = np.repeat(np.arange(len(short), dtype=np.uint64), short.value_lengths().to_numpy())
-    of_long = np.repeat(np.arange(len(long), dtype=np.uint64), long.value_lengths().to_numpy())
-    own = lambda values, pair: mixed(values.flatten().to_numpy().view(np.uint64) + mixed(pair + np.uint64(1)))
-    probed = np.sort(own(long, of_long))
-    wanted = own(short, of_short)
-    place = np.minimum(np.searchsorted(probed, wanted), max(len(probed) - 1, 0))
-    found = probed[place] == wanted if len(probed) else np.zeros(0, dtype=bool)
-    return pa.array(np.bincount(of_short[found].astype(np.int64), minlength=len(short)).astype(np.int32))
-
-
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar."""
-    side = lambda name: sets.select(F.col("set").alias(name), F.col("shingles").alias(f"in_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    """The number of common elements of each two lists without repeats: those of the
+    left one are looked up in the right one by binary search."""
+
+    def with_pair(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        pair = np.repeat(np.arange(len(lists), dtype=np.uint64), lists.value_lengths().to_numpy())
+        return pair.astype(np.int64), mixed(lists.flatten().to_numpy().view(np.uint64) + mixed(pair + np.uint64(1)))
+
+    pair, wanted = with_pair(left)
+    probed = np.append(np.sort(with_pair(right)[1]), np.uint64(0))
+    found = probed[np.searchsorted(probed[:-1], wanted)] == wanted
+    return pa.array(np.bincount(pair[found], minlength=len(left)).astype(np.int32))
+
+
+def _links(pairs: DataFrame, texts: DataFrame, distinct: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar. `distinct` has each set's size, parities and text key."""
+    for side in ("a", "b"):
+        pairs = pairs.join(distinct.select(F.col("set").alias(side), F.col("size").alias(f"size_{side}"), F.col("parities").alias(f"parities_{side}")), side)
+    sizes = F.col("size_a") + F.col("size_b")
+    # similar sets differ in size by so little that their parities do by a factor of two at most
+    near = F.greatest(F.size("parities_a"), F.size("parities_b")) <= 2 * F.least(F.size("parities_a"), F.size("parities_b"))
+    differ = F.when(near, _differences("parities_a", "parities_b")).otherwise(0)
+    pairs = stored(pairs.where(_enough((sizes - differ) / 2, F.col("size_a"), F.col("size_b"), percent)).select("a", "b"), "likely-pairs")
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("set")).join(distinct.select("set", "key"), "set")
+    one_each = likely_in(texts, F.col("key.hash"), ends.select("key.hash")).groupBy("key").agg(F.any_value("text").alias("text"))
+    sets = one_each.join(ends, "key").select("a", "b", "text").mapInArrow(_whole_sets(words), "a bigint, b bigint, shingles array<bigint>")
+    both = sets.groupBy("a", "b").agg(F.collect_list("shingles").alias("sets"))  # two for each pair
+    both = both.select("a", "b", F.col("sets")[0].alias("in_a"), F.col("sets")[1].alias("in_b"))
     shared = F.arrow_udf(_shared, "int")("in_a", "in_b")
-    return both.select("a", "b", F.size("in_a").alias("size_a"), F.size("in_b").alias("size_b"), shared.alias("shared")).where(
-        _enough(F.col("shared"), F.col("size_a"), F.col("size_b"), percent)
-    ).select("a", "b")
+    both = both.select("a", "b", F.size("in_a").alias("size_a"), F.size("in_b").alias("size_b"), shared.alias("shared"))
+    return both.where(_enough(F.col("shared"), F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, row: str | None = None) -> DataFrame:
@@ -157,11 +205,11 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, row
     texts = documents.select("doc_id", number.alias("row"), F.col("text").cast("string").alias("text"), content_key("text").alias("key"))
     levels = _levels(texts, words)
     found = stored(
-        texts.mapInArrow(_sets(words, percent, levels, False), "doc_id bigint, row bigint, key struct<hash: bigint, bytes: int>, size int, set bigint, rare array<bigint>"), "sets"
+        texts.mapInArrow(_sets(words, percent, levels), "doc_id bigint, row bigint, key struct<hash: bigint, bytes: int>, size int, set bigint, rare array<bigint>, parities array<bigint>"), "sets"
     )
     place = F.struct(F.coalesce("doc_id", F.lit(_LAST)).alias("id"), "row")
-    distinct = found.where("size > 0").groupBy("set", "size").agg(F.min(place).alias("place"), F.any_value("rare").alias("rare"), F.min("key").alias("key"))
-    distinct = stored(distinct, "distinct-sets")
+    distinct = found.where("size > 0").groupBy("set", "size").agg(F.min(place).alias("place"), F.min_by(F.struct("key", "rare", "parities"), "row").alias("of"))
+    distinct = stored(distinct.select("set", "size", "place", "of.*"), "distinct-sets")
 
     # members of the short lists that have company, with the first of their list
     in_list = Window.partitionBy("shingle").orderBy("at", "size", "set")
@@ -176,12 +224,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, row
     sizes = lists.groupBy("shingle").agg(F.min("size").alias("smallest"))
     least = F.greatest(F.col("smallest"), F.ceil(F.col("size") * percent / 100))
     hopeful = stored(lists.join(sizes, "shingle").where(_enough(left("size", "at"), F.col("size"), least, percent)).select("shingle", "set", "size", "at"), "members")
-    wanted = hopeful.select("set").unionByName(pairs.select(F.col("a").alias("set"))).unionByName(pairs.select(F.col("b").alias("set"))).distinct()
-    keys = distinct.join(wanted, "set").select("set", "key")
-    one_each = texts.select("key", "text").join(keys, "key").select("set", "text")
-    sets = stored(one_each.mapInArrow(_sets(words, percent, levels, True), "set bigint, shingles array<bigint>").dropDuplicates(["set"]), "whole-sets")
-
-    links = stored(_links(pairs, sets, percent), "links")
+    links = stored(_links(pairs, texts.select("key", "text"), distinct, words, percent), "links")
     stars = components(links)
     member = hopeful.join(stars.select(F.col("a").alias("set"), F.col("b").alias("root")), "set", "left").withColumn("root", F.coalesce("root", "set"))
     divided = member.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("shingle")
@@ -192,13 +235,13 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, row
     across = stored(across.select(F.col("set").alias("a"), F.col("other_set").alias("b")).distinct(), "pairs")
 
     places = distinct.select("set", "place")
-    by_place = stars.unionByName(_links(across, sets, percent))
+    by_place = stars.unionByName(_links(across, texts.select("key", "text"), distinct, words, percent))
     for side in ("a", "b"):
         by_place = by_place.join(places.withColumnsRenamed({"set": side, "place": f"place_{side}"}), side)
     roots = components(by_place.select(F.col("place_a").alias("a"), F.col("place_b").alias("b"))).withColumnsRenamed({"a": "place", "b": "root"})
     roots = distinct.join(roots, "place", "left").select("set", F.coalesce("root", "place").alias("root"))
     own = F.when(F.col("size") > 0, F.col("root")).otherwise(place)
-    component = found.drop("rare", "key").join(roots, "set", "left").withColumn("root", own)
+    component = found.drop("rare", "key", "parities").join(roots, "set", "left").withColumn("root", own)
     return component.select("doc_id", "row", F.col("size").cast("bigint").alias("n_shingles"), F.nullif(F.col("root.id"), F.lit(_LAST)).alias("component_id"), (F.col("row") == F.col("root.row")).alias("first"))
 
 

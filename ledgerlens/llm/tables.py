@@ -69,3 +69,17 @@ def content_key(*columns: str) -> Column:
     of hash over the columns and the length of the last, so that two different texts
     meet only when both agree."""
     return F.struct(F.xxhash64(*columns).alias("hash"), F.coalesce(F.octet_length(columns[-1]), F.lit(0)).alias("bytes"))
+
+
+def likely_in(df: DataFrame, hashed: Column, wanted: DataFrame, bits: int = 1 << 26) -> DataFrame:
+    """The rows of `df` whose hash is in the one column of `wanted`, and a few others.
+
+    Run before a join, this keeps most rows without a partner out of its shuffle. Every
+    executor gets a filter of at most `bits` / 64 rows, whatever the size of `wanted`.
+    """
+    place = lambda h: F.pmod(h, F.lit(bits))
+    set_bits = wanted.select(place(F.col(wanted.columns[0])).alias("place")).groupBy(F.expr("place div 64").alias("_word"))
+    words = set_bits.agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("_bits"))
+    at = place(hashed)
+    found = df.join(F.broadcast(words), F.shiftright(at, 6) == F.col("_word"))
+    return found.where(F.getbit("_bits", (at % 64).cast("int")) == 1).drop("_word", "_bits")
