@@ -9,7 +9,6 @@ Commands:
   validate    --payments PATH --out DIR        valid rows and quarantine
   dedupe      --payments PATH --out PATH       first delivery of each payment
   by-month    --payments PATH --out PATH       payments laid out by UTC event month
-  generate    --rows N --out PATH [--seed S]   synthetic payments with the preset incidents
 """
 
 from __future__ import annotations
@@ -28,23 +27,16 @@ def _session() -> SparkSession:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ledgerlens", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("command", choices=["daily-run", "backfill", "merge", "validate", "dedupe", "by-month", "generate"])
+    parser.add_argument("command", choices=["daily-run", "backfill", "merge", "validate", "dedupe", "by-month"])
     parser.add_argument("--payments")
     parser.add_argument("--out", required=True)
     parser.add_argument("--cutoff")
-    parser.add_argument("--rows", type=int, default=5_000_000)
-    parser.add_argument("--seed", type=int, default=42)
     args = parser.parse_args(argv)
 
-    from ledgerlens.operators import synth
     from ledgerlens.plans import batch
     from ledgerlens.sources import read_payments
 
     spark = _session()
-    if args.command == "generate":
-        rows = synth.write_counted(synth.synth_transactions(spark, args.rows, seed=args.seed), args.out)
-        print(f"wrote {rows} payments to {args.out}")
-        return 0
     if not args.payments:
         parser.error("--payments is required")
     if args.command == "daily-run":

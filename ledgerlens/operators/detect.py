@@ -267,15 +267,13 @@ def gap_fill_days(wide: DataFrame, series_cols: Sequence[str], metric_names: Seq
 
     One chain, no join: a window gives each point the next date its series
     has, and the point emits itself plus the missing days up to that date
-    (or up to the table's last date). The last date is a max over an
-    unpartitioned window of the rollup, which holds one row per series and
-    day, so it is bounded by the calendar, not by the payments.
+    (or up to the table's last date, an aggregate of one row).
     """
     series = Window.partitionBy(*series_cols).orderBy(time_col)
     marked = wide.withColumns(
         {
             "_next": F.lead(time_col).over(series),
-            "_end": F.max(time_col).over(Window.partitionBy()),
+            "_end": wide.agg(F.max(time_col)).scalar(),
         }
     )
     upto = F.coalesce(F.date_sub(F.col("_next"), 1), F.col("_end"))
@@ -354,6 +352,13 @@ EVENT_METRICS: tuple[Metric, ...] = (
 )
 
 
+def _stored_hour(ts: str) -> Column:
+    """The hour of a time as stored, whatever the session's time zone."""
+    t = F.col(ts).cast("timestamp_ntz")
+    zero = F.lit(0)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), zero, zero)
+
+
 def event_hourly_anomalies(events: DataFrame, spec: DetectionSpec = DEFAULT_SPEC) -> DataFrame:
     """The same detector on an event log bucketed by hour of its stored time.
 
@@ -363,7 +368,7 @@ def event_hourly_anomalies(events: DataFrame, spec: DetectionSpec = DEFAULT_SPEC
     types), inside the same grouping-sets aggregation.
     """
     hourly = events.where(F.col("ts").isNotNull()).select(
-        F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("bucket_start"),
+        _stored_hour("ts").alias("bucket_start"),
         "event_type",
         "event_id",
         "value",

@@ -40,6 +40,11 @@ def annotate(anomalies: DataFrame, total_level: str = TOTAL_LEVEL.name) -> DataF
     )
 
 
+def in_order(pairs: DataFrame) -> DataFrame:
+    """Drill-down rows by descending segment score, then date, metric, level and label."""
+    return pairs.orderBy(F.col("dimension_zscore").desc(), "transaction_date", "metric", "level", "dimension_value")
+
+
 def drilldown_from_annotated(
     annotated: DataFrame, empty_label: str = EMPTY_MEMBER_LABEL, ordered: bool = True
 ) -> DataFrame:
@@ -55,11 +60,7 @@ def drilldown_from_annotated(
         .alias("dimension_value"),
         F.col("zscore").alias("dimension_zscore"),
     )
-    if ordered:
-        pairs = pairs.orderBy(
-            F.col("dimension_zscore").desc(), "transaction_date", "metric", "level", "dimension_value"
-        )
-    return pairs
+    return in_order(pairs) if ordered else pairs
 
 
 def drilldown(

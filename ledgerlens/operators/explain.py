@@ -176,59 +176,29 @@ def top_segment_hypothesis(prompt: str) -> str:
     return "No segment moved with this anomaly."
 
 
-def hosted_completion(url: str, model: str | None = None, max_tokens: int = 500, timeout: float = 60.0,
-                      api_key: str | None = None) -> Callable[[str], str]:
-    """A completion function that posts each prompt to a JSON chat endpoint.
+ANSWER = "struct<content: array<struct<type: string, text: string>>>"
 
-    The request has the common shape {"model", "max_tokens", "messages":
-    [{"role": "user", "content": prompt}]}; the answer is taken from the
-    first text the response carries.
-    """
 
-    def complete(prompt: str) -> str:
-        import urllib.request
-
-        body = {"max_tokens": max_tokens, "messages": [{"role": "user", "content": prompt}]}
-        if model:
-            body["model"] = model
-        headers = {"content-type": "application/json"}
-        if api_key:
-            headers["authorization"] = f"Bearer {api_key}"
-        req = urllib.request.Request(url, data=json.dumps(body).encode("utf-8"), headers=headers)
-        with urllib.request.urlopen(req, timeout=timeout) as resp:
-            reply = json.loads(resp.read().decode("utf-8"))
-        return _first_text(reply)
-
-    return complete
-
-
-def _first_text(reply) -> str:
-    if isinstance(reply, str):
-        return reply
-    if isinstance(reply, dict):
-        for key in ("text", "content", "message", "choices", "output"):
-            if key in reply:
-                found = _first_text(reply[key])
-                if found:
-                    return found
-    if isinstance(reply, list):
-        for item in reply:
-            found = _first_text(item)
-            if found:
-                return found
-    return ""
-
-
-def hosted_completion_from_env() -> Callable[[str], str]:
-    """hosted_completion configured from LEDGERLENS_COMPLETION_URL,
-    LEDGERLENS_COMPLETION_MODEL and LEDGERLENS_COMPLETION_KEY; a function
-    that fails with a clear message when no URL is set."""
-    url = os.environ.get("LEDGERLENS_COMPLETION_URL")
-    if not url:
-        def unavailable(prompt: str) -> str:
-            raise RuntimeError("no completion endpoint configured (set LEDGERLENS_COMPLETION_URL)")
-
-        return unavailable
-    return hosted_completion(
-        url, os.environ.get("LEDGERLENS_COMPLETION_MODEL"), api_key=os.environ.get("LEDGERLENS_COMPLETION_KEY")
+def explain_with_replies(prompts: DataFrame, replies: DataFrame) -> DataFrame:
+    """The recorded answer of a hosted model to each prompt.
+
+    `replies` has reply_id, transaction_date, metric, http_status (null: timed
+    out) and body (JSON whose first content text is the hypothesis). The first
+    reply with a text counts. Without one, hypothesis is null and error tells what
+    became of the last reply, or that there is none.
+    """
+    text = F.from_json("body", ANSWER)["content"]
+    hypothesis = F.when(F.col("http_status") == 200, F.nullif(F.trim(F.get(text, F.lit(0))["text"]), F.lit("")))
+    error = (
+        F.when(F.col("http_status").isNull(), "timed out")
+        .when(F.col("http_status") != 200, F.concat(F.lit("HTTP "), F.col("http_status").cast("string")))
+        .otherwise("no text in the answer")
+    )
+    read = replies.select("transaction_date", "metric", "reply_id", hypothesis.alias("hypothesis"), error.alias("error"))
+    outcome = read.groupBy("transaction_date", "metric").agg(
+        F.min_by("hypothesis", F.when(F.col("hypothesis").isNotNull(), F.col("reply_id"))).alias("hypothesis"),
+        F.max_by("error", "reply_id").alias("error"),
     )
+    explained = prompts.join(outcome, ["transaction_date", "metric"], "left")
+    failed = F.when(F.col("hypothesis").isNull(), F.coalesce("error", F.lit("no reply")))
+    return explained.withColumn("error", failed).select(*EXPLANATION_SCHEMA.fieldNames())

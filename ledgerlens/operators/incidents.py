@@ -70,10 +70,24 @@ def in_slice(labels: Mapping[str, str | None]) -> Column:
     return cond
 
 
+REPEAT = "_repeat_no"
+
+
 def _row_parts(df: DataFrame) -> list[Column]:
     return [F.col(c) for c in df.columns]
 
 
+def _repeats_numbered(df: DataFrame, hit: Column) -> DataFrame:
+    """`df` with a number that tells identical slice rows apart (0 outside the slice).
+
+    Draws and ids are hashes of a row's content, so without it identical rows
+    would share them. Only the slice is shuffled, and repeats travel as a count.
+    """
+    slice_rows = df.where(hit).groupBy(*df.columns).agg(F.count(F.lit(1)).cast("int").alias("_repeats"))
+    numbered = slice_rows.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("_repeats"))).alias(REPEAT))
+    return df.where(~hit).withColumn(REPEAT, F.lit(0)).unionByName(numbered)
+
+
 def inject_outage(
     df: DataFrame,
     span: CalendarSpan,
@@ -91,11 +105,14 @@ def inject_outage(
     replace the draw with a deterministic rule. Nothing else changes.
     """
     hit = in_span(span) & in_slice(labels)
-    if chosen is None:
-        chosen = uniform(F.lit(seed), F.lit(incident_id), *_row_parts(df)) < F.lit(float(probability))
     target_type = df.schema[column].dataType
-    new = F.when(hit & chosen, F.lit(value).cast(target_type)).otherwise(F.col(column))
-    return df.withColumn(column, new)
+    changed = F.lit(value).cast(target_type)
+    if chosen is not None:
+        return df.withColumn(column, F.when(hit & chosen, changed).otherwise(F.col(column)))
+    numbered = _repeats_numbered(df, hit)
+    draw = uniform(F.lit(seed), F.lit(incident_id), F.col(REPEAT), *_row_parts(df))
+    drawn = (F.col(REPEAT) > 0) & (draw < F.lit(float(probability)))
+    return numbered.withColumn(column, F.when(drawn, changed).otherwise(F.col(column))).select(*df.columns)
 
 
 def inject_scale(
@@ -103,13 +120,13 @@ def inject_scale(
     span: CalendarSpan,
     labels: Mapping[str, str | None],
     column: str = "processing_latency_ms",
-    factor: float = 2.0,
+    factor: float | None = 2.0,
 ) -> DataFrame:
     """Multiply `column` by `factor` in the slice, rounded half up to an integer
-    for integral columns; nulls stay null."""
+    for integral columns; nulls stay null, and a null factor gives null."""
     hit = in_span(span) & in_slice(labels)
     target_type = df.schema[column].dataType
-    scaled = F.col(column) * F.lit(float(factor))
+    scaled = F.col(column) * F.lit(factor).cast("double")
     if target_type.typeName() in ("integer", "long", "short", "byte"):
         scaled = F.round(scaled, 0)
     return df.withColumn(column, F.when(hit, scaled.cast(target_type)).otherwise(F.col(column)))
@@ -117,7 +134,7 @@ def inject_scale(
 
 def fresh_ids(seed: int, incident_id: int, length: int = ID_LENGTH) -> Callable[[DataFrame, Column], Column]:
     """Copy ids of `length` letters and digits from the seed, plan, copy number
-    and the copied row's content."""
+    and the copied row's content with its number among identical rows."""
 
     def make(df: DataFrame, copy_no: Column) -> Column:
         return random_id(length, F.lit(seed), F.lit(incident_id), copy_no, *_row_parts(df))
@@ -129,7 +146,7 @@ def inject_copies(
     df: DataFrame,
     span: CalendarSpan,
     labels: Mapping[str, str | None],
-    factor: float,
+    factor: float | None,
     seed: int = DEFAULT_SEED,
     incident_id: int = 0,
     copy_id: Callable[[DataFrame, Column], Column] | None = None,
@@ -139,9 +156,16 @@ def inject_copies(
 
     A fractional factor adds the last copy to a hashed share of the rows, so
     the expected row count is factor times the slice. Copy ids come from
-    `copy_id(df, copy_no)`; by default fresh 5-character ids.
+    `copy_id(df, copy_no)`; by default fresh 5-character ids. A null factor
+    adds no copies.
     """
+    if factor is None:
+        return df
     hit = in_span(span) & in_slice(labels)
+    columns = df.columns
+    df = _repeats_numbered(df, hit)
+    hit = F.col(REPEAT) > 0
+    factor = float(factor)
     whole = int(factor)
     extra = factor - whole
     copies = F.lit(whole - 1)
@@ -156,7 +180,7 @@ def inject_copies(
     )
     cols = [
         F.when(copy_no == 0, F.col(c)).otherwise(new_id).alias(c) if c == id_column else F.col(c)
-        for c in df.columns
+        for c in columns
     ]
     return expanded.select(*cols)
 
@@ -192,18 +216,21 @@ class IncidentPlan:
         return CalendarSpan(tuple(self.years), self.first_day.month, self.first_day.day, self.days)
 
 
-MAX_PLANS = 1_000
+PRESET_PLANS = (
+    IncidentPlan(101, "outage", dt.date(2024, 8, 1), 3, (2024,), OUTAGE_SLICE, "status", "declined", 0.8),
+    IncidentPlan(102, "volume_spike", dt.date(2025, 2, 1), 7, (2025,), SPIKE_SLICE, factor=3.0),
+    IncidentPlan(103, "latency", dt.date(2025, 6, 1), 14, (2025,), LATENCY_SLICE, "processing_latency_ms", factor=2.0),
+    IncidentPlan(104, "seasonal_surge", dt.date(2024, 12, 1), 14, (2024, 2025), factor=2.0),
+)
 
 
 def load_plans(plans: DataFrame) -> list[IncidentPlan]:
     """The plans in ascending incident_id.
 
-    Plans are configuration: each one becomes a step of the Spark plan, so
-    they are brought to the driver, with a hard bound on their number.
+    Plans are a small table of settings: each one becomes a step of the Spark
+    plan, so they are brought to the driver.
     """
-    rows = plans.orderBy("incident_id").limit(MAX_PLANS + 1).collect()
-    if len(rows) > MAX_PLANS:
-        raise ValueError(f"more than {MAX_PLANS} incident plans")
+    rows = plans.orderBy("incident_id").collect()
     out = []
     for r in rows:
         labels = r["slice"].asDict() if r["slice"] is not None else {}
@@ -238,9 +265,9 @@ def apply_plan(
             float(plan.probability if plan.probability is not None else 1.0), seed, plan.incident_id, chosen,
         )
     if plan.kind == "latency":
-        return inject_scale(df, plan.span, plan.labels, plan.target_column or "processing_latency_ms", float(plan.factor))
+        return inject_scale(df, plan.span, plan.labels, plan.target_column or "processing_latency_ms", plan.factor)
     if plan.kind in ("volume_spike", "seasonal_surge"):
-        return inject_copies(df, plan.span, plan.labels, float(plan.factor), seed, plan.incident_id, copy_id)
+        return inject_copies(df, plan.span, plan.labels, plan.factor, seed, plan.incident_id, copy_id)
     raise ValueError(f"unknown incident kind {plan.kind!r}")
 
 

@@ -81,13 +81,12 @@ def anomaly_keys(anomalies: DataFrame, total_level: str = TOTAL_LEVEL.name) -> D
 def anomaly_lookup(anomalies: DataFrame, key: str, total_level: str = TOTAL_LEVEL.name) -> DataFrame:
     """The total anomaly named by a report key; no row if none or unparsable.
 
-    Total anomalies are unique per (date, metric), so at most one row comes
-    back; limit(1) only guards against a malformed anomalies table.
+    Total anomalies are unique per (date, metric), so at most one row comes back.
     """
     totals, _ = split_levels(anomalies, total_level)
     k = F.lit(key)
     match = (F.col("transaction_date") == key_date(k)) & (F.col("metric") == key_metric(k))
-    return totals.where(match).select(*ANOMALY_COLUMNS).limit(1)
+    return totals.where(match).select(*ANOMALY_COLUMNS)
 
 
 def format_anomaly_values(anomalies: DataFrame) -> DataFrame:

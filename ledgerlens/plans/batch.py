@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from ledgerlens.functions import month_start, utc_date, utc_instant
 from ledgerlens.operators import detect as det
@@ -23,7 +23,7 @@ from ledgerlens.operators import drilldown as dd
 from ledgerlens.operators import metrics as me
 from ledgerlens.operators import quality as qa
 from ledgerlens.operators.lateness import received_before, received_from
-from ledgerlens.sources import ensure_checkpoint_dir, read_payments, read_table, write_table
+from ledgerlens.sources import ensure_checkpoint_dir, read_if_any, read_payments, read_table, write_table
 from ledgerlens.spec import (
     ANOMALY_COLUMNS,
     DAILY_METRICS_COLUMNS,
@@ -62,8 +62,8 @@ def daily_anomaly_run(
     cells = read_daily_metrics(spark, cells_path)
     write_table(det.anomalies_all_levels(cells, spec), anomalies_path)
     anomalies = spark.read.parquet(anomalies_path)
-    write_table(dd.drilldown(anomalies, spec.total_level, ordered=True).coalesce(1), drill_path)
-    return spark.read.parquet(drill_path)
+    write_table(dd.drilldown(anomalies, spec.total_level, ordered=True), drill_path)
+    return dd.in_order(spark.read.parquet(drill_path))
 
 
 def write_daily_metrics(spark: SparkSession, payments_path: str, out_path: str) -> DataFrame:
@@ -102,8 +102,8 @@ def write_drilldown(
         anomalies = df.select(*ANOMALY_COLUMNS)
     else:
         anomalies = det.anomalies_all_levels(_cells_from(spark, source_path), spec)
-    write_table(dd.drilldown(anomalies, spec.total_level, ordered=True).coalesce(1), out_path)
-    return spark.read.parquet(out_path)
+    write_table(dd.drilldown(anomalies, spec.total_level, ordered=True), out_path)
+    return dd.in_order(spark.read.parquet(out_path))
 
 
 def validate_payments(spark: SparkSession, payments_path: str, out_dir: str) -> DataFrame:
@@ -186,12 +186,8 @@ def backfill_daily_metrics(
     """
     payments = read_payments(spark, payments_path, full=False)
     progress_path = progress_path or f"{out_path.rstrip('/')}_progress"
-    done: set[str] = set()
-    try:
-        done = {r["unit"] for r in spark.read.parquet(progress_path).select("unit").collect()}
-    except Exception as exc:  # no progress recorded yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    progress = StructType([StructField("unit", StringType())])
+    done = {r["unit"] for r in read_if_any(spark, progress_path, progress).collect()}
     for month in _month_units(payments):
         unit = _unit_name(month)
         if unit in done:
@@ -263,21 +259,13 @@ def replace_dates(spark: SparkSession, fresh_cells: DataFrame, dates: list[dt.da
     write_daily_metrics_by_month(merged, path, only_written_months=True)
 
 
-MAX_TOUCHED_DATES = 100_000
-
-
 def touched_dates(batch: DataFrame) -> list[dt.date | None]:
     """Distinct UTC event dates of a batch of payments, None for null times.
 
     The list is bounded by the calendar (one entry per day touched), not by
-    the number of rows, and is checked against MAX_TOUCHED_DATES.
+    the number of rows.
     """
-    rows = (
-        batch.select(utc_date("timestamp").alias("d")).distinct().limit(MAX_TOUCHED_DATES + 1).collect()
-    )
-    if len(rows) > MAX_TOUCHED_DATES:
-        raise ValueError(f"batch touches more than {MAX_TOUCHED_DATES} dates; recompute in full instead")
-    return [r["d"] for r in rows]
+    return [r["d"] for r in batch.select(utc_date("timestamp").alias("d")).distinct().collect()]
 
 
 def rows_of_dates(payments: DataFrame, dates: list[dt.date | None]) -> DataFrame:

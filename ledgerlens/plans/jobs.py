@@ -363,14 +363,6 @@ def explain_with_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explanation requests sent to a hosted completion endpoint in batch.
-
-    The endpoint comes from the LEDGERLENS_COMPLETION_URL environment variable
-    (with an optional LEDGERLENS_COMPLETION_MODEL); without it, each request
-    is recorded with an error saying so instead of an answer.
-    """
-    out = new_scratch_dir(spark, "hosted-explanations")
-    complete = ex.hosted_completion_from_env()
-    answered = ex.explain_with_function(explanation_prompts(spark, data_dir), complete, f"{out}/calls")
-    answered.write.mode("overwrite").parquet(f"{out}/answers")
-    return spark.read.parquet(f"{out}/answers")
+    """One hypothesis for each overall anomaly that has a breakdown, from the hosted model's recorded replies."""
+    replies = spark.read.parquet(table_path(data_dir, "model_replies"))
+    return ex.explain_with_replies(explanation_prompts(spark, data_dir), replies)

@@ -12,14 +12,21 @@ from pyspark.sql import SparkSession
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
-def recommended_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
-    """Settings for a run over `input_bytes` of Parquet on `total_cores` cores.
+MAX_SPLIT_BYTES = 4 * TARGET_PARTITION_BYTES
 
-    Shuffle partitions start at about one per 256 MB of input (at least two
-    per core) and adaptive execution coalesces small ones and splits skewed
-    ones at run time. Day boundaries are UTC.
+
+def recommended_conf(shuffled_bytes: int, total_cores: int, input_bytes: int = 0) -> dict[str, str]:
+    """Settings for a run that shuffles `shuffled_bytes` on `total_cores` cores.
+
+    Column pruning and map-side combining leave much less to shuffle than the
+    input has, so the input's size doesn't count here. Shuffle partitions start at about
+    one per 256 MB (at least two per core); adaptive execution coalesces small
+    ones and splits skewed ones at run time. Above 25 TB of `input_bytes`, scans take
+    larger splits, up to 1 GB, to keep the number of tasks near 100,000. Day
+    boundaries are UTC.
     """
-    partitions = max(2 * total_cores, input_bytes // TARGET_PARTITION_BYTES)
+    partitions = max(2 * total_cores, shuffled_bytes // TARGET_PARTITION_BYTES)
+    split = min(max(TARGET_PARTITION_BYTES, input_bytes // 100_000), MAX_SPLIT_BYTES)
     return {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
@@ -27,8 +34,7 @@ def recommended_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
         "spark.sql.shuffle.partitions": str(int(partitions)),
-        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.files.maxPartitionBytes": str(split),
     }
 
 

@@ -5,6 +5,7 @@ from ledgerlens.sources.tables import (
     checked,
     ensure_checkpoint_dir,
     new_scratch_dir,
+    read_if_any,
     read_payments,
     read_table,
     require_columns,
@@ -18,6 +19,7 @@ __all__ = [
     "checked",
     "ensure_checkpoint_dir",
     "new_scratch_dir",
+    "read_if_any",
     "read_payments",
     "read_table",
     "require_columns",

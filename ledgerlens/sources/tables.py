@@ -10,6 +10,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
@@ -63,6 +64,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return checked(df, schema, path) if schema is not None else df
 
 
+def read_if_any(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at `path`, with no rows if there is none yet or a stopped
+    write left its folder empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -78,8 +90,9 @@ def write_table(
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if only_written_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    if partition_by:
+        # stated here so that the session's own setting can't keep stale partitions
+        writer = writer.option("partitionOverwriteMode", "dynamic" if only_written_partitions else "static")
     writer.parquet(path)
 
 

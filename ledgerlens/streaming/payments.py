@@ -18,18 +18,20 @@ de-duplication are recomputed from. A batch reads only the dates it touches.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlens.functions import utc_date
 from ledgerlens.operators import detect as det
 from ledgerlens.operators import metrics as me
 from ledgerlens.operators import quality as qa
 from ledgerlens.plans.batch import replace_dates, rows_of_dates
-from ledgerlens.sources import ensure_checkpoint_dir, require_columns, write_table
+from ledgerlens.sources import read_if_any, require_columns, write_table
 from ledgerlens.spec import (
     ANOMALY_COLUMNS,
     DAILY_METRICS_COLUMNS,
@@ -259,12 +261,14 @@ def anomaly_alerts_stream(
 
     After the touched dates' cells are refreshed, flags from the earliest
     touched date onward are recomputed (earlier scores cannot change, since
-    baselines only look back). Differences against the previous table are
-    appended to an alerts log (new, revised, withdrawn) in the batch's own
-    folder, and the new table replaces the old after a checkpoint.
+    baselines only look back). Each batch writes a complete version of the
+    table into its own folder and the differences from the version before
+    (new, revised, withdrawn) into an alerts log. A version is never overwritten
+    but by the same batch, so a batch that is replayed after a stop compares
+    with the same version again and publishes the same alerts. Returns the
+    latest version.
     """
     anomalies_table, alerts_table = _join(out_dir, "anomalies"), _join(out_dir, "alerts")
-    ensure_checkpoint_dir(spark)
 
     def refresh(cells: DataFrame, batch_id: int, dates: list) -> None:
         days = [d for d in dates if d is not None]
@@ -272,14 +276,13 @@ def anomaly_alerts_stream(
             return
         first = min(days)
         fresh = det.anomalies_all_levels(cells, spec).where(F.col("transaction_date") >= F.lit(first))
-        try:
-            previous = spark.read.parquet(anomalies_table).select(*ANOMALY_COLUMNS)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
+        previous = _latest_version(spark, anomalies_table, before=batch_id)
+        if previous is None:
             previous = spark.createDataFrame([], fresh.schema)
         kept = previous.where(F.col("transaction_date") < F.lit(first))
-        current = kept.unionByName(fresh).checkpoint(eager=True)
+        version = _batch_folder(anomalies_table, batch_id)
+        write_table(kept.unionByName(fresh), version)
+        fresh = spark.read.schema(fresh.schema).parquet(version).where(F.col("transaction_date") >= F.lit(first))
         old = previous.where(F.col("transaction_date") >= F.lit(first)).alias("o")
         new = fresh.alias("n")
         cond = [F.col(f"o.{k}") == F.col(f"n.{k}") for k in ALERT_KEY]
@@ -296,10 +299,22 @@ def anomaly_alerts_stream(
             F.col("n.zscore").alias("zscore"),
         ).where(F.col("change").isNotNull())
         write_table(diff, _batch_folder(alerts_table, batch_id))
-        write_table(current, anomalies_table)
 
     daily_metrics_stream(spark, landing_dir, out_dir, checkpoint, files_per_batch, on_batch=refresh)
-    return spark.read.parquet(anomalies_table).select(*ANOMALY_COLUMNS)
+    return read_current_anomalies(spark, out_dir)
+
+
+def _latest_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """The version that the last batch (before the given one) wrote, if any did."""
+    files = read_if_any(spark, table, StructType([StructField("metric", StringType())])).inputFiles()
+    batches = {int(found[1]) for f in files if (found := re.search(r"/batch=(\d+)/", f))}
+    earlier = [b for b in batches if before is None or b < before]
+    return spark.read.parquet(_batch_folder(table, max(earlier))).select(*ANOMALY_COLUMNS) if earlier else None
+
+
+def read_current_anomalies(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The anomalies as of the last batch of anomaly_alerts_stream; None before the first."""
+    return _latest_version(spark, _join(out_dir, "anomalies"))
 
 
 def daily_counts_watermarked(

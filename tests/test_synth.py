@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import detect as det
 from ledgerlens.operators import metrics as me
-from ledgerlens.operators import synth
 from ledgerlens.operators.incidents import SURGE_SPAN, in_span
+from tests import synth
 
 
 @pytest.fixture(scope="module")
