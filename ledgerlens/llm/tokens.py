@@ -15,7 +15,7 @@ import pandas as pd
 
 from ledgerlens.llm.arrays import byte_spans, lower_ascii, word_bounds
 
-_WORDS_KEPT = 500_000
+_WORDS_KEPT = 690_000
 _STOPS = np.isin(np.arange(256), [*b".,"])
 _PLAIN = np.isin(np.arange(256), [*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"])
 
