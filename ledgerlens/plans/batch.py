@@ -314,24 +314,13 @@ def anomalies_merge(
 ) -> DataFrame:
     """Bring stored daily metrics and anomalies up to date after late rows.
 
-    The cells of touched dates are merged first. Scores before the earliest
-    touched date cannot change (they only look back), so those flags are
-    kept as stored; from that date on the flags are recomputed from the
-    merged cells. The new table is checkpointed to the shared checkpoint
-    folder before it replaces the stored one, which it was partly read from.
+    The cells of touched dates are merged first; then all flags are scored from
+    the merged cells, a small table. Scores only look back, so those before the
+    earliest touched date come out as they were. The stored flags are never
+    read, so a run that stops while replacing them can simply be repeated.
     """
-    dates = [d for d in touched_dates(received_from(payments, cutoff)) if d is not None]
     daily_metrics_merge(spark, payments, cells_path, cutoff)
-    if dates:
-        first = min(dates)
-        cells = read_daily_metrics(spark, cells_path)
-        fresh = det.anomalies_all_levels(cells, spec).where(F.col("transaction_date") >= F.lit(first))
-        kept = spark.read.parquet(anomalies_path).select(*ANOMALY_COLUMNS).where(
-            F.col("transaction_date") < F.lit(first)
-        )
-        ensure_checkpoint_dir(spark)
-        merged = kept.unionByName(fresh).checkpoint(eager=True)
-        write_table(merged, anomalies_path)
+    write_table(det.anomalies_all_levels(read_daily_metrics(spark, cells_path), spec), anomalies_path)
     return spark.read.parquet(anomalies_path).select(*ANOMALY_COLUMNS)
 
 
