@@ -3,8 +3,8 @@
 The plan is the same for every level and metric:
 
     cells -> grouping sets (all levels in one Expand + Aggregate)
-          -> unpivot (all metrics in one Expand)
-          -> one window partitioned by (level, member, metric), ordered by time
+          -> one window partitioned by (level, member), ordered by time, for all metrics
+          -> one row per metric
           -> filter |zscore| > threshold
 
 so the cells are scanned once and there is one window shuffle, whatever the
@@ -108,33 +108,36 @@ def rollup_levels(
     )
 
 
-def score_long(
-    long_df: DataFrame,
+def score_series(
+    wide: DataFrame,
     series_keys: Sequence[str],
+    metric_names: Sequence[str],
     time_col: str,
     window: int,
     calendar_days: bool = False,
 ) -> DataFrame:
-    """Add expected_value, deviation and zscore to a long table of points.
+    """One row per point and metric, with metric, metric_value, expected_value,
+    deviation and zscore in place of the metrics' columns.
 
-    Each distinct combination of series_keys is a series ordered by time_col.
+    Each distinct combination of series_keys is a series ordered by time_col. Its
+    rows are shuffled and sorted once for all metrics.
     The frame is the `window` preceding rows; with calendar_days it is the
     `window` preceding calendar days instead (time_col must be a date).
     """
     order = F.unix_date(time_col) if calendar_days else F.col(time_col)
     w = Window.partitionBy(*series_keys).orderBy(order)
     w = w.rangeBetween(-window, -1) if calendar_days else w.rowsBetween(-window, -1)
-    mean = F.avg("metric_value").over(w)
-    std = F.stddev_samp("metric_value").over(w)
-    scored = long_df.select("*", mean.alias("expected_value"), std.alias("deviation"))
-    z = F.try_divide(F.col("metric_value") - F.col("expected_value"), F.nullif(F.col("deviation"), F.lit(0.0)))
-    return scored.withColumn("zscore", z)
 
+    def point(metric: str) -> Column:
+        value = F.col(metric).cast("double")
+        baseline = F.avg(value).over(w).alias("expected_value"), F.stddev_samp(value).over(w).alias("deviation")
+        return F.struct(F.lit(metric).alias("metric"), value.alias("metric_value"), *baseline).alias(metric)
 
-def unpivot_metrics(wide: DataFrame, id_cols: Sequence[str], metric_names: Sequence[str]) -> DataFrame:
-    """One row per point and metric: metric, metric_value (as double)."""
-    typed = wide.select(*id_cols, *[F.col(m).cast("double").alias(m) for m in metric_names])
-    return typed.unpivot(list(id_cols), list(metric_names), "metric", "metric_value")
+    others = [c for c in wide.columns if c not in metric_names]
+    points = wide.select(*others, *[point(m) for m in metric_names])
+    scored = points.select(*others, F.inline(F.array(*metric_names)))
+    z = F.try_divide(F.col("metric_value") - F.col("expected_value"), F.nullif(F.col("deviation"), F.lit(0.0)))
+    return scored.withColumn("zscore", z)
 
 
 def score_levels(
@@ -153,14 +156,10 @@ def score_levels(
     parts = list(partition_cols)
     wide = rollup_levels(df, spec.levels, spec.metrics, time_col, parts)
     cols = _level_columns(spec.levels)
+    names = [m.name for m in spec.metrics]
     if calendar_days:
-        wide = gap_fill_days(wide, [*parts, GID, *cols], [m.name for m in spec.metrics], time_col)
-    long_df = unpivot_metrics(
-        wide,
-        [time_col, *parts, GID, "level", "dimension", "dimension_value", *cols],
-        [m.name for m in spec.metrics],
-    )
-    return score_long(long_df, [*parts, GID, *cols, "metric"], time_col, spec.window, calendar_days)
+        wide = gap_fill_days(wide, [*parts, GID, *cols], names, time_col)
+    return score_series(wide, [*parts, GID, *cols], names, time_col, spec.window, calendar_days)
 
 
 def flagged(scored: DataFrame, threshold: float) -> DataFrame:
@@ -304,8 +303,7 @@ def cell_anomalies(cells: DataFrame, spec: DetectionSpec = DEFAULT_SPEC) -> Data
         F.col("total_amount").alias("total_volume"),
     )
     names = [m.name for m in CELL_METRICS]
-    long_df = unpivot_metrics(wide, ["transaction_date", *DIMENSIONS], names)
-    scored = score_long(long_df, [*DIMENSIONS, "metric"], "transaction_date", spec.window)
+    scored = score_series(wide, DIMENSIONS, names, "transaction_date", spec.window)
     return flagged(scored, spec.threshold).select(
         "transaction_date", *DIMENSIONS, "metric", "metric_value", "expected_value", "zscore"
     )

@@ -5,7 +5,7 @@ entry per flagged segment of one date and metric, which is bounded by the
 number of level members, not by the number of payments.
 
 Completion runs a caller-supplied function from prompt text to answer text
-inside mapInPandas. Answers are stored per prompt under a cache folder as the
+inside mapInPandas. Answers are stored per prompt in a shared folder as the
 calls finish, so a retried task, a rerun job or a later step reads them back
 instead of calling again; failures are kept in an error column.
 """
@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
@@ -98,50 +98,69 @@ EXPLANATION_SCHEMA = StructType(
 )
 
 
-def _cache_file(cache_dir: str, prompt: str) -> str:
-    return os.path.join(cache_dir, hashlib.sha256(prompt.encode("utf-8")).hexdigest() + ".json")
+INTERRUPTED = "interrupted before the answer was stored"
 
 
-def _complete_batches(complete: Callable[[str], str], cache_dir: str):
+class _Answers:
+    """Outcomes of calls, one JSON file per prompt in a folder given as a path or URI."""
+
+    def __init__(self, folder: str):
+        self.files, self.root = pafs.FileSystem.from_uri(folder)
+        self.files.create_dir(self.root)
+
+    def _path(self, prompt: str) -> str:
+        return f"{self.root}/{hashlib.sha256(prompt.encode('utf-8')).hexdigest()}.json"
+
+    def get(self, prompt: str) -> dict | None:
+        path = self._path(prompt)
+        if self.files.get_file_info(path).type == pafs.FileType.NotFound:
+            return None
+        with self.files.open_input_stream(path) as stream:
+            text = stream.read()
+        try:
+            return json.loads(text)
+        except ValueError:  # the task was lost while it wrote this file
+            return {"hypothesis": None, "error": INTERRUPTED}
+
+    def put(self, prompt: str, hypothesis: str | None, error: str | None) -> dict:
+        outcome = {"hypothesis": hypothesis, "error": error}
+        with self.files.open_output_stream(self._path(prompt)) as stream:
+            stream.write(json.dumps(outcome).encode("utf-8"))
+        return outcome
+
+
+def _complete_batches(complete: Callable[[str], str], answers_dir: str):
+    def outcome(answers: _Answers, prompt: str) -> dict:
+        if (known := answers.get(prompt)) is not None:
+            return known
+        answers.put(prompt, None, INTERRUPTED)  # stands if this task is lost during the call
+        try:
+            return answers.put(prompt, complete(prompt), None)
+        except Exception as exc:  # the failure is data, not a job failure
+            return answers.put(prompt, None, f"{type(exc).__name__}: {exc}")
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(cache_dir, exist_ok=True)
+        answers = _Answers(answers_dir)
         for pdf in batches:
-            answers, errors = [], []
-            for prompt in pdf["prompt"]:
-                path = _cache_file(cache_dir, prompt)
-                if os.path.exists(path):
-                    with open(path, encoding="utf-8") as fh:
-                        saved = json.load(fh)
-                else:
-                    try:
-                        saved = {"hypothesis": complete(prompt), "error": None}
-                    except Exception as exc:  # the failure is data, not a job failure
-                        saved = {"hypothesis": None, "error": f"{type(exc).__name__}: {exc}" or "failed"}
-                    tmp = f"{path}.{os.getpid()}.tmp"
-                    with open(tmp, "w", encoding="utf-8") as fh:
-                        json.dump(saved, fh)
-                    os.replace(tmp, path)
-                answers.append(saved["hypothesis"])
-                errors.append(saved["error"])
-            out = pdf[["transaction_date", "metric", "daily_zscore", "prompt"]].copy()
-            out["hypothesis"] = answers
-            out["error"] = errors
-            yield out
+            found = [outcome(answers, prompt) for prompt in pdf["prompt"]]
+            kept = pdf[["transaction_date", "metric", "daily_zscore", "prompt"]]
+            yield kept.assign(hypothesis=[f["hypothesis"] for f in found], error=[f["error"] for f in found])
 
     return run
 
 
-def explain_with_function(prompts: DataFrame, complete: Callable[[str], str], cache_dir: str) -> DataFrame:
+def explain_with_function(prompts: DataFrame, complete: Callable[[str], str], answers_dir: str) -> DataFrame:
     """Answers of `complete` for every prompt, calling it once per prompt.
 
-    cache_dir must be a folder every executor can reach (a shared mount on a
-    cluster). A prompt already answered there is not sent again, so task
-    retries and reruns do not repeat a paid call. Write the result to a table
-    once and read it from there in later steps.
+    answers_dir is a path or URI that every executor can reach. A prompt is noted there
+    before its call and its outcome afterwards, so task retries and reruns never repeat
+    a paid call. A call whose task was lost meanwhile has an error that says so; delete
+    its file to ask again. Run it without speculative execution. Write the result to a
+    table once and read it from there in later steps.
     """
     _ship_by_value(complete)
     return prompts.select("transaction_date", "metric", "daily_zscore", "prompt").mapInPandas(
-        _complete_batches(complete, cache_dir), EXPLANATION_SCHEMA
+        _complete_batches(complete, answers_dir), EXPLANATION_SCHEMA
     )
 
 

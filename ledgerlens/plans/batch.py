@@ -10,12 +10,13 @@ recomputes one stage, not the whole chain.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType
 
 from ledgerlens.functions import month_start, utc_date, utc_instant
 from ledgerlens.operators import detect as det
@@ -23,9 +24,10 @@ from ledgerlens.operators import drilldown as dd
 from ledgerlens.operators import metrics as me
 from ledgerlens.operators import quality as qa
 from ledgerlens.operators.lateness import received_before, received_from
-from ledgerlens.sources import ensure_checkpoint_dir, read_if_any, read_payments, read_table, write_table
+from ledgerlens.sources import publish, read_if_any, read_payments, read_published, read_table, require_columns, write_table
 from ledgerlens.spec import (
     ANOMALY_COLUMNS,
+    CORE_PAYMENTS_SCHEMA,
     DAILY_METRICS_COLUMNS,
     DEFAULT_SPEC,
     PAYMENTS_SCHEMA,
@@ -46,38 +48,42 @@ def daily_anomaly_run(
 ) -> DataFrame:
     """The daily job: cells, anomalies and drill-down from all payments present.
 
-    Checks the payments columns first, then writes daily_metrics (partitioned
-    by event month, the layout daily_metrics_merge and anomalies_merge update
-    in place), anomalies and drilldown under out_dir, each replacing its
-    earlier contents; each
-    step reads the table the previous one wrote. Rerunning, also after a run
-    that stopped part way, rewrites all three from the input. Returns the
-    drill-down table as written, in its stated order.
+    Checks the payments columns first, then publishes a new version of the
+    tables daily_metrics, anomalies and drilldown under out_dir, each from the
+    one before. Readers keep the earlier versions until the new ones are
+    complete. Rerunning, also after a run that stopped part way, makes all three anew
+    from the input. Returns the drill-down table as written, in its stated order.
     """
-    payments = read_payments(spark, payments_path, full=False)
-    cells_path = _join(out_dir, DAILY_METRICS_TABLE)
-    anomalies_path = _join(out_dir, ANOMALIES_TABLE)
-    drill_path = _join(out_dir, DRILLDOWN_TABLE)
-    write_daily_metrics_by_month(me.daily_metrics(payments), cells_path)
-    cells = read_daily_metrics(spark, cells_path)
-    write_table(det.anomalies_all_levels(cells, spec), anomalies_path)
-    anomalies = spark.read.parquet(anomalies_path)
-    write_table(dd.drilldown(anomalies, spec.total_level, ordered=True), drill_path)
-    return dd.in_order(spark.read.parquet(drill_path))
+    write_daily_metrics(spark, payments_path, _join(out_dir, DAILY_METRICS_TABLE))
+    write_anomalies(spark, _join(out_dir, DAILY_METRICS_TABLE), _join(out_dir, ANOMALIES_TABLE), spec)
+    return write_drilldown(spark, _join(out_dir, ANOMALIES_TABLE), _join(out_dir, DRILLDOWN_TABLE), spec)
 
 
 def write_daily_metrics(spark: SparkSession, payments_path: str, out_path: str) -> DataFrame:
-    """Check the payments columns, then write the daily metrics table
-    (partitioned by event month), replacing earlier contents; returns it as
-    written."""
+    """Check the payments columns, then publish the daily metrics table,
+    replacing earlier contents; returns it as written."""
     payments = read_payments(spark, payments_path, full=False)
-    write_daily_metrics_by_month(me.daily_metrics(payments), out_path)
+    publish_daily_metrics(me.daily_metrics(payments), out_path)
     return read_daily_metrics(spark, out_path)
 
 
+def read_result(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """A table of the last daily run into out_dir, by name."""
+    stored = read_published(spark, _join(out_dir, table))
+    if stored is None:
+        raise FileNotFoundError(f"no {table} table has been published in {out_dir}")
+    return stored
+
+
+def _published_or_plain(spark: SparkSession, path: str) -> DataFrame:
+    """A table that these jobs published, or any folder of Parquet files."""
+    stored = read_published(spark, path)
+    return spark.read.parquet(path) if stored is None else stored
+
+
 def _cells_from(spark: SparkSession, path: str) -> DataFrame:
     """Cells from a stored daily metrics table, or computed from payments."""
-    df = spark.read.parquet(path)
+    df = _published_or_plain(spark, path)
     if "transaction_count" in df.columns:
         return df.select(*DAILY_METRICS_COLUMNS)
     return me.payment_cells(read_payments(spark, path, full=False))
@@ -86,38 +92,39 @@ def _cells_from(spark: SparkSession, path: str) -> DataFrame:
 def write_anomalies(
     spark: SparkSession, source_path: str, out_path: str, spec: DetectionSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """Write the anomalies table from payments or from a stored daily
+    """Publish the anomalies table from payments or from a stored daily
     metrics table, replacing earlier contents; returns it as written."""
-    write_table(det.anomalies_all_levels(_cells_from(spark, source_path), spec), out_path)
-    return spark.read.parquet(out_path).select(*ANOMALY_COLUMNS)
+    publish(det.anomalies_all_levels(_cells_from(spark, source_path), spec), out_path)
+    return read_published(spark, out_path)
 
 
 def write_drilldown(
     spark: SparkSession, source_path: str, out_path: str, spec: DetectionSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """Write the drill-down table in its stated order from a stored anomalies
-    table (or from payments / daily metrics), replacing earlier contents."""
-    df = spark.read.parquet(source_path)
+    """Publish the drill-down table from a stored anomalies table (or from
+    payments / daily metrics), replacing earlier contents; returns it in its stated order."""
+    df = _published_or_plain(spark, source_path)
     if "zscore" in df.columns:
         anomalies = df.select(*ANOMALY_COLUMNS)
     else:
         anomalies = det.anomalies_all_levels(_cells_from(spark, source_path), spec)
-    write_table(dd.drilldown(anomalies, spec.total_level, ordered=True), out_path)
-    return dd.in_order(spark.read.parquet(out_path))
+    publish(dd.drilldown(anomalies, spec.total_level, ordered=False), out_path)
+    return dd.in_order(read_published(spark, out_path))
+
+
+CHECKED_SCHEMA = StructType([*PAYMENTS_SCHEMA.fields, StructField("reason", StringType()), StructField("valid", BooleanType())])
 
 
 def validate_payments(spark: SparkSession, payments_path: str, out_dir: str) -> DataFrame:
     """Split raw payments into valid rows and quarantined rows with a reason.
 
-    A missing or mistyped column fails the job before anything is written.
-    Both tables are written from one checked input; returns the valid rows.
+    A missing or mistyped column fails the job before anything is written. One pass
+    over the input writes both tables: `valid=true` and `valid=false` in out_dir.
+    Returns the valid rows.
     """
-    payments = read_payments(spark, payments_path)
-    flagged = qa.with_reason(payments)
-    valid_path, quarantine_path = _join(out_dir, "valid"), _join(out_dir, "quarantine")
-    write_table(flagged.where(F.col("reason").isNull()).drop("reason"), valid_path)
-    write_table(flagged.where(F.col("reason").isNotNull()), quarantine_path)
-    return read_table(spark, valid_path, PAYMENTS_SCHEMA)
+    flagged = qa.with_reason(read_payments(spark, payments_path))
+    write_table(flagged.withColumn("valid", F.col("reason").isNull()), out_dir, partition_by=("valid",))
+    return spark.read.schema(CHECKED_SCHEMA).parquet(out_dir).where("valid").select(*PAYMENTS_SCHEMA.fieldNames())
 
 
 def deduplicate_payments(spark: SparkSession, payments_path: str, out_path: str) -> DataFrame:
@@ -132,36 +139,39 @@ MONTH_SCHEMA = StructType([*PAYMENTS_SCHEMA.fields, StructField("event_month", D
 def partition_payments_by_month(spark: SparkSession, payments_path: str, out_path: str) -> DataFrame:
     """Rewrite payments partitioned by the UTC month of their event time.
 
-    Null timestamps get a partition of their own. There is no shuffle: each
-    task writes one file per month it holds, and because payments arrive
-    roughly in time order a task holds few months. Later jobs that filter on
-    event_month read only the matching folders.
+    Null timestamps get a partition of their own. Rows are shuffled by month into
+    tasks of about equal size, large months over several, so that a month has few
+    files. Later jobs that filter on event_month read only the matching folders.
     """
     payments = read_payments(spark, payments_path)
     laid_out = payments.withColumn("event_month", month_start(utc_date("timestamp")))
-    write_table(laid_out, out_path, partition_by=("event_month",))
+    write_table(laid_out.hint("rebalance", "event_month"), out_path, partition_by=("event_month",))
     return spark.read.schema(MONTH_SCHEMA).parquet(out_path).select(*MONTH_SCHEMA.fieldNames())
 
 
+def _read_with_month(spark: SparkSession, path: str) -> DataFrame:
+    """The payments columns of the daily aggregation, and event_month where the table is laid out by it."""
+    payments = spark.read.parquet(path)
+    require_columns(payments, CORE_PAYMENTS_SCHEMA, f"payments at {path}")
+    return payments.select(*CORE_PAYMENTS_SCHEMA.fieldNames(), *({STORE_PARTITION} & set(payments.columns)))
+
+
 def _month_units(payments: DataFrame) -> list[dt.date | None]:
     """Event months present in payments, oldest first; None for null times.
 
     One row per month reaches the driver: the backfill schedules one job per
     month, so the list is its work plan.
     """
-    rows = payments.select(month_start(utc_date("timestamp")).alias("m")).distinct().collect()
-    months = sorted((r["m"] for r in rows if r["m"] is not None))
-    if any(r["m"] is None for r in rows):
-        months.append(None)
-    return months
+    month = F.col(STORE_PARTITION) if STORE_PARTITION in payments.columns else month_start(utc_date("timestamp"))
+    rows = payments.select(month.alias("m")).distinct().collect()
+    return sorted((r["m"] for r in rows), key=lambda m: (m is None, m))
 
 
 def _unit_rows(payments: DataFrame, month: dt.date | None) -> DataFrame:
     if month is None:
-        return payments.where(F.col("timestamp").isNull())
-    nxt = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    ts = F.col("timestamp")
-    return payments.where((ts >= F.lit(utc_instant(month))) & (ts < F.lit(utc_instant(nxt))))
+        return rows_of_dates(payments, [None])
+    days = calendar.monthrange(month.year, month.month)[1]
+    return rows_of_dates(payments, [month + dt.timedelta(days=d) for d in range(days)])
 
 
 def _unit_name(month: dt.date | None) -> str:
@@ -177,86 +187,64 @@ def backfill_daily_metrics(
 ) -> DataFrame:
     """Build the daily metrics table one event month at a time, restartably.
 
-    Each month (and the null-time rows as one more unit) is aggregated from
-    only its rows (a timestamp range the Parquet scan can use) and written to
-    its own partition with dynamic overwrite; then its name is appended to a
-    progress table. A restart skips units recorded there and redoes the
+    Each month (and the null-time rows as one more unit) is aggregated from only
+    its rows and written to its own partition below progress_path; then its name is
+    recorded there. A restart skips recorded units and redoes the
     interrupted one, whose partition is overwritten, so no cell is written
-    twice.
+    twice. The table at out_path is published once all months are there. From payments
+    laid out by month (`partition_payments_by_month`), each unit reads only its folder.
     """
-    payments = read_payments(spark, payments_path, full=False)
+    payments = _read_with_month(spark, payments_path)
     progress_path = progress_path or f"{out_path.rstrip('/')}_progress"
-    progress = StructType([StructField("unit", StringType())])
-    done = {r["unit"] for r in read_if_any(spark, progress_path, progress).collect()}
+    months_path, done_path = _join(progress_path, "months"), _join(progress_path, "done")
+    done = {r["unit"] for r in read_if_any(spark, done_path, StructType([StructField("unit", StringType())])).collect()}
     for month in _month_units(payments):
         unit = _unit_name(month)
         if unit in done:
             continue
-        write_daily_metrics_by_month(me.daily_metrics(_unit_rows(payments, month)), out_path, only_written_months=True)
-        spark.createDataFrame([(unit,)], "unit string").write.mode("append").parquet(progress_path)
+        write_table(_by_month(me.daily_metrics(_unit_rows(payments, month))), months_path, (STORE_PARTITION,), only_written_partitions=True)
+        spark.createDataFrame([(unit,)], "unit string").write.mode("append").parquet(done_path)
         if on_unit_done is not None:
             on_unit_done(unit)
-    return spark.read.parquet(out_path).select(*DAILY_METRICS_COLUMNS)
+    publish_daily_metrics(spark.read.parquet(months_path).select(*DAILY_METRICS_COLUMNS), out_path)
+    return read_daily_metrics(spark, out_path)
 
 
 STORE_PARTITION = "event_month"
 
 
-def write_daily_metrics_by_month(cells: DataFrame, path: str, only_written_months: bool = False) -> None:
-    """Store daily metrics partitioned by event month (null dates apart).
-
-    Cells are shuffled by month first, so each month folder gets one file;
-    a month's cells are bounded by days times label combinations. With
-    only_written_months, months without rows in `cells` keep their files.
-    """
-    write_table(
-        cells.withColumn(STORE_PARTITION, month_start("transaction_date")).repartition(STORE_PARTITION),
-        path,
-        partition_by=(STORE_PARTITION,),
-        only_written_partitions=only_written_months,
-    )
-
-
-def read_daily_metrics(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*DAILY_METRICS_COLUMNS)
+def _by_month(cells: DataFrame) -> DataFrame:
+    """Cells with their event month, one task and so one file for each: a month's
+    cells are bounded by days times label combinations."""
+    return cells.withColumn(STORE_PARTITION, month_start("transaction_date")).repartition(STORE_PARTITION)
 
 
-def _in_months(dates: list[dt.date | None]) -> Column:
-    months = sorted({d.replace(day=1) for d in dates if d is not None})
-    cond = F.col(STORE_PARTITION).isin(months) if months else F.lit(False)
-    if any(d is None for d in dates):
-        cond = cond | F.col(STORE_PARTITION).isNull()
-    return cond
+def publish_daily_metrics(cells: DataFrame, path: str) -> None:
+    """Store daily metrics as the table's next version, partitioned by event month (null dates apart)."""
+    publish(_by_month(cells), path, partition_by=(STORE_PARTITION,))
 
 
-def _on_dates(dates: list[dt.date | None]) -> Column:
-    days = [d for d in dates if d is not None]
-    cond = F.col("transaction_date").isin(days) if days else F.lit(False)
-    if any(d is None for d in dates):
-        cond = cond | F.col("transaction_date").isNull()
-    return cond
+def read_daily_metrics(spark: SparkSession, path: str) -> DataFrame:
+    """The stored daily metrics, as last published."""
+    stored = read_published(spark, path)
+    if stored is None:
+        raise FileNotFoundError(f"no daily metrics have been published at {path}")
+    return stored.select(*DAILY_METRICS_COLUMNS)
 
 
 def replace_dates(spark: SparkSession, fresh_cells: DataFrame, dates: list[dt.date | None], path: str) -> None:
     """Replace the stored cells of `dates` with `fresh_cells`.
 
-    Only the months holding those dates are rewritten; their other dates are
-    copied unchanged from storage. The merged months are checkpointed to the
-    shared checkpoint folder before they overwrite the partitions they were
-    read from.
+    The cells of other dates are copied as they are into the table's next version:
+    next to the payments they are few, and a stopped job leaves the version before intact.
     """
     merged = fresh_cells.select(*DAILY_METRICS_COLUMNS)
-    try:
-        stored = spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        stored = None
+    stored = read_published(spark, path)
     if stored is not None:
-        kept = stored.where(_in_months(dates) & ~_on_dates(dates)).select(*DAILY_METRICS_COLUMNS)
-        ensure_checkpoint_dir(spark)
-        merged = kept.unionByName(merged).checkpoint(eager=True)
-    write_daily_metrics_by_month(merged, path, only_written_months=True)
+        day = F.col("transaction_date")
+        kept = F.when(day.isNull(), None not in dates).otherwise(~day.isin([d for d in dates if d is not None]))
+        merged = stored.where(kept).select(*DAILY_METRICS_COLUMNS).unionByName(merged)
+    publish_daily_metrics(merged, path)
 
 
 def touched_dates(batch: DataFrame) -> list[dt.date | None]:
@@ -272,7 +260,8 @@ def rows_of_dates(payments: DataFrame, dates: list[dt.date | None]) -> DataFrame
     """Payments whose UTC event date is in `dates` (None: null timestamp).
 
     Consecutive dates are merged into timestamp ranges, so the filter is a
-    handful of range predicates that reach the Parquet scan.
+    handful of range predicates that reach the Parquet scan. Of payments laid
+    out by month, only the folders of those months are read.
     """
     days = sorted(d for d in dates if d is not None)
     ranges: list[list[dt.date]] = []
@@ -287,6 +276,10 @@ def rows_of_dates(payments: DataFrame, dates: list[dt.date | None]) -> DataFrame
         cond = cond | ((ts >= F.lit(utc_instant(first))) & (ts < F.lit(utc_instant(end))))
     if any(d is None for d in dates):
         cond = cond | ts.isNull()
+    if STORE_PARTITION in payments.columns:
+        month = F.col(STORE_PARTITION)
+        within = month.isin(sorted({d.replace(day=1) for d in days}))
+        cond = cond & (within | month.isNull() if None in dates else within)
     return payments.where(cond)
 
 
@@ -294,8 +287,7 @@ def daily_metrics_merge(spark: SparkSession, payments: DataFrame, stored_path: s
     """Upsert stored daily metrics with the payments received at or after cutoff.
 
     Only the event dates present in that batch are recomputed, from every
-    payment of those dates (so distinct counts stay exact across the
-    cutoff), and only the month partitions holding them are rewritten.
+    payment of those dates, so distinct counts stay exact across the cutoff.
     Merging the same batch again gives the same table.
     """
     dates = touched_dates(received_from(payments, cutoff))
@@ -320,8 +312,7 @@ def anomalies_merge(
     read, so a run that stops while replacing them can simply be repeated.
     """
     daily_metrics_merge(spark, payments, cells_path, cutoff)
-    write_table(det.anomalies_all_levels(read_daily_metrics(spark, cells_path), spec), anomalies_path)
-    return spark.read.parquet(anomalies_path).select(*ANOMALY_COLUMNS)
+    return write_anomalies(spark, cells_path, anomalies_path, spec)
 
 
 def build_stored_tables(spark: SparkSession, payments: DataFrame, out_dir: str, cutoff: dt.datetime,
@@ -329,6 +320,6 @@ def build_stored_tables(spark: SparkSession, payments: DataFrame, out_dir: str,
     """Daily metrics (by date) and anomalies over rows received before cutoff."""
     cells_path, anomalies_path = _join(out_dir, DAILY_METRICS_TABLE), _join(out_dir, ANOMALIES_TABLE)
     early = received_before(payments, cutoff)
-    write_daily_metrics_by_month(me.daily_metrics(early), cells_path)
-    write_table(det.anomalies_all_levels(read_daily_metrics(spark, cells_path), spec), anomalies_path)
+    publish_daily_metrics(me.daily_metrics(early), cells_path)
+    write_anomalies(spark, cells_path, anomalies_path, spec)
     return cells_path, anomalies_path

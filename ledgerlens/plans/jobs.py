@@ -5,6 +5,9 @@ Each job takes a SparkSession and the folder that holds the tables
 and returns a lazy DataFrame; nothing is collected to the driver. Jobs that
 write tables take a fresh folder below the shared scratch root
 (spark.checkpoint.dir) and return what they wrote, read back.
+
+The report jobs detect anomalies from payments, or, given `results`, the output folder
+of a daily run, start from the tables stored there.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from ledgerlens.operators import quality as qa
 from ledgerlens.operators import report as rp
 from ledgerlens.plans import batch
 from ledgerlens.sources import new_scratch_dir, read_payments, read_table, table_path
-from ledgerlens.spec import DEFAULT_SPEC, DIMENSIONS, POOLED_METRICS, DetectionSpec, Level
+from ledgerlens.spec import DAILY_LEVELS, DEFAULT_SPEC, DIMENSIONS, POOLED_METRICS, DetectionSpec, Level
 
 # Preset parameters of the parameterised jobs.
 LOOKUP_KEY = "2025-06-01 | avg_latency"
@@ -45,11 +48,17 @@ def cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return me.payment_cells(payments(spark, data_dir))
 
 
-def anomalies(spark: SparkSession, data_dir: str, spec: DetectionSpec = DEFAULT_SPEC) -> DataFrame:
+def anomalies(
+    spark: SparkSession, data_dir: str, spec: DetectionSpec = DEFAULT_SPEC, results: str | None = None
+) -> DataFrame:
+    if results is not None:
+        return batch.read_result(spark, results, batch.ANOMALIES_TABLE)
     return det.anomalies_all_levels(cells(spark, data_dir), spec)
 
 
-def drill(spark: SparkSession, data_dir: str) -> DataFrame:
+def drill(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
+    if results is not None:
+        return batch.read_result(spark, results, batch.DRILLDOWN_TABLE)
     return dd.drilldown(anomalies(spark, data_dir), ordered=False)
 
 
@@ -179,54 +188,70 @@ def drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.write_drilldown(spark, table_path(data_dir, "payments"), out)
 
 
-def breakdown_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments that moved with the total when every payment weighs the same."""
+    return dd.drilldown(pooled_rate_anomalies(spark, data_dir), ordered=False)
+
+
+def hourly_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly total anomalies paired with the segments flagged in the same hour,
+    to place incidents within a day."""
+    hour_cells = me.payment_cells(payments(spark, data_dir), bucket="hour")
+    levels = tuple(Level(level.name.replace("daily", "hourly"), level.columns) for level in DAILY_LEVELS)
+    spec = DetectionSpec(levels=levels, total_level="hourly_total", time_column="bucket_start")
+    flags = det.detect(hour_cells, spec).withColumnRenamed("bucket_start", "transaction_date")
+    pairs = dd.drilldown(flags, spec.total_level, ordered=False)
+    return pairs.withColumnsRenamed({"transaction_date": "bucket_start", "daily_zscore": "hourly_zscore"})
+
+
+def breakdown_coverage(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
     """Total anomalies with and without a segment breakdown."""
-    return dd.breakdown_coverage(anomalies(spark, data_dir))
+    return dd.breakdown_coverage(anomalies(spark, data_dir, results=results))
 
 
-def anomaly_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_breakdown(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
     """Segments of every anomaly ranked by score."""
-    return dd.anomaly_breakdown(drill(spark, data_dir))
+    return dd.anomaly_breakdown(drill(spark, data_dir, results))
 
 
-def watchlist_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_anomalies(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
     """Total anomalies on the analysts' watchlist."""
-    return rp.watchlist_anomalies(anomalies(spark, data_dir), watchlist(spark, data_dir))
+    return rp.watchlist_anomalies(anomalies(spark, data_dir, results=results), watchlist(spark, data_dir))
 
 
-def watchlist_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_status(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
     """Every watched pair: found or not, score, segments."""
-    return rp.watchlist_status(anomalies(spark, data_dir), watchlist(spark, data_dir))
+    return rp.watchlist_status(anomalies(spark, data_dir, results=results), watchlist(spark, data_dir))
 
 
-def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_report(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
     """Report rows for watched total anomalies."""
-    return rp.anomaly_report(anomalies(spark, data_dir), watchlist(spark, data_dir))
+    return rp.anomaly_report(anomalies(spark, data_dir, results=results), watchlist(spark, data_dir))
 
 
-def anomaly_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_keys(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
     """Report keys of total anomalies."""
-    return rp.anomaly_keys(anomalies(spark, data_dir))
+    return rp.anomaly_keys(anomalies(spark, data_dir, results=results))
 
 
-def anomaly_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_lookup(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
     """The total anomaly named by the preset report key."""
-    return rp.anomaly_lookup(anomalies(spark, data_dir), LOOKUP_KEY)
+    return rp.anomaly_lookup(anomalies(spark, data_dir, results=results), LOOKUP_KEY)
 
 
-def format_anomaly_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_anomaly_values(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
     """Display text of every anomaly."""
-    return rp.format_anomaly_values(anomalies(spark, data_dir))
+    return rp.format_anomaly_values(anomalies(spark, data_dir, results=results))
 
 
-def breakdown_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def breakdown_text(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
     """Ranked segment breakdown of each anomaly as one text block."""
-    return ex.breakdown_text(drill(spark, data_dir))
+    return ex.breakdown_text(drill(spark, data_dir, results))
 
 
-def explanation_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+def explanation_prompts(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
     """One explanation request per anomaly with a breakdown."""
-    return ex.explanation_prompts(drill(spark, data_dir), DEFAULT_SPEC.threshold)
+    return ex.explanation_prompts(drill(spark, data_dir, results), DEFAULT_SPEC.threshold)
 
 
 def flagged_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,9 +352,11 @@ def partition_payments_by_month(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def backfill_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily metrics built month by month with recorded progress."""
+    """Payments laid out by month, then daily metrics built month by month with
+    recorded progress, each from its own folder."""
     out = new_scratch_dir(spark, "backfill")
-    return batch.backfill_daily_metrics(spark, table_path(data_dir, "payments"), f"{out}/daily_metrics")
+    batch.partition_payments_by_month(spark, table_path(data_dir, "payments"), f"{out}/payments")
+    return batch.backfill_daily_metrics(spark, f"{out}/payments", f"{out}/daily_metrics")
 
 
 def daily_metrics_merge(spark: SparkSession, data_dir: str) -> DataFrame:

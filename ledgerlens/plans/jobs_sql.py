@@ -195,6 +195,17 @@ DRILLDOWN_CTE = """drill AS (
 
 DRILLDOWN_SQL = f"WITH {ANOMALIES_CTES},\n{DRILLDOWN_CTE}\nSELECT * FROM drill"
 
+POOLED_DRILLDOWN_SQL = (
+    f"WITH {anomalies_sql(metric_exprs=_POOLED_METRIC_EXPRS, metric_names=POOLED_METRIC_NAMES)},\n"
+    f"{DRILLDOWN_CTE}\nSELECT * FROM drill"
+)
+
+_HOUR_CELLS = _cells(DIMS, "CAST(date_trunc('hour', timezone('UTC', \"timestamp\")) AS TIMESTAMP)")
+HOURLY_DRILLDOWN_SQL = (
+    f"WITH {ANOMALIES_CTES.replace(CELLS_CTE, _HOUR_CELLS)},\n{DRILLDOWN_CTE}\n"
+    "SELECT transaction_date AS bucket_start, metric, daily_zscore AS hourly_zscore, level, dimension_value, dimension_zscore FROM drill"
+).replace("'daily_", "'hourly_")
+
 BREAKDOWN_COVERAGE_SQL = f"""
 WITH {ANOMALIES_CTES},
 {DRILLDOWN_CTE},

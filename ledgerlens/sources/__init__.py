@@ -4,9 +4,12 @@ from ledgerlens.sources.tables import (
     SchemaMismatch,
     checked,
     ensure_checkpoint_dir,
+    latest_complete,
     new_scratch_dir,
+    publish,
     read_if_any,
     read_payments,
+    read_published,
     read_table,
     require_columns,
     shared_scratch_root,
@@ -18,9 +21,12 @@ __all__ = [
     "SchemaMismatch",
     "checked",
     "ensure_checkpoint_dir",
+    "latest_complete",
     "new_scratch_dir",
+    "publish",
     "read_if_any",
     "read_payments",
+    "read_published",
     "read_table",
     "require_columns",
     "shared_scratch_root",

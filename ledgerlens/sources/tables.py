@@ -96,6 +96,45 @@ def write_table(
     writer.parquet(path)
 
 
+def _numbered_folders(spark: SparkSession, path: str, key: str) -> tuple[list[int], list[int]]:
+    """Numbers n of the folders `key=n` in `path`, ascending: of all, and of those
+    whose write came to its end."""
+    context = spark.sparkContext
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path
+    folder = hadoop_path(path)
+    files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    numbers = sorted(int(n[len(key) + 1 :]) for n in names if n.startswith(f"{key}="))
+    return numbers, [n for n in numbers if files.exists(hadoop_path(f"{path}/{key}={n}/_SUCCESS"))]
+
+
+def latest_complete(spark: SparkSession, path: str, key: str, before: int | None = None) -> str | None:
+    """The last completely written folder `key=n` in `path`, with n below `before` if given."""
+    complete = [n for n in _numbered_folders(spark, path, key)[1] if before is None or n < before]
+    return f"{path}/{key}={complete[-1]}" if complete else None
+
+
+def publish(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Store `df` as the next version of the table at `path`.
+
+    Readers (`read_published`) see the version before until this one is complete, so a
+    stopped write loses nothing, and `df` may read the table that it replaces. Earlier
+    versions stay for jobs that still read them; whoever keeps the folder may delete them.
+    """
+    path = path.rstrip("/")
+    versions, _ = _numbered_folders(df.sparkSession, path, "version")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/version={max(versions, default=0) + 1}")
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The last complete version of the table at `path`; None before the first."""
+    version = latest_complete(spark, path.rstrip("/"), "version")
+    return None if version is None else spark.read.parquet(version)
+
+
 def shared_scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and scratch tables.
 

@@ -18,23 +18,23 @@ de-duplication are recomputed from. A batch reads only the dates it touches.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlens.functions import utc_date
 from ledgerlens.operators import detect as det
 from ledgerlens.operators import metrics as me
 from ledgerlens.operators import quality as qa
-from ledgerlens.plans.batch import replace_dates, rows_of_dates
-from ledgerlens.sources import read_if_any, require_columns, write_table
+from ledgerlens.plans.batch import read_daily_metrics, replace_dates, rows_of_dates
+from ledgerlens.sources import SchemaMismatch, latest_complete, require_columns, write_table
 from ledgerlens.spec import (
     ANOMALY_COLUMNS,
-    DAILY_METRICS_COLUMNS,
     DEFAULT_SPEC,
     DELIVERY_KEY,
     PAYMENT_COLUMNS,
@@ -55,6 +55,27 @@ def check_landing_schema(spark: SparkSession, landing_dir: str) -> None:
     require_columns(spark.read.parquet(landing_dir), PAYMENTS_SCHEMA, f"payments stream at {landing_dir}")
 
 
+def _missing_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each Parquet file that lacks payments columns, with their names."""
+    for batch in batches:
+        found = []
+        for uri in batch.column(0).to_pylist():
+            files, path = pafs.FileSystem.from_uri(uri)
+            with files.open_input_file(path) as f:
+                present = set(pq.read_schema(f).names)
+            if missing := [c for c in PAYMENT_COLUMNS if c not in present]:
+                found.append((uri, ", ".join(missing)))
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.string()) for k in (0, 1)], names=["file", "missing"])
+
+
+def check_arrived_files(batch: DataFrame, file: str) -> None:
+    """Reject a batch in which a file lacks a payments column, which the declared schema
+    would fill with nulls. `file` is the batch's column with each row's file."""
+    incomplete = batch.select(file).distinct().mapInArrow(_missing_columns, "file string, missing string").first()
+    if incomplete is not None:
+        raise SchemaMismatch(f"payments stream: {incomplete['file']} has no column {incomplete['missing']}")
+
+
 def payment_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Payments arriving in `landing_dir`, read with the declared schema."""
     reader = spark.readStream.schema(PAYMENTS_SCHEMA)
@@ -108,17 +129,20 @@ def validate_stream(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append valid payments to a clean table and invalid ones, with the
-    first failing column as reason, to a quarantine table."""
+    first failing column as reason, to a quarantine table. A file that lacks a
+    column stops the stream before any row of its batch is written."""
     check_landing_schema(spark, landing_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        flagged = qa.with_reason(batch).persist()
+        check_arrived_files(batch, "file")
+        flagged = qa.with_reason(batch.drop("file")).persist()
         write_table(flagged.where(F.col("reason").isNull()).drop("reason"), _batch_folder(clean_table, batch_id))
         write_table(flagged.where(F.col("reason").isNotNull()), _batch_folder(quarantine_table, batch_id))
         flagged.unpersist()
 
     query = (
         payment_stream(spark, landing_dir, files_per_batch)
+        .select("*", F.col("_metadata.file_path").alias("file"))
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -219,8 +243,7 @@ def daily_metrics_stream(
 
     Each batch is appended to a raw table partitioned by event date; then
     every event date the batch touches is recomputed from all its raw rows
-    and replaces that date's cells (only the months holding them are
-    rewritten).
+    and replaces that date's cells in the table's next version.
     Distinct counts stay exact and an id seen twice counts once.
     """
     raw_table, cells_table = _join(out_dir, "raw"), _join(out_dir, "daily_metrics")
@@ -232,7 +255,7 @@ def daily_metrics_stream(
         cells = me.daily_metrics(_raw_rows_of(spark, raw_table, dates, batch_id))
         replace_dates(spark, cells, dates, cells_table)
         if on_batch is not None:
-            on_batch(spark.read.parquet(cells_table).select(*DAILY_METRICS_COLUMNS), batch_id, dates)
+            on_batch(read_daily_metrics(spark, cells_table), batch_id, dates)
 
     query = (
         payment_stream(spark, landing_dir, files_per_batch)
@@ -242,7 +265,7 @@ def daily_metrics_stream(
         .start()
     )
     _run(query)
-    return spark.read.parquet(cells_table).select(*DAILY_METRICS_COLUMNS)
+    return read_daily_metrics(spark, cells_table)
 
 
 ALERT_KEY = ("transaction_date", "level", "dimension_value", "metric")
@@ -306,10 +329,8 @@ def anomaly_alerts_stream(
 
 def _latest_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
     """The version that the last batch (before the given one) wrote, if any did."""
-    files = read_if_any(spark, table, StructType([StructField("metric", StringType())])).inputFiles()
-    batches = {int(found[1]) for f in files if (found := re.search(r"/batch=(\d+)/", f))}
-    earlier = [b for b in batches if before is None or b < before]
-    return spark.read.parquet(_batch_folder(table, max(earlier))).select(*ANOMALY_COLUMNS) if earlier else None
+    version = latest_complete(spark, table, "batch", before)
+    return None if version is None else spark.read.parquet(version).select(*ANOMALY_COLUMNS)
 
 
 def read_current_anomalies(spark: SparkSession, out_dir: str) -> DataFrame | None:

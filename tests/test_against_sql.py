@@ -18,6 +18,8 @@ CASES = {
     "pooled_rate_anomalies": q.POOLED_RATE_ANOMALIES_SQL,
     "combine_anomaly_runs": q.COMBINE_ANOMALY_RUNS_SQL,
     "drilldown": q.DRILLDOWN_SQL,
+    "pooled_drilldown": q.POOLED_DRILLDOWN_SQL,
+    "hourly_drilldown": q.HOURLY_DRILLDOWN_SQL,
     "breakdown_coverage": q.BREAKDOWN_COVERAGE_SQL,
     "anomaly_breakdown": q.ANOMALY_BREAKDOWN_SQL,
     "watchlist_anomalies": q.WATCHLIST_ANOMALIES_SQL,

@@ -32,6 +32,16 @@ def test_each_prompt_is_answered_once_and_failures_are_kept(spark, sf001, tmp_pa
     assert sorted(again) == sorted(first)
 
 
+def test_lost_calls_are_not_repeated(spark, tmp_path):
+    prompts = spark.sql("select date'2025-01-02' as transaction_date, 'm' as metric, 4d as daily_zscore, 'why?' as prompt")
+    folder = tmp_path / "calls"
+    ex._Answers(folder.as_uri()).put("why?", None, ex.INTERRUPTED)  # the task ended during its call
+    found = ex.explain_with_function(prompts, never_called, folder.as_uri()).first()
+    assert found.hypothesis is None and found.error == ex.INTERRUPTED
+    next(folder.iterdir()).write_text('{"hypo')
+    assert ex.explain_with_function(prompts, never_called, str(folder)).first().error == ex.INTERRUPTED
+
+
 def test_offline_hypothesis_names_the_top_segment():
     prompt = "intro line\ndaily_payment_method | ach | 91.40\ndaily_region | west | 6.20\nclosing"
     assert ex.top_segment_hypothesis(prompt) == "Most likely driven by ach (daily_payment_method), z-score 91.40."

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import detect as det
 from ledgerlens.operators import explain as ex
 from ledgerlens.operators import incidents as inc
-from ledgerlens.plans import jobs
+from ledgerlens.plans import batch, jobs
 from ledgerlens.session import recommended_conf
-from ledgerlens.sources import read_payments, table_path, write_table
+from ledgerlens.sources import publish, read_payments, read_published, table_path, write_table
 from ledgerlens.streaming import payments as sp
 
 
@@ -77,6 +77,71 @@ def test_replayed_batch_publishes_the_same_alerts(spark, small, tmp_path):
     assert sorted(map(str, sp.read_alert_log(spark, out).collect())) == log
 
 
+def test_stopped_write_leaves_the_version_before(spark, tmp_path):
+    path = str(tmp_path / "t")
+    assert read_published(spark, path) is None
+    publish(spark.range(3), path)
+    broken = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stopped for the test")).alias("id"))
+    with pytest.raises(Exception, match="stopped for the test"):
+        publish(broken, path)
+    os.makedirs(f"{path}/version=7/_temporary")  # as a killed job leaves it
+    assert read_published(spark, path).count() == 3
+    publish(read_published(spark, path).where("id > 0"), path)
+    assert read_published(spark, path).count() == 2
+
+
+def test_stopped_merge_keeps_all_dates(spark, small, tmp_path, monkeypatch):
+    payments, cutoff = jobs.payments(spark, small), dt.datetime(2025, 12, 20, tzinfo=dt.timezone.utc)
+    cells, flags = batch.build_stored_tables(spark, payments, str(tmp_path), cutoff)
+    rows = lambda path: sorted(map(str, read_published(spark, path).collect()))
+    before = rows(cells), rows(flags)
+
+    def stopped(df, path, partition_by=()):
+        os.makedirs(f"{path}/version=2/event_month=2025-12-01")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(batch, "publish", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            batch.anomalies_merge(spark, payments, cells, flags, cutoff)
+    assert (rows(cells), rows(flags)) == before
+    merged = batch.anomalies_merge(spark, payments, cells, flags, cutoff)
+    assert sorted(map(str, merged.collect())) == sorted(map(str, jobs.anomalies(spark, small).collect()))
+
+
+def test_months_prune_the_scan(spark, small, tmp_path):
+    path = str(tmp_path / "months")
+    batch.partition_payments_by_month(spark, table_path(small, "payments"), path)
+    laid_out = spark.read.parquet(path)
+    dates = [dt.date(2025, 3, 31), dt.date(2025, 4, 1), None]
+    found = batch.rows_of_dates(laid_out, dates)
+    assert {f.split("event_month=")[1].split("/")[0] for f in laid_out.inputFiles()} > {"2025-03-01", "2025-04-01"}
+    assert "PartitionFilters: [(event_month" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == batch.rows_of_dates(jobs.payments(spark, small), dates).count() > 0
+    per_month = [f.rsplit("/", 1)[0] for f in laid_out.inputFiles()]
+    assert len(per_month) == len(set(per_month))
+
+
+def test_reports_from_stored_results(spark, sf001, tmp_path):
+    results = str(tmp_path)
+    batch.daily_anomaly_run(spark, table_path(sf001, "payments"), results)
+    for job in (jobs.anomaly_report, jobs.watchlist_status, jobs.anomaly_lookup, jobs.anomaly_keys, jobs.breakdown_coverage, jobs.explanation_prompts):
+        stored = job(spark, sf001, results=results)
+        assert "payments.parquet" not in " ".join(stored.inputFiles())
+        assert sorted(map(str, stored.collect())) == sorted(map(str, job(spark, sf001).collect()))
+
+
+def test_later_file_without_a_column_is_rejected(spark, small, tmp_path):
+    landing, clean, bad, progress = (str(tmp_path / n) for n in ("landing dir", "clean", "bad", "progress"))
+    payments = read_payments(spark, table_path(small, "payments")).limit(50)
+    payments.coalesce(1).write.parquet(landing)
+    valid = sp.validate_stream(spark, landing, clean, bad, progress).count()
+    payments.drop("amount").coalesce(1).write.mode("append").parquet(landing)
+    with pytest.raises(Exception, match="amount"):
+        sp.validate_stream(spark, landing, clean, bad, progress)
+    assert spark.read.parquet(clean).count() == valid > 0
+
+
 def test_hours_are_those_stored(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")

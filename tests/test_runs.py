@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import detect as det
 from ledgerlens.operators import metrics as me
 from ledgerlens.plans import batch, jobs
-from ledgerlens.sources import table_path
+from ledgerlens.sources import read_published, table_path
 from ledgerlens.streaming import payments as sp
 
 CUTOFF = dt.datetime(2025, 12, 20, tzinfo=dt.timezone.utc)
@@ -30,11 +30,11 @@ def test_daily_run_rerun_gives_equal_tables(spark, small, tmp_path):
     out = str(tmp_path / "run")
     src = table_path(small, "payments")
     first = _rows(batch.daily_anomaly_run(spark, src, out))
-    tables = {t: _rows(spark.read.parquet(f"{out}/{t}")) for t in ("daily_metrics", "anomalies", "drilldown")}
+    tables = {t: _rows(read_published(spark, f"{out}/{t}")) for t in ("daily_metrics", "anomalies", "drilldown")}
     second = _rows(batch.daily_anomaly_run(spark, src, out))
     assert first == second
     for t, rows in tables.items():
-        assert _rows(spark.read.parquet(f"{out}/{t}")) == rows
+        assert _rows(read_published(spark, f"{out}/{t}")) == rows
     assert first == _rows(jobs.drilldown(spark, small))
 
 

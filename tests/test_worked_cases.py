@@ -86,12 +86,12 @@ def test_half_up_rounding_is_exact(spark):
 
 def _series(spark, values, step_days=1):
     start = dt.date(2024, 1, 1)
-    rows = [(start + dt.timedelta(days=i * step_days), "m", float(v)) for i, v in enumerate(values)]
-    return spark.createDataFrame(rows, "transaction_date date, metric string, metric_value double")
+    rows = [(start + dt.timedelta(days=i * step_days), "s", float(v)) for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, "transaction_date date, series string, m double")
 
 
 def _scores(spark, values, step_days=1):
-    scored = det.score_long(_series(spark, values, step_days), ["metric"], "transaction_date", 30)
+    scored = det.score_series(_series(spark, values, step_days), ["series"], ["m"], "transaction_date", 30)
     return [r.zscore for r in scored.orderBy("transaction_date").collect()]
 
 
