@@ -3,7 +3,6 @@
 from ledgerlens.sources.tables import (
     SchemaMismatch,
     checked,
-    ensure_checkpoint_dir,
     latest_complete,
     new_scratch_dir,
     publish,
@@ -20,7 +19,6 @@ from ledgerlens.sources.tables import (
 __all__ = [
     "SchemaMismatch",
     "checked",
-    "ensure_checkpoint_dir",
     "latest_complete",
     "new_scratch_dir",
     "publish",

@@ -161,12 +161,6 @@ def new_scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure DataFrame.checkpoint() writes below the shared scratch root."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_scratch_root(spark))
-
-
 def local_path(path: str) -> str | None:
     """The POSIX path of a file: URI or plain path; None for other schemes."""
     if path.startswith("file:"):
