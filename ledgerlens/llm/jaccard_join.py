@@ -5,7 +5,9 @@ they must share a number of shingles that follows from their sizes. The search t
 the inverted lists of a document's shingles in two kinds, as DivideSkip does:
 
 * Short lists. If so many shingles must be shared, at least one is among the few
-  rarest of either document. Only those lists are built and merged.
+  rarest of either document. Only those lists are built, and one shared member makes a
+  candidate (prefix filtering). This takes the place of merging the lists and counting
+  in how many of them a candidate occurs.
 * Long lists. Whether a candidate is in them is found by probing its sorted set for
   the document's other shingles, and only candidates that reach the overlap stay. Before
   that, a few bits for each element show that most chance candidates differ too much.
