@@ -6,9 +6,11 @@ of A-Z, digits or white space. For each host the distinct documents that have a
 are counted; lines above the limit go, and a document that loses most of its words
 is rejected. The host of a document is its source.
 
-Copies of a document aren't evidence against its lines. Documents that share a line
-therefore count as distinct by the least hash of their other lines, which exact
-copies share always and near copies mostly.
+Copies of a document aren't evidence against its lines. Exact copies count once, by a
+hash of the whole text. Near copies can't be told by lines they share, as pages of one
+template share those too. They count once if the text they have besides the lines that
+are common on the host is long enough and nearly the same. A host's size is counted in the
+same way as the documents that have a line.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrays import Spans, byte_spans, covered, in_words, lower_ascii, mixed, signed, text_blocks, word_bounds
-from ledgerlens.llm.tables import numbered, read_corpus, stored, unused_name
+from ledgerlens.llm.jaccard_join import near_duplicates
+from ledgerlens.llm.tables import likely_in, numbered, read_corpus, stored, unused_name
 
 _SYMBOLS = np.isin(np.arange(256), [*b"#*$%&|<>"])
 _NEWLINE = 10
@@ -38,6 +41,7 @@ class Limits:
     line_documents: int = 20  # a line may stand in so many documents of a host
     line_share: float = 0.002  # or in this share of them, if that is more
     least_left: float = 0.3  # share of words that must be left without boilerplate
+    own_words: int = 50  # near copies have so many words besides common lines
 
 
 class _Lines:
@@ -61,19 +65,6 @@ class _Lines:
         folded[(folded >= 48) & (folded <= 57)] = 48
         self.folded = Spans(byte_spans(folded).hashes(starts, ends)).hashes(first, first + self.words)
 
-    def least_other(self, texts: int) -> np.ndarray:
-        """For each line, the least hash of the different lines in its text (0: none)."""
-        if not len(self.text):
-            return self.folded
-        first = np.flatnonzero(np.append(True, self.text[1:] != self.text[:-1]))
-        least, second = np.zeros(texts, np.uint64), np.zeros(texts, np.uint64)
-        filled = self.text[first]
-        least[filled] = np.minimum.reduceat(self.folded, first)
-        is_least = self.folded == least[self.text]
-        none = np.uint64((1 << 64) - 1)
-        second[filled] = np.minimum.reduceat(np.where(is_least, none, self.folded), first)
-        return np.where(is_least, second[self.text], least[self.text]) * (~(is_least & (second[self.text] == none)))
-
 
 def _repeats(values: np.ndarray) -> np.ndarray:
     """Which values occur more than once, and which of those aren't the first."""
@@ -105,35 +96,58 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = _Lines(data, offsets, starts, ends)
         later = _repeats(mixed(lines.exact + mixed(lines.text.astype(np.uint64) + np.uint64(1))))[1]
         per_text = np.searchsorted(lines.text, np.arange(n + 1)).astype(np.int32)
-        columns = [pa.array(signed(lines.folded)), pa.array(signed(lines.least_other(n))), pa.array(lines.words.astype(np.int32))]
-        listed = pa.ListArray.from_arrays(pa.array(per_text), pa.StructArray.from_arrays(columns, names=["line", "other", "words"]))
+        columns = [pa.array(signed(lines.folded)), pa.array(lines.words.astype(np.int32))]
+        listed = pa.ListArray.from_arrays(pa.array(per_text), pa.StructArray.from_arrays(columns, names=["line", "words"]))
         counts = [np.diff(before), sums(characters), sums(_SYMBOLS[data]), np.bincount(lines.text[later], minlength=n), np.diff(repeated)]
         yield pa.RecordBatch.from_arrays(
-            [*(rows.column(c) for c in ("doc_id", "host", "row")), *(pa.array(c.astype(np.int64)) for c in counts), listed],
-            names=["doc_id", "host", "row", *_COUNTS, "lines"],
+            [*(rows.column(c) for c in ("doc_id", "host", "row", "document")), *(pa.array(c.astype(np.int64)) for c in counts), listed],
+            names=["doc_id", "host", "row", "document", *_COUNTS, "lines"],
         )
 
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_MEASURES = f"doc_id bigint, host string, row bigint, {', '.join(f'{c} bigint' for c in _COUNTS)}, lines array<struct<line: bigint, other: bigint, words: int>>"
+_MEASURES = f"doc_id bigint, host string, row bigint, document bigint, {', '.join(f'{c} bigint' for c in _COUNTS)}, lines array<struct<line: bigint, words: int>>"
+
+
+def _common_lines(lines: DataFrame, documents: DataFrame, limits: Limits) -> DataFrame:
+    """The lines (host, line) that stand in too many of the host's distinct documents."""
+    seen = lines.select("host", "line", "document").distinct().groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > limits.line_documents)
+    sizes = documents.select("host", "document").distinct().groupBy("host").agg(F.count("*").alias("size"))
+    return seen.join(sizes, "host").where(F.col("documents") > limits.line_share * F.col("size")).select("host", "line")
+
+
+def _near_copies(texts: DataFrame, lines: DataFrame, limits: Limits) -> DataFrame:
+    """The documents (host, document) that are nearly the same as another, `original`,
+    without their common `lines`."""
+    each = lines.groupBy("row").agg(*(F.any_value(c).alias(c) for c in ("host", "document", "n_words")), F.sum("words").alias("lost"), F.collect_set("line").alias("common"))
+    long = each.where(F.col("n_words") - F.col("lost") >= limits.own_words).groupBy("host", "document").agg(F.any_value("common").alias("common"))
+    long = stored(long, "common-lines")
+    found = likely_in(texts.select("host", "document", "text"), F.col("document"), long.select("document")).join(long, ["host", "document"])
+    found = found.groupBy("host", "document").agg(F.any_value("text").alias("text"), F.any_value("common").alias("common"))
+    own = found.select("host", "document", F.arrow_udf(_without_lines, "string")("text", "common").alias("text"))
+    own = stored(own.withColumn("row", F.monotonically_increasing_id()), "own-text")
+    groups = near_duplicates(own.withColumnRenamed("document", "doc_id"), row="row").select("row", F.col("component_id").alias("original"))
+    return own.select("host", "document", "row").join(groups, "row").where("original != document").select("host", "document", "original")
 
 
 def _judged(documents: DataFrame, row: str | None, limits: Limits) -> tuple[DataFrame, DataFrame]:
     """The verdict on each row, and the boilerplate lines of each row that has any."""
     number = F.col(row) if row else F.monotonically_increasing_id()
     host = F.concat(F.lit("="), F.col("source").cast("string"))
-    texts = documents.select("doc_id", F.coalesce(host, F.lit("")).alias("host"), number.alias("row"), F.col("text").cast("string").alias("text"))
+    text = F.col("text").cast("string")
+    texts = documents.select("doc_id", F.coalesce(host, F.lit("")).alias("host"), number.alias("row"), text.alias("text"), F.xxhash64(text).alias("document"))
     measured = stored(texts.mapInArrow(_measure, _MEASURES), "measures")
 
-    lines = measured.select("host", "row", F.inline("lines"))
-    seen = lines.select("host", "line", "other").distinct().groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > limits.line_documents)
-    sizes = measured.groupBy("host").agg(F.count("*").alias("size"))
-    boilerplate = seen.join(sizes, "host").where(F.col("documents") > limits.line_share * F.col("size")).select("host", "line")
+    lines = measured.select("host", "row", "document", "n_words", F.inline("lines"))
+    lines = stored(lines.join(_common_lines(lines, measured, limits), ["host", "line"]), "lines")
+    copies = stored(_near_copies(texts, lines, limits), "near-copies")
+    once = lambda df: df.join(copies, ["host", "document"], "left").withColumn("document", F.coalesce("original", "document"))
+    boilerplate = _common_lines(once(lines), once(measured.select("host", "document")), limits)
     lost = lines.join(boilerplate, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("lost"), F.collect_set("line").alias("boilerplate"))
 
     failed = (F.col("n_words") < limits.least_words) | (F.col("n_repeat_words") > limits.most_repeated * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
-    judged = measured.drop("lines").join(lost.select("row", "lost"), "row", "left").select(
+    judged = measured.drop("lines", "document").join(lost.select("row", "lost"), "row", "left").select(
         "doc_id", "row", *_COUNTS, failed.alias("base_failed"), left.alias("n_words_left"), (~failed & (left >= limits.least_left * F.col("n_words"))).alias("kept")
     )
     return judged, lost.select("row", "boilerplate")

@@ -56,3 +56,23 @@ def test_boilerplate_and_odd_rows(spark):
     assert all(r.text == own(r.doc_id) + "\n" for r in kept if r.doc_id in range(8))
     assert {r.text for r in kept if r.doc_id == 32} == {own(32) + "\n" + own(33)}
     assert keep_good_documents(docs.limit(0)).count() == 0
+
+
+def test_documents_count_whatever_lines_they_share(spark):
+    def words(start, n):
+        return [chr(97 + k // 676 % 26) + chr(97 + k // 26 % 26) + chr(97 + k % 26) for k in range(start, start + n)]
+
+    def copy(i):  # one word of the first line differs
+        first = words(10_000, 100)
+        return " ".join([*first[:i], "changed", *first[i + 1 :]]) + "\n" + " ".join(words(11_000, 60))
+
+    template = [" ".join(words(k, 12)) for k in (0, 20, 40)]
+    pages = [(i, "\n".join([*template, " ".join(words(100 + 12 * i, 12))]), "pages") for i in range(30)]
+    removed = [(100 + i, f"Article {100 + i} was removed at the request of its author last year", "removed") for i in range(30)]
+    copies = [(200 + i, copy(i), "copies") for i in range(30)]
+    exact = [(300 + i, copy(0), "exact") for i in range(30)]
+    docs = spark.createDataFrame(pages + removed + copies + exact, "doc_id bigint, text string, source string")
+    left = {r.doc_id: (r.n_words_left, r.kept) for r in judge_quality(docs).collect()}
+    assert {left[d] for d, _, _ in pages} == {(12, False)}
+    assert {left[d] for d, _, _ in removed} == {(0, False)}
+    assert {left[d] for d, _, _ in copies + exact} == {(160, True)}
