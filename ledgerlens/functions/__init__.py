@@ -1,8 +1,10 @@
 """Column expressions: UTC time buckets, exact rounding, seeded draws, labels."""
 
 from ledgerlens.functions.columns import (
+    beyond_fixed_point,
     exact_avg,
     exact_sum,
+    fixed_point,
     rounded_units,
     format_metric_value,
     int_div,
@@ -14,18 +16,19 @@ from ledgerlens.functions.columns import (
     report_key,
     round_ratio_half_up,
     two_decimals,
-    unit_remainder,
+    total_of_parts,
     uniform,
     utc_date,
     utc_hour_start,
     utc_instant,
     utc_midnight,
-    whole_units,
 )
 
 __all__ = [
+    "beyond_fixed_point",
     "exact_avg",
     "exact_sum",
+    "fixed_point",
     "rounded_units",
     "format_metric_value",
     "int_div",
@@ -37,11 +40,10 @@ __all__ = [
     "report_key",
     "round_ratio_half_up",
     "two_decimals",
-    "unit_remainder",
+    "total_of_parts",
     "uniform",
     "utc_date",
     "utc_hour_start",
     "utc_instant",
     "utc_midnight",
-    "whole_units",
 ]

@@ -77,37 +77,43 @@ def round_ratio_half_up(num: str | Column, den: str | Column, scale: int) -> Col
     return (rounded_units(num, den, scale) / F.lit(float(10**scale))).cast("double")
 
 
-def whole_units(value: str | Column, scale: int) -> Column:
-    """The whole 10**-scale units of a value, as a long; null for null and for
-    values too large to split."""
-    x = col_(value)
-    return F.when(F.abs(x) < F.lit(1e15), F.round(x * float(10**scale), 0)).cast("long")
+# Room for values below 1e22 with 6 decimals; Spark adds such values up in 38 digits,
+# enough for the largest of them 10**10 times.
+FIXED_POINT = "decimal(28,6)"
+
+
+def fixed_point(value: str | Column) -> Column:
+    """A value to 6 decimals as a wide decimal, whose sum is exact; null for null and
+    for what no decimal holds (not a number, infinite, or 1e22 and more)."""
+    return col_(value).try_cast(FIXED_POINT)
 
 
-def unit_remainder(value: str | Column, scale: int) -> Column:
-    """What a value holds beyond its whole units (0.0 for `scale` decimals)."""
+def beyond_fixed_point(value: str | Column) -> Column:
+    """What a value has besides its fixed_point: 0.0 for one with up to 6 decimals, the
+    whole value where it has none; null for null."""
     x = col_(value)
-    return x - F.coalesce(whole_units(x, scale), F.lit(0)) / F.lit(float(10**scale))
+    return x - F.coalesce(fixed_point(x).cast("double"), F.lit(0.0))
 
 
-def exact_sum(value: str | Column, scale: int) -> Column:
-    """Aggregate: sum of a column, exact and independent of row order for
-    values with up to `scale` decimals.
+def total_of_parts(fixed: Column, beyond: Column) -> Column:
+    """The sum of values as a double, from the sums of their two parts."""
+    return F.coalesce(fixed.cast("double"), F.lit(0.0)) + beyond
 
-    Each value is split into whole 10**-scale units (summed as a long) and
-    the rest (0.0 for such values, summed as a double), so the total does not
-    change with partitioning or task order. Values too large for the split
-    go wholly into the rest. Null when there are no non-null values.
+
+def exact_sum(value: str | Column) -> Column:
+    """Aggregate: sum of a column, whatever the order of its rows.
+
+    Values up to 1e22 are added as decimals, so large and small ones, and ones that
+    cancel out, lose nothing to each other. An infinite value makes the sum infinite;
+    infinities of both signs, or a value that isn't a number, make it NaN. Null when there are
+    no non-null values.
     """
-    x = col_(value)
-    p = float(10**scale)
-    units, rest = whole_units(x, scale), unit_remainder(x, scale)
-    return F.when(F.count(x) > 0, F.coalesce(F.sum(units), F.lit(0)) / F.lit(p) + F.sum(rest))
+    return total_of_parts(F.sum(fixed_point(value)), F.sum(beyond_fixed_point(value)))
 
 
-def exact_avg(value: str | Column, scale: int) -> Column:
+def exact_avg(value: str | Column) -> Column:
     """Aggregate: mean of the non-null values, from exact_sum."""
-    return exact_sum(value, scale) / F.nullif(F.count(col_(value)), F.lit(0))
+    return exact_sum(value) / F.nullif(F.count(col_(value)), F.lit(0))
 
 
 def uniform(*parts: str | Column) -> Column:

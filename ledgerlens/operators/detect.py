@@ -39,7 +39,7 @@ from ledgerlens.spec import (
 GID = "_gid"
 
 
-def _level_columns(levels: Sequence[Level]) -> list[str]:
+def level_columns(levels: Sequence[Level]) -> list[str]:
     cols: list[str] = []
     for level in levels:
         for c in level.columns:
@@ -87,7 +87,7 @@ def rollup_levels(
     run or tenant column) are kept in every grouping, so each of their
     values gets its own series.
     """
-    cols = _level_columns(levels)
+    cols = level_columns(levels)
     ids = _grouping_ids(levels, cols)
     sets = [[time_col, *partition_cols, *level.columns] for level in levels]
     aggs = [m.aggregate().alias(m.name) for m in metrics]
@@ -155,7 +155,7 @@ def score_levels(
     time_col = spec.time_column
     parts = list(partition_cols)
     wide = rollup_levels(df, spec.levels, spec.metrics, time_col, parts)
-    cols = _level_columns(spec.levels)
+    cols = level_columns(spec.levels)
     names = [m.name for m in spec.metrics]
     if calendar_days:
         wide = gap_fill_days(wide, [*parts, GID, *cols], names, time_col)
@@ -208,7 +208,7 @@ def anomalies_one_level(
     return detect(cells, one).select(*ANOMALY_COLUMNS)
 
 
-def _member(levels: Sequence[Level]) -> Column:
+def member_value(levels: Sequence[Level]) -> Column:
     """A level's member as one value: the stored value of a one-column level
     (null for the null member), the display label of a level of several
     columns, null for a level without columns."""
@@ -220,7 +220,7 @@ def _member(levels: Sequence[Level]) -> Column:
             return member_label(level.columns)
         return F.lit(None).cast("string")
 
-    return _by_level(levels, _grouping_ids(levels, _level_columns(levels)), value)
+    return _by_level(levels, _grouping_ids(levels, level_columns(levels)), value)
 
 
 def level_rollup(cells: DataFrame, levels: Sequence[Level] = DAILY_LEVELS) -> DataFrame:
@@ -235,7 +235,7 @@ def level_rollup(cells: DataFrame, levels: Sequence[Level] = DAILY_LEVELS) -> Da
         "transaction_date",
         "level",
         "dimension",
-        _member(levels).alias("member"),
+        member_value(levels).alias("member"),
         "avg_decline_rate",
         "avg_latency",
         F.col("total_transactions").cast("long").alias("total_transactions"),
@@ -249,7 +249,7 @@ def anomaly_scores(cells: DataFrame, spec: DetectionSpec = DEFAULT_SPEC) -> Data
     return scored.select(
         "transaction_date",
         "level",
-        _member(spec.levels).alias("member"),
+        member_value(spec.levels).alias("member"),
         "metric",
         "metric_value",
         "expected_value",

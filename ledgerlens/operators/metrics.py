@@ -14,28 +14,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import (
+    beyond_fixed_point,
     exact_avg,
     exact_sum,
+    fixed_point,
     round_ratio_half_up,
-    unit_remainder,
+    total_of_parts,
     utc_date,
     utc_hour_start,
     utc_midnight,
-    whole_units,
 )
 from ledgerlens.spec import DAILY_METRICS_COLUMNS, DIMENSIONS
 
 
 def _cell_aggregates(distinct_ids: Column) -> list[Column]:
-    # Amounts are summed exactly (whole cents as longs plus any remainder),
-    # so totals do not depend on the order rows meet in.
+    # Amounts are summed exactly, so totals do not depend on the order rows meet in.
     return [
         distinct_ids.alias("transaction_count"),
         F.sum("processing_latency_ms").cast("long").alias("latency_sum"),
         F.count("processing_latency_ms").alias("latency_count"),
         F.count_if(F.col("status") == "success").alias("successful_transactions"),
-        exact_sum("amount", 2).alias("total_amount"),
-        exact_avg("amount", 2).alias("average_amount"),
+        exact_sum("amount").alias("total_amount"),
+        exact_avg("amount").alias("average_amount"),
         F.count_if(F.col("status") == "declined").alias("declined_transactions"),
     ]
 
@@ -114,8 +114,8 @@ def cells_before_and_after(payments: DataFrame, before: Column, dimensions: tupl
             F.count(lat).alias(f"latency_count{suffix}"),
             F.count(pick(F.when(F.col("status") == "success", 1))).alias(f"successful{suffix}"),
             F.count(pick(F.when(F.col("status") == "declined", 1))).alias(f"declined{suffix}"),
-            F.sum(whole_units(amt, 2)).alias(f"amount_units{suffix}"),
-            F.sum(unit_remainder(amt, 2)).alias(f"amount_rest{suffix}"),
+            F.sum(fixed_point(amt)).alias(f"amount_fixed{suffix}"),
+            F.sum(beyond_fixed_point(amt)).alias(f"amount_beyond{suffix}"),
             F.count(amt).alias(f"amount_count{suffix}"),
         ]
 
@@ -125,7 +125,7 @@ def cells_before_and_after(payments: DataFrame, before: Column, dimensions: tupl
     def totals(suffix: str) -> list[Column]:
         ids = F.col("transaction_id") if suffix == "_a" else F.when(F.col("rows_b") > 0, F.col("transaction_id"))
         amount_count = F.sum(f"amount_count{suffix}")
-        total = F.when(amount_count > 0, F.sum(f"amount_units{suffix}") / F.lit(100.0) + F.sum(f"amount_rest{suffix}"))
+        total = total_of_parts(F.sum(f"amount_fixed{suffix}"), F.sum(f"amount_beyond{suffix}"))
         return [
             F.count(ids).alias(f"transaction_count{suffix}"),
             F.sum(f"rows{suffix}").alias(f"rows{suffix}"),
@@ -200,7 +200,7 @@ def approx_merchant_metrics(payments: DataFrame, lg_k: int = 12) -> DataFrame:
     agg = payments.groupBy(utc_date("timestamp").alias("transaction_date"), "merchant_id").agg(
         approx_distinct("transaction_id", lg_k).alias("approx_transactions"),
         F.count(F.lit(1)).alias("payment_rows"),
-        exact_sum("amount", 2).alias("total_amount"),
+        exact_sum("amount").alias("total_amount"),
     )
     return agg
 

@@ -51,6 +51,37 @@ def quarantine_summary(payments: DataFrame) -> DataFrame:
     return quarantined_payments(payments).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
+# White space around a label, no-break spaces and other Unicode separators included.
+_AROUND = r"^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$"
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def repaired_label(column: str) -> Column:
+    """The allowed label that a value spells in other case or with white space around it;
+    any other value as it is.
+
+    Of a decline reason only the part before the first colon counts, since some
+    processors append a message.
+    """
+    value = F.col(column)
+    compared = F.substring_index(value, ":", 1) if column == "decline_reason" else value
+    plain = F.translate(F.regexp_replace(compared, _AROUND, ""), _UPPER, _LOWER)
+    return F.when(plain.isin([v for v in LABEL_DOMAINS[column] if v is not None]), plain).otherwise(value)
+
+
+def with_repaired_labels(payments: DataFrame) -> DataFrame:
+    return payments.withColumns({c: repaired_label(c) for c in payments.columns if c in LABEL_DOMAINS})
+
+
+def unrepairable_payments(payments: DataFrame) -> DataFrame:
+    """Rows, as delivered, that fail validation even with repaired labels, with the name of
+    the first column that does."""
+    delivered = F.struct(*payments.columns).alias("delivered")
+    repaired = with_repaired_labels(payments.select("*", delivered))
+    reason = failure_reason(tuple(payments.columns))
+    return repaired.select("delivered.*", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def deduplicate_deliveries(payments: DataFrame, key: tuple[str, ...] = DELIVERY_KEY) -> DataFrame:
     """One row per payment delivered several times, the first delivery kept.
 

@@ -67,6 +67,30 @@ def anomaly_report(anomalies: DataFrame, watchlist: DataFrame, total_level: str
     )
 
 
+def investigation_report(
+    anomalies: DataFrame, drill: DataFrame, watchlist: DataFrame, total_level: str = TOTAL_LEVEL.name
+) -> DataFrame:
+    """What analysts browse: every total anomaly, watched or not, with its key, display
+    texts and one row for each segment that moved with it (one row without a segment if none did)."""
+    totals, _ = split_levels(anomalies, total_level)
+    pairs = watched_pairs(watchlist).select(F.col("watch_date").alias("transaction_date"), "metric", F.lit(True).alias("_watched"))
+    segments = drill.select("transaction_date", "metric", "level", "dimension_value", "dimension_zscore")
+    day = ["transaction_date", "metric"]
+    return totals.drop("level", "dimension_value").join(pairs, day, "left").join(segments, day, "left").select(
+        report_key("transaction_date", "metric").alias("anomaly_key"),
+        "transaction_date",
+        "metric",
+        "metric_value",
+        "zscore",
+        format_metric_value("metric", "metric_value").alias("value_text"),
+        two_decimals("zscore").alias("zscore_text"),
+        F.coalesce("_watched", F.lit(False)).alias("watched"),
+        "level",
+        "dimension_value",
+        "dimension_zscore",
+    )
+
+
 def anomaly_keys(anomalies: DataFrame, total_level: str = TOTAL_LEVEL.name) -> DataFrame:
     """Distinct report keys of total anomalies, and their parts split back."""
     totals, _ = split_levels(anomalies, total_level)

@@ -23,12 +23,14 @@ from ledgerlens.operators import detect as det
 from ledgerlens.operators import drilldown as dd
 from ledgerlens.operators import metrics as me
 from ledgerlens.operators import quality as qa
+from ledgerlens.operators import report as rp
 from ledgerlens.operators.lateness import received_before, received_from
-from ledgerlens.sources import publish, read_if_any, read_payments, read_published, read_table, require_columns, write_table
+from ledgerlens.sources import last_number, publish, read_if_any, read_partitioned, read_payments, read_published, read_table, require_columns, write_table
 from ledgerlens.spec import (
     ANOMALY_COLUMNS,
     CORE_PAYMENTS_SCHEMA,
     DAILY_METRICS_COLUMNS,
+    DAILY_METRICS_SCHEMA,
     DEFAULT_SPEC,
     PAYMENTS_SCHEMA,
     DetectionSpec,
@@ -69,15 +71,16 @@ def write_daily_metrics(spark: SparkSession, payments_path: str, out_path: str)
 
 def read_result(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """A table of the last daily run into out_dir, by name."""
-    stored = read_published(spark, _join(out_dir, table))
+    stored = read_published(spark, _join(out_dir, table), DAILY_METRICS_SCHEMA if table == DAILY_METRICS_TABLE else None)
     if stored is None:
         raise FileNotFoundError(f"no {table} table has been published in {out_dir}")
     return stored
 
 
 def _published_or_plain(spark: SparkSession, path: str) -> DataFrame:
-    """A table that these jobs published, or any folder of Parquet files."""
-    stored = read_published(spark, path)
+    """A table that these jobs published, or any folder of Parquet files. Of the published
+    ones only the daily metrics are partitioned, so only they can be without a file."""
+    stored = read_published(spark, path, DAILY_METRICS_SCHEMA)
     return spark.read.parquet(path) if stored is None else stored
 
 
@@ -112,6 +115,19 @@ def write_drilldown(
     return dd.in_order(read_published(spark, out_path))
 
 
+REPORT_TABLE = "investigation_report"
+
+
+def write_investigation_report(
+    spark: SparkSession, results_dir: str, watchlist: DataFrame, spec: DetectionSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Publish the report that analysts browse, from the anomalies and drill-down tables that the
+    last daily run stored in results_dir, beside them; returns it as written."""
+    anomalies, drill = (read_result(spark, results_dir, table) for table in (ANOMALIES_TABLE, DRILLDOWN_TABLE))
+    publish(rp.investigation_report(anomalies, drill, watchlist, spec.total_level), _join(results_dir, REPORT_TABLE))
+    return read_result(spark, results_dir, REPORT_TABLE)
+
+
 CHECKED_SCHEMA = StructType([*PAYMENTS_SCHEMA.fields, StructField("reason", StringType()), StructField("valid", BooleanType())])
 
 
@@ -127,6 +143,25 @@ def validate_payments(spark: SparkSession, payments_path: str, out_dir: str) ->
     return spark.read.schema(CHECKED_SCHEMA).parquet(out_dir).where("valid").select(*PAYMENTS_SCHEMA.fieldNames())
 
 
+def prepare_payments(spark: SparkSession, payments_path: str, out_dir: str) -> DataFrame:
+    """Turn raw deliveries into a clean table for the daily job.
+
+    Labels that differ from an allowed one only in case or white space around them are repaired; then
+    redeliveries are dropped, the first delivery staying. Rows that break the rules even so
+    go to the table `quarantine` in out_dir as delivered, with the first failing column
+    as reason; the rest make the table `clean`, which is returned. A missing or mistyped
+    column fails the job before anything is written. Preparing the clean table again changes nothing.
+
+    The payments are read twice: passing all rows through one stored table would
+    write and read more than that.
+    """
+    payments = read_payments(spark, payments_path)
+    write_table(qa.unrepairable_payments(payments), _join(out_dir, "quarantine"))
+    clean = qa.deduplicate_deliveries(qa.valid_payments(qa.with_repaired_labels(payments)))
+    write_table(clean, _join(out_dir, "clean"))
+    return read_table(spark, _join(out_dir, "clean"), PAYMENTS_SCHEMA)
+
+
 def deduplicate_payments(spark: SparkSession, payments_path: str, out_path: str) -> DataFrame:
     """Write payments with each multiply delivered payment kept once."""
     write_table(qa.deduplicate_deliveries(read_payments(spark, payments_path)), out_path)
@@ -151,7 +186,7 @@ def partition_payments_by_month(spark: SparkSession, payments_path: str, out_pat
 
 def _read_with_month(spark: SparkSession, path: str) -> DataFrame:
     """The payments columns of the daily aggregation, and event_month where the table is laid out by it."""
-    payments = spark.read.parquet(path)
+    payments = read_partitioned(spark, path, MONTH_SCHEMA)
     require_columns(payments, CORE_PAYMENTS_SCHEMA, f"payments at {path}")
     return payments.select(*CORE_PAYMENTS_SCHEMA.fieldNames(), *({STORE_PARTITION} & set(payments.columns)))
 
@@ -178,6 +213,17 @@ def _unit_name(month: dt.date | None) -> str:
     return "null" if month is None else month.strftime("%Y-%m")
 
 
+PUBLISHED = "published"
+
+
+def _units_done(spark: SparkSession, done_path: str) -> set[str]:
+    return {r["unit"] for r in read_if_any(spark, done_path, StructType([StructField("unit", StringType())])).collect()}
+
+
+def _record_unit(spark: SparkSession, unit: str, done_path: str) -> None:
+    spark.createDataFrame([(unit,)], "unit string").write.mode("append").parquet(done_path)
+
+
 def backfill_daily_metrics(
     spark: SparkSession,
     payments_path: str,
@@ -191,22 +237,27 @@ def backfill_daily_metrics(
     its rows and written to its own partition below progress_path; then its name is
     recorded there. A restart skips recorded units and redoes the
     interrupted one, whose partition is overwritten, so no cell is written
-    twice. The table at out_path is published once all months are there. From payments
+    twice. The table at out_path is published once all months are there. Another backfill after
+    that starts anew, since payments of any month may have arrived meanwhile. From payments
     laid out by month (`partition_payments_by_month`), each unit reads only its folder.
     """
     payments = _read_with_month(spark, payments_path)
     progress_path = progress_path or f"{out_path.rstrip('/')}_progress"
-    months_path, done_path = _join(progress_path, "months"), _join(progress_path, "done")
-    done = {r["unit"] for r in read_if_any(spark, done_path, StructType([StructField("unit", StringType())])).collect()}
+    attempt = last_number(spark, progress_path, "backfill") or 1
+    if PUBLISHED in _units_done(spark, _join(progress_path, f"backfill={attempt}/done")):
+        attempt += 1
+    months_path, done_path = (_join(progress_path, f"backfill={attempt}/{table}") for table in ("months", "done"))
+    done = _units_done(spark, done_path)
     for month in _month_units(payments):
         unit = _unit_name(month)
         if unit in done:
             continue
         write_table(_by_month(me.daily_metrics(_unit_rows(payments, month))), months_path, (STORE_PARTITION,), only_written_partitions=True)
-        spark.createDataFrame([(unit,)], "unit string").write.mode("append").parquet(done_path)
+        _record_unit(spark, unit, done_path)
         if on_unit_done is not None:
             on_unit_done(unit)
-    publish_daily_metrics(spark.read.parquet(months_path).select(*DAILY_METRICS_COLUMNS), out_path)
+    publish_daily_metrics(read_if_any(spark, months_path, DAILY_METRICS_SCHEMA), out_path)
+    _record_unit(spark, PUBLISHED, done_path)
     return read_daily_metrics(spark, out_path)
 
 
@@ -226,7 +277,7 @@ def publish_daily_metrics(cells: DataFrame, path: str) -> None:
 
 def read_daily_metrics(spark: SparkSession, path: str) -> DataFrame:
     """The stored daily metrics, as last published."""
-    stored = read_published(spark, path)
+    stored = read_published(spark, path, DAILY_METRICS_SCHEMA)
     if stored is None:
         raise FileNotFoundError(f"no daily metrics have been published at {path}")
     return stored.select(*DAILY_METRICS_COLUMNS)
@@ -239,7 +290,7 @@ def replace_dates(spark: SparkSession, fresh_cells: DataFrame, dates: list[dt.da
     next to the payments they are few, and a stopped job leaves the version before intact.
     """
     merged = fresh_cells.select(*DAILY_METRICS_COLUMNS)
-    stored = read_published(spark, path)
+    stored = read_published(spark, path, DAILY_METRICS_SCHEMA)
     if stored is not None:
         day = F.col("transaction_date")
         kept = F.when(day.isNull(), None not in dates).otherwise(~day.isin([d for d in dates if d is not None]))
@@ -290,10 +341,14 @@ def daily_metrics_merge(spark: SparkSession, payments: DataFrame, stored_path: s
     payment of those dates, so distinct counts stay exact across the cutoff.
     Merging the same batch again gives the same table.
     """
-    dates = touched_dates(received_from(payments, cutoff))
+    merge_dates(spark, payments, touched_dates(received_from(payments, cutoff)), stored_path)
+    return read_daily_metrics(spark, stored_path)
+
+
+def merge_dates(spark: SparkSession, payments: DataFrame, dates: list[dt.date | None], stored_path: str) -> None:
+    """Compute the stored cells of `dates` anew from all payments of these dates."""
     if dates:
         replace_dates(spark, me.daily_metrics(rows_of_dates(payments, dates)), dates, stored_path)
-    return read_daily_metrics(spark, stored_path)
 
 
 def anomalies_merge(
@@ -306,13 +361,20 @@ def anomalies_merge(
 ) -> DataFrame:
     """Bring stored daily metrics and anomalies up to date after late rows.
 
-    The cells of touched dates are merged first; then all flags are scored from
-    the merged cells, a small table. Scores only look back, so those before the
-    earliest touched date come out as they were. The stored flags are never
-    read, so a run that stops while replacing them can simply be repeated.
+    The cells of touched dates are merged first. Scores only look back, so flags dated
+    before the earliest touched date stay as stored, whatever settings they were made with; those from it on
+    are scored anew from the merged cells, a small table. The touched dates follow from the
+    payments alone, so a run that stopped part way can simply be repeated.
     """
-    daily_metrics_merge(spark, payments, cells_path, cutoff)
-    return write_anomalies(spark, cells_path, anomalies_path, spec)
+    dates = touched_dates(received_from(payments, cutoff))
+    merge_dates(spark, payments, dates, cells_path)
+    first = min((d for d in dates if d is not None), default=None)
+    if first is not None:
+        day = F.col("transaction_date")
+        fresh = det.anomalies_all_levels(read_daily_metrics(spark, cells_path), spec).where(day >= F.lit(first))
+        stored = read_published(spark, anomalies_path)
+        publish(fresh if stored is None else stored.where(day < F.lit(first)).unionByName(fresh), anomalies_path)
+    return read_published(spark, anomalies_path)
 
 
 def build_stored_tables(spark: SparkSession, payments: DataFrame, out_dir: str, cutoff: dt.datetime,

@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import detect as det
 from ledgerlens.operators import drilldown as dd
+from ledgerlens.operators import drivers as dr
+from ledgerlens.operators import episodes as ep
 from ledgerlens.operators import explain as ex
 from ledgerlens.operators import metrics as me
 from ledgerlens.operators import incidents as inc
 from ledgerlens.operators import lateness as lt
 from ledgerlens.operators import quality as qa
+from ledgerlens.operators import reasons as rs
 from ledgerlens.operators import report as rp
 from ledgerlens.plans import batch
-from ledgerlens.sources import new_scratch_dir, read_payments, read_table, table_path
+from ledgerlens.sources import new_scratch_dir, read_payments, read_table, table_path, write_table
 from ledgerlens.spec import DAILY_LEVELS, DEFAULT_SPEC, DIMENSIONS, POOLED_METRICS, DetectionSpec, Level
 
 # Preset parameters of the parameterised jobs.
@@ -62,6 +65,13 @@ def drill(spark: SparkSession, data_dir: str, results: str | None = None) -> Dat
     return dd.drilldown(anomalies(spark, data_dir), ordered=False)
 
 
+def stored_cells(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
+    """Daily metrics as a stored table, for jobs that read them more than once."""
+    if results is not None:
+        return batch.read_result(spark, results, batch.DAILY_METRICS_TABLE)
+    return daily_metrics(spark, data_dir)
+
+
 # --- aggregation -----------------------------------------------------------
 
 
@@ -204,6 +214,24 @@ def hourly_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.withColumnsRenamed({"transaction_date": "bucket_start", "daily_zscore": "hourly_zscore"})
 
 
+def anomaly_episodes(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
+    """Flags of a series on consecutive days joined into incidents."""
+    daily = cells(spark, data_dir) if results is None else stored_cells(spark, data_dir, results)
+    return ep.anomaly_episodes(daily)
+
+
+def anomaly_drivers(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
+    """Total anomalies scored again without each segment."""
+    return dr.anomaly_drivers(stored_cells(spark, data_dir, results))
+
+
+def decline_reason_shifts(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
+    """Decline reasons on days with an unusual decline rate beside their usual level."""
+    counts = new_scratch_dir(spark, "decline-counts")
+    write_table(rs.decline_counts(payments(spark, data_dir)), counts)
+    return rs.decline_reason_shifts(spark.read.schema(rs.COUNTS_SCHEMA).parquet(counts), anomalies(spark, data_dir, results=results))
+
+
 def breakdown_coverage(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
     """Total anomalies with and without a segment breakdown."""
     return dd.breakdown_coverage(anomalies(spark, data_dir, results=results))
@@ -229,6 +257,15 @@ def anomaly_report(spark: SparkSession, data_dir: str, results: str | None = Non
     return rp.anomaly_report(anomalies(spark, data_dir, results=results), watchlist(spark, data_dir))
 
 
+def investigation_report(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
+    """Every total anomaly with display texts and moving segments, written as a table from the
+    tables of a daily run; without `results`, the run comes first."""
+    if results is None:
+        results = new_scratch_dir(spark, "daily-run")
+        batch.daily_anomaly_run(spark, table_path(data_dir, "payments"), results)
+    return batch.write_investigation_report(spark, results, watchlist(spark, data_dir))
+
+
 def anomaly_keys(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
     """Report keys of total anomalies."""
     return rp.anomaly_keys(anomalies(spark, data_dir, results=results))
@@ -311,6 +348,12 @@ def validate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.validate_payments(spark, table_path(data_dir, "payments"), out_dir)
 
 
+def prepare_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments ready for the daily job: labels repaired, redeliveries dropped; rows that
+    can't be repaired are written to a quarantine table."""
+    return batch.prepare_payments(spark, table_path(data_dir, "payments"), new_scratch_dir(spark, "prepared"))
+
+
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per validation failure reason."""
     return qa.quarantine_summary(payments(spark, data_dir))

@@ -577,3 +577,114 @@ SELECT transaction_date, metric, daily_zscore, CAST(entries AS BIGINT) AS breakd
   printf('{literal}', metric, strftime(transaction_date, '%Y-%m-%d'), printf('%.2f', daily_zscore), '{threshold_text}', breakdown) AS prompt
 FROM lines
 """
+
+ANOMALY_EPISODES_SQL = f"""
+WITH {ANOMALIES_CTES},
+flags AS (
+  SELECT *, CASE WHEN zscore > 0 THEN 'up' ELSE 'down' END AS direction FROM scored WHERE abs(zscore) > 3
+),
+runs AS (
+  SELECT *, transaction_date - CAST(row_number() OVER (PARTITION BY level, member, metric, direction ORDER BY transaction_date) AS INTEGER) AS run
+  FROM flags
+)
+SELECT level, member, metric, direction, min(transaction_date) AS first_day, max(transaction_date) AS last_day,
+  COUNT(*) AS flagged_days,
+  first(transaction_date ORDER BY abs(zscore) DESC, transaction_date) AS peak_day,
+  first(zscore ORDER BY abs(zscore) DESC, transaction_date) AS peak_zscore,
+  SUM(metric_value - expected_value) AS excess
+FROM runs GROUP BY level, member, metric, direction, run
+"""
+
+
+def _without_segments() -> str:
+    """The daily total series once for each segment, from the cells outside it."""
+    parts = [
+        f"SELECT s.level, s.member, c.transaction_date, {_CELL_METRIC_EXPRS} FROM segments s JOIN cells c "
+        f"ON s.level = '{name}' AND c.{column} IS DISTINCT FROM s.member WHERE c.transaction_date IS NOT NULL GROUP BY ALL"
+        for name, column in _LEVELS
+        if column
+    ]
+    return "\n  UNION ALL\n  ".join(parts)
+
+
+ANOMALY_DRIVERS_SQL = f"""
+WITH a AS (WITH {ANOMALIES_CTES} SELECT * FROM anomalies WHERE level = 'daily_total'),
+members AS (WITH {CELLS_CTE},
+{_series()} SELECT transaction_date, level, member FROM series WHERE level <> 'daily_total'),
+{CELLS_CTE},
+days AS (SELECT transaction_date, row_number() OVER (ORDER BY transaction_date) AS n FROM (SELECT DISTINCT transaction_date FROM members)),
+segments AS (SELECT DISTINCT level, member FROM members),
+series AS (
+  {_without_segments()}
+),
+{_long(CELL_METRIC_NAMES, "transaction_date, level, member")},
+{_scored(30)},
+listed AS (
+  SELECT DISTINCT a.transaction_date, a.metric, a.zscore, m.level, m.member
+  FROM a JOIN days d ON d.transaction_date = a.transaction_date
+  JOIN days e ON e.n BETWEEN d.n - 30 AND d.n
+  JOIN members m ON m.transaction_date = e.transaction_date
+)
+SELECT l.transaction_date, l.metric, l.level, l.member, l.zscore, s.metric_value AS value_without, s.zscore AS zscore_without,
+  s.zscore IS NULL OR abs(s.zscore) <= 3 AS vanishes
+FROM listed l LEFT JOIN scored s
+  ON s.transaction_date = l.transaction_date AND s.metric = l.metric AND s.level = l.level AND s.member IS NOT DISTINCT FROM l.member
+"""
+
+DECLINE_REASON_SHIFTS_SQL = f"""
+WITH a AS (
+  WITH {ANOMALIES_CTES} SELECT transaction_date, zscore FROM anomalies WHERE level = 'daily_total' AND metric = 'avg_decline_rate'
+),
+dated AS (
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, status, split_part(decline_reason, ':', 1) AS reason
+  FROM payments WHERE "timestamp" IS NOT NULL
+),
+days AS (SELECT day, row_number() OVER (ORDER BY day) AS n FROM (SELECT DISTINCT day FROM dated)),
+declined AS (SELECT n, reason, COUNT(*) AS declined_rows FROM dated JOIN days USING (day) WHERE status = 'declined' GROUP BY ALL)
+SELECT a.transaction_date, r.reason, a.zscore AS daily_zscore,
+  CAST(coalesce(SUM(r.declined_rows) FILTER (WHERE r.n = d.n), 0) AS BIGINT) AS declined_rows,
+  coalesce(SUM(r.declined_rows) FILTER (WHERE r.n < d.n), 0) / least(30, d.n - 1) AS usual_rows
+FROM a JOIN days d ON d.day = a.transaction_date JOIN declined r ON r.n BETWEEN d.n - 30 AND d.n
+GROUP BY a.transaction_date, r.reason, a.zscore, d.n
+"""
+
+
+def _repaired(column: str, allowed: str) -> str:
+    compared = f"split_part({column}, ':', 1)" if column == "decline_reason" else column
+    plain = f"translate(regexp_replace({compared}, '^[\\s\\v\\p{{Z}}]+|[\\s\\v\\p{{Z}}]+$', '', 'g'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    return f"CASE WHEN {plain} IN ({allowed}) THEN {plain} ELSE {column} END AS {column}"
+
+
+_LABELS = {
+    "merchant_category": "'retail', 'food_bev', 'services', 'electronics', 'saas'",
+    "payment_method": "'card', 'ach', 'wire'",
+    "card_network": "'visa', 'mastercard', 'amex', 'discover'",
+    "region": "'midwest', 'west', 'south', 'northeast'",
+    "merchant_size": "'enterprise', 'mid-market', 'smb'",
+    "status": "'success', 'declined', 'failed'",
+    "decline_reason": "'insufficient_funds', 'fraud_suspected', 'card_expired', 'network_error'",
+}
+
+PREPARE_PAYMENTS_SQL = f"""
+WITH repaired AS (
+  SELECT * REPLACE ({", ".join(_repaired(c, allowed) for c, allowed in _LABELS.items())}) FROM payments
+)
+SELECT * EXCLUDE (received_at), min(received_at) AS received_at
+FROM repaired WHERE ({_REASON}) IS NULL
+GROUP BY ALL
+"""
+
+INVESTIGATION_REPORT_SQL = f"""
+WITH {ANOMALIES_CTES},
+{DRILLDOWN_CTE}
+SELECT strftime(a.transaction_date, '%Y-%m-%d') || ' | ' || a.metric AS anomaly_key,
+  a.transaction_date, a.metric, a.metric_value, a.zscore,
+  CASE WHEN a.metric LIKE '%rate%' THEN printf('%.2f', a.metric_value * 100) || '%'
+       WHEN a.metric LIKE '%transactions%' THEN format('{{:,}}', CAST(round(a.metric_value) AS BIGINT))
+       ELSE printf('%.2f', a.metric_value) END AS value_text,
+  printf('%.2f', a.zscore) AS zscore_text,
+  EXISTS (SELECT 1 FROM watchlist w WHERE w.watch_date = a.transaction_date AND w.metric = a.metric) AS watched,
+  d.level, d.dimension_value, d.dimension_zscore
+FROM anomalies a LEFT JOIN drill d ON d.transaction_date = a.transaction_date AND d.metric = a.metric
+WHERE a.level = 'daily_total'
+"""

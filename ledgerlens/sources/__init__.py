@@ -3,10 +3,12 @@
 from ledgerlens.sources.tables import (
     SchemaMismatch,
     checked,
+    last_number,
     latest_complete,
     new_scratch_dir,
     publish,
     read_if_any,
+    read_partitioned,
     read_payments,
     read_published,
     read_table,
@@ -19,10 +21,12 @@ from ledgerlens.sources.tables import (
 __all__ = [
     "SchemaMismatch",
     "checked",
+    "last_number",
     "latest_complete",
     "new_scratch_dir",
     "publish",
     "read_if_any",
+    "read_partitioned",
     "read_payments",
     "read_published",
     "read_table",

@@ -129,10 +129,28 @@ def publish(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> Non
     writer.parquet(f"{path}/version={max(versions, default=0) + 1}")
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame | None:
-    """The last complete version of the table at `path`; None before the first."""
+def read_partitioned(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    """The table at `path`. A partitioned table without rows has no file that tells its
+    columns; with a schema, it is read as an empty table of that."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if schema is None or e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_published(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The last complete version of the table at `path`; None before the first. A
+    partitioned table needs its schema, in case it has no rows."""
     version = latest_complete(spark, path.rstrip("/"), "version")
-    return None if version is None else spark.read.parquet(version)
+    return None if version is None else read_partitioned(spark, version, schema)
+
+
+def last_number(spark: SparkSession, path: str, key: str) -> int | None:
+    """The largest n of the folders `key=n` in `path`, complete or not; None if there is none."""
+    numbers, _ = _numbered_folders(spark, path, key)
+    return max(numbers, default=None)
 
 
 def shared_scratch_root(spark: SparkSession) -> str:

@@ -13,8 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    DateType,
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -94,6 +96,11 @@ DAILY_METRICS_COLUMNS: tuple[str, ...] = (
     "decline_rate",
 )
 
+_COUNTS = ("transaction_count", "successful_transactions", "declined_transactions")
+_TYPES = {"transaction_date": DateType(), "transaction_year": TimestampType(), "transaction_month": TimestampType()}
+_TYPES |= dict.fromkeys(DIMENSIONS, StringType()) | dict.fromkeys(_COUNTS, LongType())
+DAILY_METRICS_SCHEMA = StructType([StructField(c, _TYPES.get(c, DoubleType())) for c in DAILY_METRICS_COLUMNS])
+
 ANOMALY_COLUMNS: tuple[str, ...] = (
     "transaction_date",
     "level",
@@ -129,10 +136,16 @@ class Level:
 
 @dataclass(frozen=True)
 class Metric:
-    """A named aggregate over the rows (usually cells) of one series point."""
+    """A named aggregate over the rows (usually cells) of one series point.
+
+    `total_of` or `mean_of` names the column whose exact sum or mean the aggregate is,
+    if it is one; such metrics can be told for part of the rows from sums kept for others.
+    """
 
     name: str
     aggregate: Callable[[], Column]
+    total_of: str | None = None
+    mean_of: str | None = None
 
 
 TOTAL_LEVEL = Level("daily_total")
@@ -152,10 +165,10 @@ DAILY_LEVELS: tuple[Level, ...] = (
 # thousand); counts and volume are sums. Means and sums are exact (see
 # functions.exact_sum), so scores do not depend on partitioning.
 CELL_METRICS: tuple[Metric, ...] = (
-    Metric("avg_decline_rate", lambda: exact_avg("decline_rate", 4)),
-    Metric("avg_latency", lambda: exact_avg("average_latency_ms", 2)),
-    Metric("total_transactions", lambda: F.sum("transaction_count")),
-    Metric("total_volume", lambda: exact_sum("total_amount", 2)),
+    Metric("avg_decline_rate", lambda: exact_avg("decline_rate"), mean_of="decline_rate"),
+    Metric("avg_latency", lambda: exact_avg("average_latency_ms"), mean_of="average_latency_ms"),
+    Metric("total_transactions", lambda: F.sum("transaction_count"), total_of="transaction_count"),
+    Metric("total_volume", lambda: exact_sum("total_amount"), total_of="total_amount"),
 )
 
 # Pooled alternatives: every payment weighs the same. They need the latency

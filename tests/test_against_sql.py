@@ -20,6 +20,11 @@ CASES = {
     "drilldown": q.DRILLDOWN_SQL,
     "pooled_drilldown": q.POOLED_DRILLDOWN_SQL,
     "hourly_drilldown": q.HOURLY_DRILLDOWN_SQL,
+    "anomaly_drivers": q.ANOMALY_DRIVERS_SQL,
+    "anomaly_episodes": q.ANOMALY_EPISODES_SQL,
+    "decline_reason_shifts": q.DECLINE_REASON_SHIFTS_SQL,
+    "investigation_report": q.INVESTIGATION_REPORT_SQL,
+    "prepare_payments": q.PREPARE_PAYMENTS_SQL,
     "breakdown_coverage": q.BREAKDOWN_COVERAGE_SQL,
     "anomaly_breakdown": q.ANOMALY_BREAKDOWN_SQL,
     "watchlist_anomalies": q.WATCHLIST_ANOMALIES_SQL,
