@@ -1,14 +1,14 @@
 """Plant known incidents into a payments table, and check what detection found.
 
-Every injector is a single map-side pass (a projection, plus explode() for
-copies): no shuffle, no union that would scan the input twice. The calendar
-part of a slice is a range on the raw timestamp, so when the injected table
-is filtered later the predicate still reaches the Parquet scan.
-
-Random choices come from a hash of the seed, the plan and the row's own
-content, never from rand(): equal input and seed give equal rows on any
-partitioning, and a retried task makes the same choices. Rows that are exact
-repeats of each other make the same choice, as a redelivered payment should.
+Rows outside all slices pass through one projection. Those in a slice are read once
+more, by the time ranges of the plans, which reach the Parquet scan; each gets an
+identity, and then all plans are applied to it one after the other, row by row. So the number of
+plans adds neither reads nor shuffles, and only rows in slices are shuffled.
+
+Random choices come from a hash of the seed, the plan and the row's identity,
+never from rand(): equal input and seed give equal rows on any partitioning, and a retried
+task makes the same choices. The identity is a hash of the row's content and its
+number among exact repeats, so that repeats make choices of their own.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import random_id, uniform, utc_date, utc_instant
+from ledgerlens.functions import random_id, uniform, utc_date, utc_instant, utc_midnight
 from ledgerlens.spec import DIMENSIONS, INCIDENT_METRIC
 
 ID_LENGTH = 5
@@ -70,22 +70,34 @@ def in_slice(labels: Mapping[str, str | None]) -> Column:
     return cond
 
 
-REPEAT = "_repeat_no"
+IDENTITY = "_identity"
+COPY_NO = "_copy_no"
 
+Change = Callable[[DataFrame], DataFrame]
 
-def _row_parts(df: DataFrame) -> list[Column]:
-    return [F.col(c) for c in df.columns]
 
+def _dates_of(spans: Sequence[CalendarSpan]) -> Column:
+    """Rows within the spans, as plain comparisons that a Parquet scan can use."""
+    cond = F.lit(False)
+    for first, end in {r for span in spans for r in span.ranges()}:
+        cond = cond | ((F.col("timestamp") >= F.lit(utc_instant(first))) & (F.col("timestamp") < F.lit(utc_instant(end))))
+    return cond
 
-def _repeats_numbered(df: DataFrame, hit: Column) -> DataFrame:
-    """`df` with a number that tells identical slice rows apart (0 outside the slice).
 
-    Draws and ids are hashes of a row's content, so without it identical rows
-    would share them. Only the slice is shuffled, and repeats travel as a count.
-    """
-    slice_rows = df.where(hit).groupBy(*df.columns).agg(F.count(F.lit(1)).cast("int").alias("_repeats"))
-    numbered = slice_rows.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("_repeats"))).alias(REPEAT))
-    return df.where(~hit).withColumn(REPEAT, F.lit(0)).unionByName(numbered)
+def change_slices(df: DataFrame, slices: Sequence[tuple[CalendarSpan, Mapping[str, str | None]]], change: Change) -> DataFrame:
+    """`df` with `change` applied to the rows that are in any of `slices`. There, each row
+    has an IDENTITY of its own; identical rows travel to it as one row with their number."""
+    hit = F.lit(False)
+    for span, labels in slices:
+        hit = hit | (in_span(span) & in_slice(labels))
+    counted = df.where(_dates_of([span for span, _ in slices])).where(hit).groupBy(*df.columns).agg(F.count(F.lit(1)).cast("int").alias("_repeats"))
+    numbered = counted.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("_repeats"))).alias("_number"))
+    identified = numbered.select(*df.columns, F.xxhash64(*df.columns, "_number").alias(IDENTITY))
+    return df.where(~hit).unionByName(change(identified).select(*df.columns))
+
+
+def _overwritten(df: DataFrame, hit: Column, column: str, value: str | None) -> DataFrame:
+    return df.withColumn(column, F.when(hit, F.lit(value).cast(df.schema[column].dataType)).otherwise(F.col(column)))
 
 
 def inject_outage(
@@ -105,14 +117,12 @@ def inject_outage(
     replace the draw with a deterministic rule. Nothing else changes.
     """
     hit = in_span(span) & in_slice(labels)
-    target_type = df.schema[column].dataType
-    changed = F.lit(value).cast(target_type)
     if chosen is not None:
-        return df.withColumn(column, F.when(hit & chosen, changed).otherwise(F.col(column)))
-    numbered = _repeats_numbered(df, hit)
-    draw = uniform(F.lit(seed), F.lit(incident_id), F.col(REPEAT), *_row_parts(df))
-    drawn = (F.col(REPEAT) > 0) & (draw < F.lit(float(probability)))
-    return numbered.withColumn(column, F.when(drawn, changed).otherwise(F.col(column))).select(*df.columns)
+        return _overwritten(df, hit & chosen, column, value)
+    if IDENTITY in df.columns:
+        draw = uniform(F.lit(seed), F.lit(incident_id), F.col(IDENTITY))
+        return _overwritten(df, hit & (draw < F.lit(float(probability))), column, value)
+    return change_slices(df, [(span, labels)], lambda rows: inject_outage(rows, span, labels, column, value, probability, seed, incident_id))
 
 
 def inject_scale(
@@ -132,14 +142,10 @@ def inject_scale(
     return df.withColumn(column, F.when(hit, scaled.cast(target_type)).otherwise(F.col(column)))
 
 
-def fresh_ids(seed: int, incident_id: int, length: int = ID_LENGTH) -> Callable[[DataFrame, Column], Column]:
-    """Copy ids of `length` letters and digits from the seed, plan, copy number
-    and the copied row's content with its number among identical rows."""
-
-    def make(df: DataFrame, copy_no: Column) -> Column:
-        return random_id(length, F.lit(seed), F.lit(incident_id), copy_no, *_row_parts(df))
-
-    return make
+def _copied(df: DataFrame, hit: Column, copies: Column, copy_id: Column, id_column: str) -> DataFrame:
+    """Rows numbered 0 as they are, followed by `copies` of each slice row under other ids."""
+    number = F.explode(F.sequence(F.lit(0), F.when(hit, F.greatest(copies, F.lit(0))).otherwise(F.lit(0))))
+    return df.withColumn(COPY_NO, number).withColumn(id_column, F.when(F.col(COPY_NO) == 0, F.col(id_column)).otherwise(copy_id))
 
 
 def inject_copies(
@@ -155,34 +161,22 @@ def inject_copies(
     """Each slice row gains factor-1 copies that differ only in their id.
 
     A fractional factor adds the last copy to a hashed share of the rows, so
-    the expected row count is factor times the slice. Copy ids come from
-    `copy_id(df, copy_no)`; by default fresh 5-character ids. A null factor
-    adds no copies.
+    the expected row count is factor times the slice. Copy ids are fresh ones of 5 letters or
+    digits; `copy_id(df, copy_no)` can replace them with a deterministic rule, for a whole
+    factor. A null factor adds no copies.
     """
     if factor is None:
         return df
-    hit = in_span(span) & in_slice(labels)
-    columns = df.columns
-    df = _repeats_numbered(df, hit)
-    hit = F.col(REPEAT) > 0
-    factor = float(factor)
-    whole = int(factor)
-    extra = factor - whole
-    copies = F.lit(whole - 1)
-    if extra > 0:
-        draw = uniform(F.lit(seed), F.lit(incident_id), F.lit("extra"), *_row_parts(df))
-        copies = copies + F.when(draw < F.lit(extra), 1).otherwise(0)
-    make = copy_id or fresh_ids(seed, incident_id)
-    copy_no = F.col("_copy_no")
-    new_id = make(df, copy_no)
-    expanded = df.withColumn(
-        "_copy_no", F.explode(F.sequence(F.lit(0), F.when(hit, copies).otherwise(F.lit(0))))
-    )
-    cols = [
-        F.when(copy_no == 0, F.col(c)).otherwise(new_id).alias(c) if c == id_column else F.col(c)
-        for c in columns
-    ]
-    return expanded.select(*cols)
+    hit, whole, extra = in_span(span) & in_slice(labels), int(factor), float(factor) - int(factor)
+    if copy_id is not None and not extra:
+        return _copied(df, hit, F.lit(whole - 1), copy_id(df, F.col(COPY_NO)), id_column).drop(COPY_NO)
+    if IDENTITY not in df.columns:
+        return change_slices(df, [(span, labels)], lambda rows: inject_copies(rows, span, labels, factor, seed, incident_id, copy_id, id_column))
+    drawn = uniform(F.lit(seed), F.lit(incident_id), F.lit("extra"), F.col(IDENTITY)) < F.lit(extra)
+    own = F.xxhash64(F.lit(seed), F.lit(incident_id), F.col(COPY_NO), F.col(IDENTITY))
+    fresh = copy_id(df, F.col(COPY_NO)) if copy_id else random_id(ID_LENGTH, own)
+    copied = _copied(df, hit, F.lit(whole - 1) + drawn.cast("int"), fresh, id_column)
+    return copied.withColumn(IDENTITY, F.when(F.col(COPY_NO) == 0, F.col(IDENTITY)).otherwise(own)).drop(COPY_NO)
 
 
 # Preset incidents: a gateway outage, a burst of traffic, a slow processor and
@@ -273,9 +267,15 @@ def apply_plan(
 
 def plant_incidents(df: DataFrame, plans: Sequence[IncidentPlan], seed: int = DEFAULT_SEED) -> DataFrame:
     """Apply every plan in ascending incident_id, each to the previous result."""
-    for plan in sorted(plans, key=lambda p: p.incident_id):
-        df = apply_plan(df, plan, seed)
-    return df
+    if not plans:
+        return df
+
+    def apply_all(rows: DataFrame) -> DataFrame:
+        for plan in sorted(plans, key=lambda p: p.incident_id):
+            rows = apply_plan(rows, plan, seed)
+        return rows
+
+    return change_slices(df, [(plan.span, plan.labels) for plan in plans], apply_all)
 
 
 def plan_days(plans: DataFrame) -> DataFrame:
@@ -307,10 +307,13 @@ def incident_slice_counts(payments: DataFrame, plans: DataFrame) -> DataFrame:
     Payments are first counted per UTC date and five labels, so the join with
     the plan days works on cells, not on payments.
     """
-    counts = payments.groupBy(utc_date("timestamp").alias("event_date"), *DIMENSIONS).agg(
+    days = plan_days(plans)
+    ends = days.agg(F.min("event_date").alias("first"), F.date_add(F.max("event_date"), 1).alias("end"))
+    within = (F.col("timestamp") >= utc_midnight(ends.select("first").scalar())) & (F.col("timestamp") < utc_midnight(ends.select("end").scalar()))
+    counts = payments.where(within).groupBy(utc_date("timestamp").alias("event_date"), *DIMENSIONS).agg(
         F.count(F.lit(1)).alias("_rows")
     )
-    days = plan_days(plans).alias("d")
+    days = days.alias("d")
     c = counts.alias("c")
     cond = [F.col("d.event_date") == F.col("c.event_date")]
     for dim in DIMENSIONS:

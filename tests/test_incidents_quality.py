@@ -138,3 +138,12 @@ def test_deduplicate_keeps_first_delivery(spark):
     got = sorted((r.merchant_category or "", r.received_at) for r in out.collect())
     assert got == [("", dt.datetime(2024, 5, 2)), ("Retail", dt.datetime(2024, 5, 3)), ("retail", dt.datetime(2024, 5, 1, 5))]
     assert out.columns == list(PAYMENT_COLUMNS)
+
+
+def test_all_plans_share_their_reads(spark, data_root):
+    from ledgerlens.plans import jobs
+
+    plan = jobs.plant_incidents(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "received_at" in line]
+    assert len(scans) == 2 and plan.count("Exchange") == 1
+    assert any("GreaterThanOrEqual(timestamp" in line for line in scans)
