@@ -4,11 +4,10 @@ The words of each source are summed first; its target divided by that sum is the
 rate at which its documents repeat. A document comes floor(rate) times, plus once
 more with a chance equal to the fraction.
 
-Those last copies are drawn systematically: documents of a source are taken in
-order of size, the fractions are added up from a start that a hash gives, and a
-document gets its copy when the sum passes a whole number. Each has the right
-chance, and the words taken of a source miss its target by less than its largest
-document for every 20,000 documents.
+That chance is drawn for each document by itself, from a hash of its id and text, so
+it needs no order of the documents and reruns give the same mix. The words taken of a source
+miss its target by about their spread over that many draws: little for many
+documents, more for a source of a few long ones.
 """
 
 from __future__ import annotations
@@ -24,19 +23,18 @@ from ledgerlens.llm.arrays import text_blocks, word_bounds
 from ledgerlens.llm.tables import numbered, read_corpus, stored
 
 WEIGHTS = (5, 2, 1)
-_DOCUMENTS_A_DRAW = 20_000
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in text_blocks(batches):
         size = pa.array(np.diff(word_bounds(data, offsets)[2]))
-        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("source"), rows.column("row"), size], names=["doc_id", "source", "row", "size"])
+        yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in ("doc_id", "source", "row", "hash")), size], names=["doc_id", "source", "row", "hash", "size"])
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
     """The words to take from each source.
 
-    `sizes` has source, source_size and n_documents. Sources in order of their names,
+    `sizes` has source and source_size. Sources in order of their names,
     null last, weigh `weights`, repeating, and share `share` times all words; none gets
     more than `most` times its own size, and what is over goes to the others by weight.
     """
@@ -53,7 +51,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     level = (total - before) / rest
     levels = weighed.withColumn("level", level).withColumn("fits", F.col("level") <= F.col("limit") / F.col("weight"))
     chosen = F.max(F.when(F.col("fits"), F.col("level"))).over(Window.partitionBy())
-    return levels.withColumn("chosen", chosen).select("source", "source_size", "n_documents", F.least("limit", F.coalesce(F.col("chosen") * F.col("weight"), "limit")).alias("target"))
+    return levels.withColumn("chosen", chosen).select("source", "source_size", F.least("limit", F.coalesce(F.col("chosen") * F.col("weight"), "limit")).alias("target"))
 
 
 def mixture(documents: DataFrame, row: str | None = None, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
@@ -62,22 +60,20 @@ def mixture(documents: DataFrame, row: str | None = None, weights: tuple[int, ..
     Returns one row per row of `documents`: doc_id, row, source, size (words),
     source_size, target (of its source), copies and taken (size times copies). A null text has no
     words; documents without a source are a source of their own; sources without words
-    get nothing. `row` names a column with a distinct number for each row; without it rows are numbered here.
+    get nothing. Rows with the same doc_id and text share their draw. `row`
+    names a column with a distinct number for each row; without it rows are numbered here.
     """
     number = F.col(row) if row else F.monotonically_increasing_id()
-    texts = documents.select("doc_id", F.col("source").cast("string").alias("source"), number.alias("row"), F.col("text").cast("string").alias("text"))
-    sizes = stored(texts.mapInArrow(_count_words, "doc_id bigint, source string, row bigint, size bigint"), "sizes")
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_documents"))
+    text = F.col("text").cast("string")
+    texts = documents.select("doc_id", F.col("source").cast("string").alias("source"), number.alias("row"), F.xxhash64(F.lit(seed), "doc_id", text).alias("hash"), text.alias("text"))
+    sizes = stored(texts.mapInArrow(_count_words, "doc_id bigint, source string, row bigint, hash bigint, size bigint"), "sizes")
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources, weights, share, most).withColumnRenamed("source", "of")
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(most))).otherwise(0.0)
     mixed = sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn("rate", rate)
 
-    draws = F.ceil(F.col("n_documents") / _DOCUMENTS_A_DRAW)
-    mixed = mixed.withColumn("draw", F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), draws))
-    position = F.row_number().over(Window.partitionBy("source", "draw").orderBy("size", "doc_id", "row"))
-    start = F.pmod(F.xxhash64("source", "draw", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
-    fraction = F.col("rate") - F.floor("rate")
-    extra = F.floor(start + position * fraction) - F.floor(start + (position - 1) * fraction)
+    draw = F.shiftrightunsigned("hash", 11) / float(1 << 53)
+    extra = F.when(draw < F.col("rate") - F.floor("rate"), 1).otherwise(0)
     mixed = mixed.withColumn("copies", (F.floor("rate") + extra).cast("int"))
     return mixed.select("doc_id", "row", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
 

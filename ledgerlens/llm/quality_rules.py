@@ -6,11 +6,8 @@ of A-Z, digits or white space. For each host the distinct documents that have a
 are counted; lines above the limit go, and a document that loses most of its words
 is rejected. The host of a document is its source.
 
-Copies of a document aren't evidence against its lines. Exact copies count once, by a
-hash of the whole text. Near copies can't be told by lines they share, as pages of one
-template share those too. They count once if the text they have besides the lines that
-are common on the host is long enough and nearly the same. A host's size is counted in the
-same way as the documents that have a line.
+Documents with exactly the same text are one document here, told by a hash of the text, so
+a host that serves one page under many addresses gives no evidence against its lines.
 """
 
 from __future__ import annotations
@@ -24,8 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrays import Spans, byte_spans, covered, in_words, lower_ascii, mixed, signed, text_blocks, word_bounds
-from ledgerlens.llm.jaccard_join import near_duplicates
-from ledgerlens.llm.tables import likely_in, numbered, read_corpus, stored, unused_name
+from ledgerlens.llm.tables import numbered, read_corpus, stored, unused_name
 
 _SYMBOLS = np.isin(np.arange(256), [*b"#*$%&|<>"])
 _NEWLINE = 10
@@ -41,7 +37,6 @@ class Limits:
     line_documents: int = 20  # a line may stand in so many documents of a host
     line_share: float = 0.002  # or in this share of them, if that is more
     least_left: float = 0.3  # share of words that must be left without boilerplate
-    own_words: int = 50  # near copies have so many words besides common lines
 
 
 class _Lines:
@@ -109,25 +104,13 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 _MEASURES = f"doc_id bigint, host string, row bigint, document bigint, {', '.join(f'{c} bigint' for c in _COUNTS)}, lines array<struct<line: bigint, words: int>>"
 
 
-def _common_lines(lines: DataFrame, documents: DataFrame, limits: Limits) -> DataFrame:
+def _common_lines(measured: DataFrame, limits: Limits) -> DataFrame:
     """The lines (host, line) that stand in too many of the host's distinct documents."""
-    seen = lines.select("host", "line", "document").distinct().groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > limits.line_documents)
-    sizes = documents.select("host", "document").distinct().groupBy("host").agg(F.count("*").alias("size"))
-    return seen.join(sizes, "host").where(F.col("documents") > limits.line_share * F.col("size")).select("host", "line")
-
-
-def _near_copies(texts: DataFrame, lines: DataFrame, limits: Limits) -> DataFrame:
-    """The documents (host, document) that are nearly the same as another, `original`,
-    without their common `lines`."""
-    each = lines.groupBy("row").agg(*(F.any_value(c).alias(c) for c in ("host", "document", "n_words")), F.sum("words").alias("lost"), F.collect_set("line").alias("common"))
-    long = each.where(F.col("n_words") - F.col("lost") >= limits.own_words).groupBy("host", "document").agg(F.any_value("common").alias("common"))
-    long = stored(long, "common-lines")
-    found = likely_in(texts.select("host", "document", "text"), F.col("document"), long.select("document")).join(long, ["host", "document"])
-    found = found.groupBy("host", "document").agg(F.any_value("text").alias("text"), F.any_value("common").alias("common"))
-    own = found.select("host", "document", F.arrow_udf(_without_lines, "string")("text", "common").alias("text"))
-    own = stored(own.withColumn("row", F.monotonically_increasing_id()), "own-text")
-    groups = near_duplicates(own.withColumnRenamed("document", "doc_id"), row="row").select("row", F.col("component_id").alias("original"))
-    return own.select("host", "document", "row").join(groups, "row").where("original != document").select("host", "document", "original")
+    sizes = measured.select("host", "document").distinct().groupBy("host").agg(F.count("*").alias("size"))
+    documents = measured.groupBy("host", "document").agg(F.any_value("lines.line").alias("lines"))
+    seen = documents.select("host", F.explode(F.array_distinct("lines")).alias("line")).groupBy("host", "line").agg(F.count("*").alias("documents"))
+    common = seen.where(F.col("documents") > limits.line_documents).join(sizes, "host")
+    return common.where(F.col("documents") > limits.line_share * F.col("size")).select("host", "line")
 
 
 def _judged(documents: DataFrame, row: str | None, limits: Limits) -> tuple[DataFrame, DataFrame]:
@@ -138,12 +121,8 @@ def _judged(documents: DataFrame, row: str | None, limits: Limits) -> tuple[Data
     texts = documents.select("doc_id", F.coalesce(host, F.lit("")).alias("host"), number.alias("row"), text.alias("text"), F.xxhash64(text).alias("document"))
     measured = stored(texts.mapInArrow(_measure, _MEASURES), "measures")
 
-    lines = measured.select("host", "row", "document", "n_words", F.inline("lines"))
-    lines = stored(lines.join(_common_lines(lines, measured, limits), ["host", "line"]), "lines")
-    copies = stored(_near_copies(texts, lines, limits), "near-copies")
-    once = lambda df: df.join(copies, ["host", "document"], "left").withColumn("document", F.coalesce("original", "document"))
-    boilerplate = _common_lines(once(lines), once(measured.select("host", "document")), limits)
-    lost = lines.join(boilerplate, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("lost"), F.collect_set("line").alias("boilerplate"))
+    lines = measured.select("host", "row", F.inline("lines")).join(_common_lines(measured, limits), ["host", "line"])
+    lost = stored(lines.groupBy("row").agg(F.sum("words").alias("lost"), F.collect_set("line").alias("boilerplate")), "boilerplate")
 
     failed = (F.col("n_words") < limits.least_words) | (F.col("n_repeat_words") > limits.most_repeated * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))

@@ -1,3 +1,4 @@
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -25,7 +26,7 @@ def targets(sizes, weights, share, most):
 
 @pytest.mark.parametrize("sizes", [{"a": 100, "b": 900, "é": 5, None: 40, "Z": 0}, {None: 7}, {"a": 0, "b": 0}, {f"s{i}": i * i for i in range(30)}])
 def test_targets(spark, sizes):
-    table = spark.createDataFrame([(s, n, 1) for s, n in sizes.items()], "source string, source_size bigint, n_documents bigint")
+    table = spark.createDataFrame([*sizes.items()], "source string, source_size bigint")
     got = {r.source: r.target for r in source_targets(table).collect()}
     assert got == pytest.approx(targets(sizes, (5, 2, 1), 1.5, 2.0))
 
@@ -46,8 +47,10 @@ def test_corpus(spark, sf001):
         assert r.taken <= 2 * r.size and (not r.size or r.taken % r.size == 0)
         taken[source] += r.taken
     assert len(mix) == len(docs)
-    largest = {s: max(size[d] for d, r in docs.items() if r.source == s) for s in expected}
-    assert all(abs(taken[s] - t) <= largest[s] for s, t in expected.items())
+    for s, t in expected.items():  # independent draws: within five standard deviations
+        chance = t / by_source[s] % 1
+        spread = math.sqrt(chance * (1 - chance) * sum(size[d] ** 2 for d, r in docs.items() if r.source == s))
+        assert abs(taken[s] - t) <= 5 * spread + 1e-6 * t
     assert sorted(mix) == sorted(corpus_mixture(spark, sf001).collect())
 
 

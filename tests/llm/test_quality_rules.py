@@ -75,4 +75,5 @@ def test_documents_count_whatever_lines_they_share(spark):
     left = {r.doc_id: (r.n_words_left, r.kept) for r in judge_quality(docs).collect()}
     assert {left[d] for d, _, _ in pages} == {(12, False)}
     assert {left[d] for d, _, _ in removed} == {(0, False)}
-    assert {left[d] for d, _, _ in copies + exact} == {(160, True)}
+    assert {left[d] for d, _, _ in copies} == {(100, True)}  # different documents that share a line
+    assert {left[d] for d, _, _ in exact} == {(160, True)}  # one document
