@@ -124,7 +124,11 @@ def ranked_segments(drill: DataFrame) -> DataFrame:
 
 
 def merchant_drilldown(anomalies: DataFrame, merchant_flags: DataFrame, total_level: str = TOTAL_LEVEL.name) -> DataFrame:
-    """Pairs of a total anomaly and a merchant anomaly of equal date and metric."""
+    """Pairs of a total anomaly and a merchant anomaly of equal date and metric.
+
+    There is at most one total for each date and metric, some kilobytes a year, so every task gets
+    all of them: a day on which very many merchants are flagged stays spread over tasks.
+    """
     totals, _ = split_levels(anomalies, total_level)
     t = totals.select("transaction_date", "metric", F.col("zscore").alias("daily_zscore"))
     m = merchant_flags.select(
@@ -133,6 +137,6 @@ def merchant_drilldown(anomalies: DataFrame, merchant_flags: DataFrame, total_le
         F.col("dimension_value").alias("merchant_id"),
         F.col("zscore").alias("merchant_zscore"),
     )
-    return t.join(m, ["transaction_date", "metric"], "inner").select(
+    return m.join(F.broadcast(t), ["transaction_date", "metric"]).select(
         "transaction_date", "metric", "daily_zscore", "merchant_id", "merchant_zscore"
     )

@@ -325,7 +325,8 @@ def incident_slice_counts(payments: DataFrame, plans: DataFrame) -> DataFrame:
     )
 
 
-def _incident_metric() -> Column:
+def incident_metric() -> Column:
+    """The metric that shows an incident of the row's kind."""
     expr = None
     for kind, metric in INCIDENT_METRIC.items():
         expr = F.when(F.col("kind") == kind, metric) if expr is None else expr.when(F.col("kind") == kind, metric)
@@ -338,7 +339,7 @@ def planted_incident_recall(anomalies: DataFrame, plans: DataFrame, total_level:
     A segment counts when its level's column is a non-null field of the plan's
     slice and its label equals that field exactly.
     """
-    days = plan_days(plans).withColumn("metric", _incident_metric())
+    days = plan_days(plans).withColumn("metric", incident_metric())
     totals = (
         anomalies.where(F.col("level") == total_level)
         .select(F.col("transaction_date").alias("event_date"), "metric", F.lit(True).alias("_total"))

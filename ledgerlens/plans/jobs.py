@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import causes, charges, lasting, periods, settings
 from ledgerlens.operators import detect as det
 from ledgerlens.operators import drilldown as dd
 from ledgerlens.operators import drivers as dr
@@ -225,6 +226,31 @@ def anomaly_drivers(spark: SparkSession, data_dir: str, results: str | None = No
     return dr.anomaly_drivers(stored_cells(spark, data_dir, results))
 
 
+def _stored_payment_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells with their latency sums as a stored table, for jobs that read them more than once."""
+    out = new_scratch_dir(spark, "cells")
+    found = cells(spark, data_dir)
+    write_table(found, out)
+    return spark.read.schema(found.schema).parquet(out)
+
+
+def anomaly_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total anomalies with the narrowest combinations of labels that account for them."""
+    stored = _stored_payment_cells(spark, data_dir)
+    return causes.anomaly_root_causes(stored, det.anomalies_all_levels(stored))
+
+
+def lasting_incidents(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
+    """Incidents of all series with their length, told from normal days only."""
+    daily = cells(spark, data_dir) if results is None else stored_cells(spark, data_dir, results)
+    return lasting.lasting_incidents(daily)
+
+
+def calendar_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments by month and year, overall and per segment, beside the year before."""
+    return periods.calendar_summary(cells(spark, data_dir))
+
+
 def decline_reason_shifts(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
     """Decline reasons on days with an unusual decline rate beside their usual level."""
     counts = new_scratch_dir(spark, "decline-counts")
@@ -339,6 +365,11 @@ def planted_incident_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.planted_incident_recall(anomalies(spark, data_dir), incident_plans(spark, data_dir))
 
 
+def compare_detection_settings(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
+    """Planned incident days caught, and flags elsewhere, for a grid of baselines and thresholds."""
+    return settings.compare_detection_settings(stored_cells(spark, data_dir, results), incident_plans(spark, data_dir))
+
+
 # --- data quality and lateness ---------------------------------------------------
 
 
@@ -365,6 +396,11 @@ def deduplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.deduplicate_payments(spark, table_path(data_dir, "payments"), out)
 
 
+def repeated_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of equal charges at one merchant under different payment ids."""
+    return charges.repeated_charges(payments(spark, data_dir))
+
+
 def late_arrivals_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event day: rows, rows received after the day closed, largest delay."""
     return lt.late_arrivals_daily(payments(spark, data_dir), 0)

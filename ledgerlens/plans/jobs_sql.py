@@ -688,3 +688,117 @@ SELECT strftime(a.transaction_date, '%Y-%m-%d') || ' | ' || a.metric AS anomaly_
 FROM anomalies a LEFT JOIN drill d ON d.transaction_date = a.transaction_date AND d.metric = a.metric
 WHERE a.level = 'daily_total'
 """
+
+REPEATED_CHARGES_SQL = """
+WITH known AS (
+  SELECT merchant_id, amount, "timestamp" AS t, transaction_id, status FROM payments
+  WHERE merchant_id IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount) AND "timestamp" IS NOT NULL AND transaction_id IS NOT NULL
+),
+moments AS (
+  SELECT merchant_id, amount, t, coalesce(epoch_us(t) - epoch_us(lag(t) OVER w) > 60000000, true) AS starts
+  FROM (SELECT DISTINCT merchant_id, amount, t FROM known) WINDOW w AS (PARTITION BY merchant_id, amount ORDER BY t)
+),
+bursts AS (
+  SELECT merchant_id, amount, t, max(CASE WHEN starts THEN t END) OVER (PARTITION BY merchant_id, amount ORDER BY t) AS first_time FROM moments
+)
+SELECT merchant_id, amount, first_time, max(t) AS last_time, count(DISTINCT transaction_id) AS payments,
+  count(DISTINCT transaction_id) FILTER (WHERE status = 'success') AS successful_payments,
+  amount * (count(DISTINCT transaction_id) - 1) AS extra_amount
+FROM known JOIN bursts USING (merchant_id, amount, t) GROUP BY merchant_id, amount, first_time HAVING count(DISTINCT transaction_id) > 1
+"""
+
+
+def _period_summaries() -> str:
+    return "\n  UNION ALL\n  ".join(
+        f"""SELECT '{period}' AS period, CAST(date_trunc('{period}', transaction_date) AS TIMESTAMP) AS period_start,
+    '{column or "none"}' AS dimension, {column or "CAST(NULL AS VARCHAR)"} AS member,
+    CAST(sum(transaction_count) AS BIGINT) AS transactions, CAST(sum(successful_transactions) AS BIGINT) AS successful_transactions,
+    CAST(sum(declined_transactions) AS BIGINT) AS declined_transactions, sum(total_amount) AS total_amount,
+    sum(declined_transactions) / nullif(sum(transaction_count), 0) AS decline_rate,
+    sum(latency_sum) / nullif(sum(latency_count), 0) AS average_latency_ms
+  FROM cells WHERE transaction_date IS NOT NULL GROUP BY ALL"""
+        for period in ("month", "year")
+        for _, column in _LEVELS
+    )
+
+
+CALENDAR_SUMMARY_SQL = f"""
+WITH {CELLS_CTE},
+periods AS (
+  {_period_summaries()}
+)
+SELECT p.*, b.transactions AS transactions_year_before, b.total_amount AS total_amount_year_before
+FROM periods p LEFT JOIN periods b ON b.period = p.period AND b.dimension = p.dimension AND b.member IS NOT DISTINCT FROM p.member
+  AND b.period_start = p.period_start - INTERVAL 1 YEAR
+"""
+
+
+def _flags_of_settings() -> str:
+    return "\n  UNION ALL\n  ".join(
+        f"""SELECT {n} AS baseline_points, t.threshold, f.transaction_date, f.metric, f.dimension, f.dimension_value
+  FROM (WITH {_scored(n)} SELECT * FROM scored) f JOIN thresholds t ON abs(f.zscore) > t.threshold + 1e-9"""
+        for n in (7, 14, 30, 60)
+    )
+
+
+COMPARE_DETECTION_SETTINGS_SQL = f"""
+WITH {CELLS_CTE},
+{_series()},
+{_long(CELL_METRIC_NAMES)},
+thresholds AS (SELECT CAST(unnest([2.5, 3, 3.5, 4]) AS DOUBLE) AS threshold),
+flags AS (
+  {_flags_of_settings()}
+),
+days AS (
+  SELECT p.incident_id, p.slice,
+    CAST(make_date(y.year, month(p.first_day), 1) + CAST(day(p.first_day) - 1 + g.k AS INTEGER) AS DATE) AS event_date,
+    CASE p.kind WHEN 'outage' THEN 'avg_decline_rate' WHEN 'latency' THEN 'avg_latency' ELSE 'total_transactions' END AS metric
+  FROM incident_plans p, LATERAL (SELECT unnest(p.years) AS year) y, LATERAL range(p.days) g(k)
+)
+SELECT CAST(s.n AS INTEGER) AS baseline_points, t.threshold, p.incident_id,
+  (SELECT count(DISTINCT event_date) FROM days d WHERE d.incident_id = p.incident_id) AS incident_days,
+  (SELECT count(DISTINCT d.event_date) FROM days d JOIN flags f ON f.transaction_date = d.event_date AND f.metric = d.metric
+    WHERE d.incident_id = p.incident_id AND f.baseline_points = s.n AND f.threshold = t.threshold AND (f.dimension = 'none'
+      OR (f.dimension = 'region' AND f.dimension_value = d.slice.region)
+      OR (f.dimension = 'merchant_category' AND f.dimension_value = d.slice.merchant_category)
+      OR (f.dimension = 'merchant_size' AND f.dimension_value = d.slice.merchant_size)
+      OR (f.dimension = 'payment_method' AND f.dimension_value = d.slice.payment_method)
+      OR (f.dimension = 'card_network' AND f.dimension_value = d.slice.card_network))) AS caught_days,
+  (SELECT count(*) FROM flags f WHERE f.baseline_points = s.n AND f.threshold = t.threshold
+    AND f.transaction_date NOT IN (SELECT event_date FROM days)) AS outside_flags
+FROM incident_plans p, (SELECT unnest([7, 14, 30, 60]) AS n) s, thresholds t
+"""
+
+_SLICE = ("region", "merchant_category", "merchant_size", "payment_method", "card_network")
+_FIXED_NAMES = ", ".join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in _SLICE)
+_FIXES_MORE = " AND ".join(f"(NOT contains(s.dimensions, '{c}') OR (contains(n.dimensions, '{c}') AND n.{c} IS NOT DISTINCT FROM s.{c}))" for c in _SLICE)
+
+ANOMALY_ROOT_CAUSES_SQL = f"""
+WITH {ANOMALIES_CTES},
+calendar AS (
+  SELECT transaction_date, row_number() OVER (ORDER BY transaction_date) AS n
+  FROM (SELECT DISTINCT transaction_date FROM cells WHERE transaction_date IS NOT NULL)
+),
+days AS (
+  SELECT a.transaction_date, a.metric, b.transaction_date AS day, CASE WHEN b.n = c.n THEN 1.0 ELSE -1.0 / least(c.n - 1, 30) END AS weight
+  FROM anomalies a JOIN calendar c USING (transaction_date) JOIN calendar b ON b.n BETWEEN c.n - 30 AND c.n
+  WHERE a.level = 'daily_total'
+),
+slices AS (
+  SELECT d.transaction_date, d.metric, concat_ws(', ', {_FIXED_NAMES}) AS dimensions, {", ".join(_SLICE)},
+    sum(d.weight * coalesce(CAST(CASE d.metric WHEN 'avg_decline_rate' THEN declined_transactions WHEN 'avg_latency' THEN latency_sum
+      WHEN 'total_transactions' THEN transaction_count ELSE total_amount END AS DOUBLE), 0)) AS excess
+  FROM days d JOIN cells c ON c.transaction_date = d.day
+  GROUP BY d.transaction_date, d.metric, CUBE ({", ".join(_SLICE)})
+),
+large AS (
+  SELECT s.*, s.excess / nullif(w.excess, 0) AS share
+  FROM slices s JOIN slices w ON w.transaction_date = s.transaction_date AND w.metric = s.metric AND w.dimensions = ''
+  WHERE s.excess / nullif(w.excess, 0) >= 0.8 - 1e-9
+)
+SELECT transaction_date, metric, CASE dimensions WHEN '' THEN 'none' ELSE dimensions END AS dimensions, {", ".join(_SLICE)}, excess, share
+FROM large s
+WHERE NOT EXISTS (
+  SELECT 1 FROM large n WHERE n.transaction_date = s.transaction_date AND n.metric = s.metric AND n.dimensions <> s.dimensions AND {_FIXES_MORE}
+)
+"""

@@ -22,6 +22,10 @@ CASES = {
     "hourly_drilldown": q.HOURLY_DRILLDOWN_SQL,
     "anomaly_drivers": q.ANOMALY_DRIVERS_SQL,
     "anomaly_episodes": q.ANOMALY_EPISODES_SQL,
+    "anomaly_root_causes": q.ANOMALY_ROOT_CAUSES_SQL,
+    "calendar_summary": q.CALENDAR_SUMMARY_SQL,
+    "compare_detection_settings": q.COMPARE_DETECTION_SETTINGS_SQL,
+    "repeated_charges": q.REPEATED_CHARGES_SQL,
     "decline_reason_shifts": q.DECLINE_REASON_SHIFTS_SQL,
     "investigation_report": q.INVESTIGATION_REPORT_SQL,
     "prepare_payments": q.PREPARE_PAYMENTS_SQL,
