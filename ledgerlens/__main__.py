@@ -9,6 +9,8 @@ Commands:
   validate    --payments PATH --out DIR        valid rows and quarantine
   dedupe      --payments PATH --out PATH       first delivery of each payment
   by-month    --payments PATH --out PATH       payments laid out by UTC event month
+  outdated    --out DIR [--keep-hours N]       list the folders of replaced table versions,
+                                               for your own tools to delete
 """
 
 from __future__ import annotations
@@ -27,16 +29,22 @@ def _session() -> SparkSession:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ledgerlens", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("command", choices=["daily-run", "backfill", "merge", "validate", "dedupe", "by-month"])
+    parser.add_argument("command", choices=["daily-run", "backfill", "merge", "validate", "dedupe", "by-month", "outdated"])
     parser.add_argument("--payments")
     parser.add_argument("--out", required=True)
     parser.add_argument("--cutoff")
+    parser.add_argument("--keep-hours", type=float, default=24)
     args = parser.parse_args(argv)
 
     from ledgerlens.plans import batch
-    from ledgerlens.sources import read_payments
+    from ledgerlens.sources import outdated_versions, read_payments
 
     spark = _session()
+    if args.command == "outdated":
+        for table in (batch.DAILY_METRICS_TABLE, batch.ANOMALIES_TABLE, batch.DRILLDOWN_TABLE, batch.REPORT_TABLE):
+            for folder in outdated_versions(spark, f"{args.out.rstrip('/')}/{table}", dt.timedelta(hours=args.keep_hours)):
+                print(folder)
+        return 0
     if not args.payments:
         parser.error("--payments is required")
     if args.command == "daily-run":

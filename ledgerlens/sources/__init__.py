@@ -6,6 +6,7 @@ from ledgerlens.sources.tables import (
     last_number,
     latest_complete,
     new_scratch_dir,
+    outdated_versions,
     publish,
     read_if_any,
     read_partitioned,
@@ -24,6 +25,7 @@ __all__ = [
     "last_number",
     "latest_complete",
     "new_scratch_dir",
+    "outdated_versions",
     "publish",
     "read_if_any",
     "read_partitioned",

@@ -6,6 +6,7 @@ a table's contents (whole, or only the partitions being rewritten).
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
@@ -108,10 +109,21 @@ def _numbered_folders(spark: SparkSession, path: str, key: str) -> tuple[list[in
     return numbers, [n for n in numbers if files.exists(hadoop_path(f"{path}/{key}={n}/_SUCCESS"))]
 
 
-def latest_complete(spark: SparkSession, path: str, key: str, before: int | None = None) -> str | None:
-    """The last completely written folder `key=n` in `path`, with n below `before` if given."""
-    complete = [n for n in _numbered_folders(spark, path, key)[1] if before is None or n < before]
-    return f"{path}/{key}={complete[-1]}" if complete else None
+def _finished(spark: SparkSession, folder: str) -> dt.datetime:
+    """When the write of a complete folder came to its end."""
+    context = spark.sparkContext
+    marker = context._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    status = marker.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(marker)
+    return dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
+
+
+def latest_complete(spark: SparkSession, path: str, key: str, before: int | None = None, finished_before: dt.datetime | None = None) -> str | None:
+    """The last completely written folder `key=n` in `path`; if given, with n below `before` and
+    written by the time `finished_before`."""
+    complete = [f"{path}/{key}={n}" for n in _numbered_folders(spark, path, key)[1] if before is None or n < before]
+    if finished_before is not None:
+        complete = [folder for folder in complete if _finished(spark, folder) <= finished_before]
+    return complete[-1] if complete else None
 
 
 def publish(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -119,7 +131,7 @@ def publish(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> Non
 
     Readers (`read_published`) see the version before until this one is complete, so a
     stopped write loses nothing, and `df` may read the table that it replaces. Earlier
-    versions stay for jobs that still read them; whoever keeps the folder may delete them.
+    versions stay for jobs that still read them; see outdated_versions for those to delete.
     """
     path = path.rstrip("/")
     versions, _ = _numbered_folders(df.sparkSession, path, "version")
@@ -129,6 +141,25 @@ def publish(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> Non
     writer.parquet(f"{path}/version={max(versions, default=0) + 1}")
 
 
+def outdated_versions(spark: SparkSession, path: str, retention: dt.timedelta, key: str = "version", keep: int = 1) -> list[str]:
+    """Folders `key=n` of the table at `path` that whoever keeps the storage can delete.
+
+    A version, complete or not, is outdated once a later complete one has been there for longer than
+    `retention`, the time that a reader may need to finish. The last `keep` complete
+    versions always stay. Nothing is deleted here.
+    """
+    path = path.rstrip("/")
+    numbers, complete = _numbered_folders(spark, path, key)
+    if len(complete) <= keep:
+        return []
+    limit = dt.datetime.now(dt.timezone.utc) - retention
+
+    def replaced(n: int) -> bool:
+        return _finished(spark, f"{path}/{key}={next(c for c in complete if c > n)}") <= limit
+
+    return [f"{path}/{key}={n}" for n in numbers if n < complete[-keep] and replaced(n)]
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
     """The table at `path`. A partitioned table without rows has no file that tells its
     columns; with a schema, it is read as an empty table of that."""

@@ -18,6 +18,7 @@ de-duplication are recomputed from. A batch reads only the dates it touches.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -32,7 +33,7 @@ from ledgerlens.operators import detect as det
 from ledgerlens.operators import metrics as me
 from ledgerlens.operators import quality as qa
 from ledgerlens.plans.batch import read_daily_metrics, replace_dates, rows_of_dates
-from ledgerlens.sources import SchemaMismatch, latest_complete, require_columns, write_table
+from ledgerlens.sources import SchemaMismatch, latest_complete, outdated_versions, require_columns, write_table
 from ledgerlens.spec import (
     ANOMALY_COLUMNS,
     DEFAULT_SPEC,
@@ -41,8 +42,7 @@ from ledgerlens.spec import (
     PAYMENTS_SCHEMA,
     DetectionSpec,
 )
-
-EVENT_DATE = "event_date"
+from ledgerlens.streaming.storage import EVENT_DATE, outdated_folders, read_dated_batches
 
 
 def _join(folder: str, name: str) -> str:
@@ -156,15 +156,9 @@ def _with_event_date(df: DataFrame) -> DataFrame:
     return df.withColumn(EVENT_DATE, utc_date("timestamp"))
 
 
-def _earlier_batches(spark: SparkSession, table: str, batch_id: int, dates: list) -> DataFrame | None:
+def _earlier_batches(spark: SparkSession, table: str, batch_id: int, dates: list) -> DataFrame:
     """Rows stored by batches before `batch_id` for the given event dates."""
-    try:
-        stored = spark.read.parquet(table)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    return stored.where((F.col("batch") < batch_id) & _date_filter(dates))
+    return read_dated_batches(spark, table).where((F.col("batch") < batch_id) & _date_filter(dates))
 
 
 def _date_filter(dates: list) -> Column:
@@ -196,13 +190,9 @@ def deduplicate_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         firsts = _with_event_date(qa.deduplicate_deliveries(batch)).persist()
         dates = _batch_dates(firsts)
-        seen = _earlier_batches(spark, table, batch_id, dates)
-        fresh = firsts
-        if seen is not None:
-            seen = seen.select(*DELIVERY_KEY).alias("s")
-            f = firsts.alias("f")
-            cond = [F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}")) for c in DELIVERY_KEY]
-            fresh = f.join(seen, cond, "left_anti")
+        seen = _earlier_batches(spark, table, batch_id, dates).select(*DELIVERY_KEY).alias("s")
+        cond = [F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}")) for c in DELIVERY_KEY]
+        fresh = firsts.alias("f").join(seen, cond, "left_anti")
         write_table(fresh, _batch_folder(table, batch_id), partition_by=(EVENT_DATE,))
         firsts.unpersist()
 
@@ -214,7 +204,7 @@ def deduplicate_stream(
         .start()
     )
     _run(query)
-    return read_batches(spark, table)
+    return read_dated_batches(spark, table).select(*PAYMENT_COLUMNS)
 
 
 def _append_raw(batch: DataFrame, raw_table: str, batch_id: int) -> list:
@@ -226,7 +216,7 @@ def _append_raw(batch: DataFrame, raw_table: str, batch_id: int) -> list:
 
 
 def _raw_rows_of(spark: SparkSession, raw_table: str, dates: list, up_to_batch: int) -> DataFrame:
-    raw = spark.read.parquet(raw_table).where((F.col("batch") <= up_to_batch) & _date_filter(dates))
+    raw = read_dated_batches(spark, raw_table).where((F.col("batch") <= up_to_batch) & _date_filter(dates))
     return rows_of_dates(raw, dates).select(*PAYMENT_COLUMNS)
 
 
@@ -338,6 +328,16 @@ def read_current_anomalies(spark: SparkSession, out_dir: str) -> DataFrame | Non
     return _latest_version(spark, _join(out_dir, "anomalies"))
 
 
+def outdated_stream_folders(spark: SparkSession, out_dir: str, retention: dt.timedelta) -> list[str]:
+    """Folders in the output of daily_metrics_stream or anomaly_alerts_stream that can be deleted
+    while the stream goes on: merged raw batches, and versions of the result tables that
+    were replaced, for longer than `retention` in both cases. A batch that is repeated after a stop
+    compares with the anomalies before it, so the last two versions of those stay."""
+    metrics = outdated_versions(spark, _join(out_dir, "daily_metrics"), retention)
+    anomalies = outdated_versions(spark, _join(out_dir, "anomalies"), retention, key="batch", keep=2)
+    return outdated_folders(spark, _join(out_dir, "raw"), retention) + metrics + anomalies
+
+
 def daily_counts_watermarked(
     spark: SparkSession,
     landing_dir: str,

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import detect as det
 from ledgerlens.operators import explain as ex
 from ledgerlens.operators import incidents as inc
+from ledgerlens.operators.metrics import daily_metrics
 from ledgerlens.plans import batch, jobs
 from ledgerlens.session import recommended_conf
-from ledgerlens.sources import publish, read_payments, read_published, table_path, write_table
+from ledgerlens.sources import outdated_versions, publish, read_payments, read_published, table_path, write_table
 from ledgerlens.streaming import payments as sp
+from ledgerlens.streaming.storage import merge_batches, read_dated_batches
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -161,3 +164,54 @@ def test_recorded_replies(spark):
     prompts = spark.createDataFrame([(day, m, 4.0, "?") for m in "abcd"], "transaction_date date, metric string, daily_zscore double, prompt string")
     found = {r.metric: (r.hypothesis, r.error) for r in ex.explain_with_replies(prompts, replies).collect()}
     assert found == {"a": ("first", None), "b": (None, "no text in the answer"), "c": (None, "timed out"), "d": (None, "no reply")}
+
+
+def test_outdated_versions(spark, tmp_path):
+    path = str(tmp_path / "table")
+    none, day = dt.timedelta(0), dt.timedelta(days=1)
+    assert outdated_versions(spark, path, none) == []
+    for n in range(3):
+        publish(spark.range(n), path)
+    os.makedirs(f"{path}/version=4/_temporary")  # as a killed job leaves it
+    assert outdated_versions(spark, path, none) == [f"{path}/version={n}" for n in (1, 2)]
+    assert outdated_versions(spark, path, none, keep=2) == [f"{path}/version=1"]
+    assert outdated_versions(spark, path, day) == []
+    publish(spark.range(9), path)
+    assert outdated_versions(spark, path, none) == [f"{path}/version={n}" for n in (1, 2, 3, 4)]
+    os.utime(f"{path}/version=2/_SUCCESS", (0, 0))
+    assert outdated_versions(spark, path, day) == [f"{path}/version=1"]
+    assert read_published(spark, path).count() == 9
+
+
+def test_streams_go_on_from_merged_batches(spark, small, tmp_path):
+    landing, metrics, firsts = (str(tmp_path / name) for name in ("landing", "metrics", "firsts"))
+    rows = read_payments(spark, table_path(small, "payments")).where("timestamp is null or date(timestamp) between '2025-12-01' and '2025-12-08'").cache()
+
+    def arrive(part):
+        rows.where(F.pmod(F.xxhash64("transaction_id", "received_at"), F.lit(4)) == part).coalesce(1).write.mode("append").parquet(landing)
+
+    def run():
+        cells = sp.daily_metrics_stream(spark, landing, metrics, f"{metrics}-progress", 1)
+        return cells, sp.deduplicate_stream(spark, landing, firsts, f"{firsts}-progress", 1)
+
+    for part in range(3):
+        arrive(part)
+        run()
+    before = read_dated_batches(spark, f"{metrics}/raw").collect()
+    earlier_reader = read_dated_batches(spark, f"{metrics}/raw")
+    os.makedirs(f"{metrics}/raw_merged/upto=2/_temporary")  # as a killed merge leaves it
+    for table in (f"{metrics}/raw", firsts, f"{metrics}/raw"):
+        merge_batches(spark, table)
+    assert sorted(map(str, read_dated_batches(spark, f"{metrics}/raw").collect())) == sorted(map(str, before))
+    assert earlier_reader.count() == len(before)
+    outdated = sp.outdated_stream_folders(spark, metrics, dt.timedelta(0))
+    assert outdated == [f"{metrics}/raw/batch=0", f"{metrics}/raw/batch=1", f"{metrics}/daily_metrics/version=1", f"{metrics}/daily_metrics/version=2"]
+    assert sp.outdated_stream_folders(spark, metrics, dt.timedelta(days=1)) == []
+    for folder in outdated:
+        shutil.rmtree(folder)
+
+    arrive(3)
+    cells, first_deliveries = run()
+    assert_same_rows(cells, daily_metrics(rows).toPandas())
+    key = [c for c in rows.columns if c != "received_at"]
+    assert first_deliveries.count() == first_deliveries.select(*key).distinct().count() == rows.select(*key).distinct().count()
