@@ -18,6 +18,8 @@ corpus. It only sets the order; any order gives the same links.
 Large groups of near copies would make for a pair of any two members. Each list first
 links its members to the one with the fewest rare shingles of its own, which tends to be the
 common original. Then only members that are still in different components are compared.
+Of lists with the same members one is enough for that, and the few bits for each element
+are compared within the list, so that only likely pairs leave it.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from ledgerlens.llm.tables import content_key, likely_in, numbered, read_corpus,
 
 SLOTS = 1 << 18
 LEAST_PARITIES = 1024
+FOLDED = 4096
 _LAST = (1 << 63) - 1
 
 
@@ -160,6 +163,32 @@ def _enough(shared: Column, a: Column, b: Column, percent: int) -> Column:
     return (100 + percent) * shared >= percent * (a + b)
 
 
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether the parities of two sets leave room for enough common shingles. `a` and
+    `b` are the prefixes of the columns size and parities."""
+    sizes = F.col(f"{a}size"), F.col(f"{b}size")
+    places = F.size(f"{a}parities"), F.size(f"{b}parities")
+    # similar sets differ in size by so little that their parities do by a factor of two at most
+    near = F.greatest(*places) <= 2 * F.least(*places)
+    differ = F.when(near, _differences(f"{a}parities", f"{b}parities")).otherwise(0)
+    return _enough((sizes[0] + sizes[1] - differ) / 2, *sizes, percent)
+
+
+def _folded(parities: str) -> Column:
+    """Parities on at most FOLDED places, so that rows of very long texts stay small."""
+    words = FOLDED // 64
+    each = lambda k: F.aggregate(F.sequence(k, F.size(parities), F.lit(words)), F.lit(0).cast("bigint"), lambda x, at: x.bitwiseXOR(F.element_at(parities, at)))
+    return F.when(F.size(parities) <= words, F.col(parities)).otherwise(F.transform(F.sequence(F.lit(1), F.lit(words)), each))
+
+
+def _telling_lists(member: DataFrame) -> DataFrame:
+    """The lists with members of different components. Of lists with the same members only
+    the rarest shingle's is needed: it comes first in all of their sets."""
+    who = F.struct(F.count("*"), F.bit_xor(F.xxhash64("set")), F.bit_xor("set"))
+    lists = member.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), who.alias("who"), F.sum("at").alias("at"))
+    return lists.where("low != high").groupBy("who").agg(F.min_by("shingle", "at").alias("shingle")).select("shingle")
+
+
 def _shared(left: pa.Array, right: pa.Array) -> pa.Array:
     """The number of common elements of each two lists without repeats: those of the
     left one are looked up in the right one by binary search."""
@@ -177,12 +206,8 @@ def _shared(left: pa.Array, right: pa.Array) -> pa.Array:
 def _links(pairs: DataFrame, texts: DataFrame, distinct: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar. `distinct` has each set's size, parities and text key."""
     for side in ("a", "b"):
-        pairs = pairs.join(distinct.select(F.col("set").alias(side), F.col("size").alias(f"size_{side}"), F.col("parities").alias(f"parities_{side}")), side)
-    sizes = F.col("size_a") + F.col("size_b")
-    # similar sets differ in size by so little that their parities do by a factor of two at most
-    near = F.greatest(F.size("parities_a"), F.size("parities_b")) <= 2 * F.least(F.size("parities_a"), F.size("parities_b"))
-    differ = F.when(near, _differences("parities_a", "parities_b")).otherwise(0)
-    pairs = stored(pairs.where(_enough((sizes - differ) / 2, F.col("size_a"), F.col("size_b"), percent)).select("a", "b"), "likely-pairs")
+        pairs = pairs.join(distinct.select(F.col("set").alias(side), F.col("size").alias(f"{side}_size"), F.col("parities").alias(f"{side}_parities")), side)
+    pairs = stored(pairs.where(_may_link("a_", "b_", percent)).select("a", "b"), "likely-pairs")
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("set")).join(distinct.select("set", "key"), "set")
     one_each = likely_in(texts, F.col("key.hash"), ends.select("key.hash")).groupBy("key").agg(F.any_value("text").alias("text"))
     sets = one_each.join(ends, "key").select("a", "b", "text").mapInArrow(_whole_sets(words), "a bigint, b bigint, shingles array<bigint>")
@@ -213,27 +238,27 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, row
     distinct = found.where("size > 0").groupBy("set", "size").agg(F.min(place).alias("place"), F.min_by(F.struct("key", "rare", "parities"), "row").alias("of"))
     distinct = stored(distinct.select("set", "size", "place", "of.*"), "distinct-sets")
 
-    # members of the short lists that have company, with the first of their list
-    in_list = Window.partitionBy("shingle").orderBy("at", "size", "set")
-    lists = distinct.select("set", "size", F.posexplode("rare").alias("at", "shingle"))
-    lists = lists.withColumns({"first": F.first(F.struct("at", "size", "set")).over(in_list), "next": F.lead("set").over(in_list)})
-    lists = stored(lists.where("first.set != set or next is not null").drop("next"), "lists")
+    # members of the short lists that have company; the first of a list has the fewest shingles of its own
+    lists = distinct.select("set", "size", F.size("rare").alias("rare"), F.posexplode("rare").alias("at", "shingle"))
+    lists = lists.withColumn("members", F.count("*").over(Window.partitionBy("shingle"))).where("members > 1")
+    lists = lists.withColumn("alone", F.col("rare") - F.count("*").over(Window.partitionBy("set")))
+    lists = stored(lists.select("shingle", "set", "size", "at", "alone"), "lists")
+    of_list = lists.groupBy("shingle").agg(F.min(F.struct("alone", "size", "set", "at")).alias("first"), F.min("size").alias("smallest"))
     left = lambda size, at: F.col(size) - F.col(at)
     able = _enough(F.least(left("size", "at"), left("first.size", "first.at")), F.col("size"), F.col("first.size"), percent)
-    pairs = stored(lists.where(able & F.expr("first.set != set")).select(F.col("first.set").alias("a"), F.col("set").alias("b")).distinct(), "pairs")
+    pairs = lists.join(of_list, "shingle").where(able & F.expr("first.set != set"))
+    pairs = stored(pairs.select(F.col("first.set").alias("a"), F.col("set").alias("b")).distinct(), "pairs")
 
     # a member whose remaining shingles can't suffice for the smallest set of its list has no partner there
-    sizes = lists.groupBy("shingle").agg(F.min("size").alias("smallest"))
     least = F.greatest(F.col("smallest"), F.ceil(F.col("size") * percent / 100))
-    hopeful = stored(lists.join(sizes, "shingle").where(_enough(left("size", "at"), F.col("size"), least, percent)).select("shingle", "set", "size", "at"), "members")
+    hopeful = stored(lists.join(of_list, "shingle").where(_enough(left("size", "at"), F.col("size"), least, percent)).select("shingle", "set", "size", "at"), "members")
     links = stored(_links(pairs, texts.select("key", "text"), distinct, words, percent), "links")
     stars = components(links)
     member = hopeful.join(stars.select(F.col("a").alias("set"), F.col("b").alias("root")), "set", "left").withColumn("root", F.coalesce("root", "set"))
-    divided = member.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("shingle")
-    member = stored(member.join(divided, "shingle", "left_semi"), "members")
-    other = member.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("set", "size", "at", "root")))
+    member = stored(member.join(_telling_lists(member), "shingle", "left_semi").join(distinct.select("set", _folded("parities").alias("parities")), "set"), "members")
+    other = member.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("set", "size", "at", "root", "parities")))
     able = _enough(F.least(left("size", "at"), left("other_size", "other_at")), F.col("size"), F.col("other_size"), percent)
-    across = member.join(other, "shingle").where("set < other_set and root != other_root").where(able)
+    across = member.join(other, "shingle").where("set < other_set and root != other_root").where(able & _may_link("", "other_", percent))
     across = stored(across.select(F.col("set").alias("a"), F.col("other_set").alias("b")).distinct(), "pairs")
 
     places = distinct.select("set", "place")
