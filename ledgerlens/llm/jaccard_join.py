@@ -256,6 +256,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, row
     stars = components(links)
     member = hopeful.join(stars.select(F.col("a").alias("set"), F.col("b").alias("root")), "set", "left").withColumn("root", F.coalesce("root", "set"))
     member = stored(member.join(_telling_lists(member), "shingle", "left_semi").join(distinct.select("set", _folded("parities").alias("parities")), "set"), "members")
+    member = member.select("shingle", "set", "size", "at", "root", "parities").repartition("shingle")  # one shuffle for both sides
     other = member.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("set", "size", "at", "root", "parities")))
     able = _enough(F.least(left("size", "at"), left("other_size", "other_at")), F.col("size"), F.col("other_size"), percent)
     across = member.join(other, "shingle").where("set < other_set and root != other_root").where(able & _may_link("", "other_", percent))
