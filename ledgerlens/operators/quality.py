@@ -52,7 +52,7 @@ def quarantine_summary(payments: DataFrame) -> DataFrame:
 
 
 # White space around a label, no-break spaces and other Unicode separators included.
-_AROUND = r"^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$"
+_AROUND = " \t\n\v\f\r\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -61,12 +61,14 @@ def repaired_label(column: str) -> Column:
     any other value as it is.
 
     Of a decline reason only the part before the first colon counts, since some
-    processors append a message.
+    processors append a message. Most values are labels already and are taken as they are
+    before any text is worked on.
     """
     value = F.col(column)
+    labels = [v for v in LABEL_DOMAINS[column] if v is not None]
     compared = F.substring_index(value, ":", 1) if column == "decline_reason" else value
-    plain = F.translate(F.regexp_replace(compared, _AROUND, ""), _UPPER, _LOWER)
-    return F.when(plain.isin([v for v in LABEL_DOMAINS[column] if v is not None]), plain).otherwise(value)
+    plain = F.translate(F.btrim(compared, F.lit(_AROUND)), _UPPER, _LOWER)
+    return F.when(value.isin(labels), value).when(plain.isin(labels), plain).otherwise(value)
 
 
 def with_repaired_labels(payments: DataFrame) -> DataFrame:

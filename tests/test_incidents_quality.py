@@ -147,3 +147,14 @@ def test_all_plans_share_their_reads(spark, data_root):
     scans = [line for line in plan.splitlines() if "FileScan" in line and "received_at" in line]
     assert len(scans) == 2 and plan.count("Exchange") == 1
     assert any("GreaterThanOrEqual(timestamp" in line for line in scans)
+
+
+def test_any_white_space_around_labels_is_ignored(spark):
+    """Each character of the basic plane around a label made up for the test."""
+    codes = spark.range(1, 0xD800).union(spark.range(0xE000, 0x10000))
+    around = codes.select("id", F.concat(F.expr("decode(unhex(lpad(hex(id), 4, '0')), 'UTF-16BE')"), F.lit("WeSt")).alias("region"))
+    repaired = around.withColumn("repaired", qa.repaired_label("region"))
+    assert "regexp" not in repaired._jdf.queryExecution().optimizedPlan().toString()  # too slow for each label of each payment
+    found = {r.id for r in repaired.where("repaired = 'west'").collect()}
+    assert found == {r.id for r in around.where(F.col("region").rlike(r"^[\s\p{Z}\x{85}]WeSt$")).collect()}
+    assert len(found) == 25
