@@ -70,3 +70,14 @@ def test_bursts(spark):
     found = repeated_charges(payments.union(payments)).collect()
     assert [(r.merchant_id, r.payments, r.successful_payments, r.extra_amount) for r in found] == [("m", 3, 2, 10.0)]
     assert repeated_charges(payments, gap_seconds=61).first().payments == 4
+    # ids are counted without a copy of the rows for each count
+    assert "Expand" not in repeated_charges(payments)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_single_charges_around_bursts(spark):
+    at = lambda seconds: dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=seconds)
+    times = {"a": 0, "b": 100, "c": 100, "d": 500, "e": 1000, "f": 1050, "g": 1100, "h": 2000}
+    rows = [(i, at(s), "m", 5.0, "success") for i, s in times.items()]
+    payments = spark.createDataFrame(rows, "transaction_id string, timestamp timestamp, merchant_id string, amount double, status string")
+    found = sorted((r.first_time.minute * 60 + r.first_time.second, r.payments) for r in repeated_charges(payments).collect())
+    assert found == [(100, 2), (1000, 3)]
