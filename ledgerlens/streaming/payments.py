@@ -184,17 +184,16 @@ def deduplicate_stream(
     Within a batch the earliest received_at of each payment is kept; a
     payment already stored by an earlier batch is dropped. The earlier
     deliveries are looked up only in the event-date partitions the batch
-    touches (a redelivery has the same event time).
+    touches (a redelivery has the same event time), in one grouping with the batch's own.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        firsts = _with_event_date(qa.deduplicate_deliveries(batch)).persist()
-        dates = _batch_dates(firsts)
-        seen = _earlier_batches(spark, table, batch_id, dates).select(*DELIVERY_KEY).alias("s")
-        cond = [F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}")) for c in DELIVERY_KEY]
-        fresh = firsts.alias("f").join(seen, cond, "left_anti")
-        write_table(fresh, _batch_folder(table, batch_id), partition_by=(EVENT_DATE,))
-        firsts.unpersist()
+        dates = _batch_dates(_with_event_date(batch))
+        seen = _earlier_batches(spark, table, batch_id, dates).select(*PAYMENT_COLUMNS, F.lit(True).alias("stored"))
+        deliveries = batch.withColumn("stored", F.lit(False)).unionByName(seen)
+        payments = deliveries.groupBy(*DELIVERY_KEY).agg(F.min("received_at").alias("received_at"), F.max("stored").alias("stored"))
+        fresh = _with_event_date(payments.where(~F.col("stored")).select(*PAYMENT_COLUMNS))
+        write_table(fresh.hint("rebalance", EVENT_DATE), _batch_folder(table, batch_id), partition_by=(EVENT_DATE,))
 
     query = (
         payment_stream(spark, landing_dir, files_per_batch)
