@@ -207,11 +207,9 @@ def deduplicate_stream(
 
 
 def _append_raw(batch: DataFrame, raw_table: str, batch_id: int) -> list:
-    dated = _with_event_date(batch).persist()
+    dated = _with_event_date(batch)
     write_table(dated, _batch_folder(raw_table, batch_id), partition_by=(EVENT_DATE,))
-    dates = _batch_dates(dated)
-    dated.unpersist()
-    return dates
+    return _batch_dates(dated)
 
 
 def _raw_rows_of(spark: SparkSession, raw_table: str, dates: list, up_to_batch: int) -> DataFrame:
