@@ -135,10 +135,10 @@ def validate_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         check_arrived_files(batch, "file")
-        flagged = qa.with_reason(batch.drop("file")).persist()
-        write_table(flagged.where(F.col("reason").isNull()).drop("reason"), _batch_folder(clean_table, batch_id))
-        write_table(flagged.where(F.col("reason").isNotNull()), _batch_folder(quarantine_table, batch_id))
-        flagged.unpersist()
+        # each write reads the arrived files again, which costs less than caching all columns
+        payments = batch.drop("file")
+        write_table(qa.valid_payments(payments), _batch_folder(clean_table, batch_id))
+        write_table(qa.quarantined_payments(payments), _batch_folder(quarantine_table, batch_id))
 
     query = (
         payment_stream(spark, landing_dir, files_per_batch)

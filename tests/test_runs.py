@@ -242,6 +242,16 @@ def test_stream_validate_and_dedupe_resume(spark, small, tmp_path):
     assert _rows(firsts) == _rows(jobs.deduplicate_payments(spark, small))
 
 
+def test_stream_validation_caches_no_batch(spark, small, tmp_path, monkeypatch):
+    cached = []
+    kept = type(spark.range(1)).persist
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: cached.append(df.columns) or kept(df, *level))
+    _stage(spark, small, str(tmp_path / "landing"))
+    clean = sp.validate_stream(spark, *(str(tmp_path / n) for n in ("landing", "clean", "bad", "progress")))
+    assert clean.count() > 0 and spark.read.parquet(str(tmp_path / "bad")).count() > 0
+    assert cached == []
+
+
 def test_watermarked_daily_counts_are_bounded_by_exact_counts(spark, small, tmp_path):
     from ledgerlens.operators.lateness import late_arrivals_daily
 
