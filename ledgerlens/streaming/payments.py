@@ -8,12 +8,13 @@ Sinks are exactly-once. Plain appends use Spark's file sink (its commit log
 lists the files of each batch). Jobs that must also revise earlier results
 use foreachBatch, and every write there is idempotent per batch: a batch
 writes only into its own batch=<id> folder (overwritten if the batch is
-replayed after a failure) or recomputes whole event-date partitions from
+replayed after a failure) or recomputes whole event dates from
 stored rows. Replaying a batch therefore neither loses nor repeats rows.
 
 State is kept as tables, not in executor memory: the raw rows received so
-far, partitioned by event date, are what exact distinct counts and
-de-duplication are recomputed from. A batch reads only the dates it touches.
+far, partitioned by event month, are what exact distinct counts and
+de-duplication are recomputed from. A batch reads only the months it touches, and
+of their rows only those of its dates.
 """
 
 from __future__ import annotations
@@ -24,15 +25,15 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.functions import utc_date
+from ledgerlens.functions import month_start, utc_date
 from ledgerlens.operators import detect as det
 from ledgerlens.operators import metrics as me
 from ledgerlens.operators import quality as qa
-from ledgerlens.plans.batch import read_daily_metrics, replace_dates, rows_of_dates
+from ledgerlens.plans.batch import STORE_PARTITION, read_daily_metrics, replace_dates, rows_of_dates, touched_dates
 from ledgerlens.sources import SchemaMismatch, latest_complete, outdated_versions, require_columns, write_table
 from ledgerlens.spec import (
     ANOMALY_COLUMNS,
@@ -42,7 +43,7 @@ from ledgerlens.spec import (
     PAYMENTS_SCHEMA,
     DetectionSpec,
 )
-from ledgerlens.streaming.storage import EVENT_DATE, outdated_folders, read_dated_batches
+from ledgerlens.streaming.storage import outdated_folders, read_dated_batches
 
 
 def _join(folder: str, name: str) -> str:
@@ -152,28 +153,13 @@ def validate_stream(
     return read_batches(spark, clean_table)
 
 
-def _with_event_date(df: DataFrame) -> DataFrame:
-    return df.withColumn(EVENT_DATE, utc_date("timestamp"))
+def _with_event_month(df: DataFrame) -> DataFrame:
+    return df.withColumn(STORE_PARTITION, month_start(utc_date("timestamp")))
 
 
 def _earlier_batches(spark: SparkSession, table: str, batch_id: int, dates: list) -> DataFrame:
     """Rows stored by batches before `batch_id` for the given event dates."""
-    return read_dated_batches(spark, table).where((F.col("batch") < batch_id) & _date_filter(dates))
-
-
-def _date_filter(dates: list) -> Column:
-    """Partition filter on the event-date folders of a batch-folder table."""
-    day_filter = F.lit(False)
-    plain = [d for d in dates if d is not None]
-    if plain:
-        day_filter = day_filter | F.col(EVENT_DATE).isin(plain)
-    if any(d is None for d in dates):
-        day_filter = day_filter | F.col(EVENT_DATE).isNull()
-    return day_filter
-
-
-def _batch_dates(batch: DataFrame) -> list:
-    return [r[EVENT_DATE] for r in batch.select(EVENT_DATE).distinct().collect()]
+    return rows_of_dates(read_dated_batches(spark, table).where(F.col("batch") < batch_id), dates)
 
 
 def deduplicate_stream(
@@ -183,17 +169,17 @@ def deduplicate_stream(
 
     Within a batch the earliest received_at of each payment is kept; a
     payment already stored by an earlier batch is dropped. The earlier
-    deliveries are looked up only in the event-date partitions the batch
+    deliveries are looked up only on the event dates the batch
     touches (a redelivery has the same event time), in one grouping with the batch's own.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        dates = _batch_dates(_with_event_date(batch))
+        dates = touched_dates(batch)
         seen = _earlier_batches(spark, table, batch_id, dates).select(*PAYMENT_COLUMNS, F.lit(True).alias("stored"))
         deliveries = batch.withColumn("stored", F.lit(False)).unionByName(seen)
         payments = deliveries.groupBy(*DELIVERY_KEY).agg(F.min("received_at").alias("received_at"), F.max("stored").alias("stored"))
-        fresh = _with_event_date(payments.where(~F.col("stored")).select(*PAYMENT_COLUMNS))
-        write_table(fresh.hint("rebalance", EVENT_DATE), _batch_folder(table, batch_id), partition_by=(EVENT_DATE,))
+        fresh = _with_event_month(payments.where(~F.col("stored")).select(*PAYMENT_COLUMNS))
+        write_table(fresh.hint("rebalance", STORE_PARTITION), _batch_folder(table, batch_id), partition_by=(STORE_PARTITION,))
 
     query = (
         payment_stream(spark, landing_dir, files_per_batch)
@@ -207,14 +193,9 @@ def deduplicate_stream(
 
 
 def _append_raw(batch: DataFrame, raw_table: str, batch_id: int) -> list:
-    dated = _with_event_date(batch)
-    write_table(dated, _batch_folder(raw_table, batch_id), partition_by=(EVENT_DATE,))
-    return _batch_dates(dated)
-
-
-def _raw_rows_of(spark: SparkSession, raw_table: str, dates: list, up_to_batch: int) -> DataFrame:
-    raw = read_dated_batches(spark, raw_table).where((F.col("batch") <= up_to_batch) & _date_filter(dates))
-    return rows_of_dates(raw, dates).select(*PAYMENT_COLUMNS)
+    # by month: every task writes a file for each folder it has rows of, and late rows are of many dates
+    write_table(_with_event_month(batch), _batch_folder(raw_table, batch_id), partition_by=(STORE_PARTITION,))
+    return touched_dates(batch)
 
 
 def daily_metrics_stream(
@@ -228,7 +209,7 @@ def daily_metrics_stream(
     """Keep the daily metrics table equal to a full recomputation of the rows
     received so far, late rows included.
 
-    Each batch is appended to a raw table partitioned by event date; then
+    Each batch is appended to a raw table partitioned by event month; then
     every event date the batch touches is recomputed from all its raw rows
     and replaces that date's cells in the table's next version.
     Distinct counts stay exact and an id seen twice counts once.
@@ -239,7 +220,7 @@ def daily_metrics_stream(
         dates = _append_raw(batch, raw_table, batch_id)
         if not dates:
             return
-        cells = me.daily_metrics(_raw_rows_of(spark, raw_table, dates, batch_id))
+        cells = me.daily_metrics(_earlier_batches(spark, raw_table, batch_id + 1, dates))
         replace_dates(spark, cells, dates, cells_table)
         if on_batch is not None:
             on_batch(read_daily_metrics(spark, cells_table), batch_id, dates)

@@ -1,6 +1,6 @@
 """Tables that streams write batch by batch, and how their storage stays bounded.
 
-Each micro-batch writes a folder batch=<id> with a folder for each event date, so that a repeated
+Each micro-batch writes a folder batch=<id> with a folder for each event month, so that a repeated
 batch overwrites its own output. Over weeks these become very many small files. merge_batches
 puts all batches so far into one folder beside the table, and readers take that with
 the batches since. The stream can go on meanwhile, and whoever started to read
@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
+from ledgerlens.plans.batch import STORE_PARTITION
 from ledgerlens.sources import latest_complete, outdated_versions, read_if_any, write_table
 from ledgerlens.spec import PAYMENTS_SCHEMA
 
-EVENT_DATE = "event_date"
-BATCH_SCHEMA = StructType([*PAYMENTS_SCHEMA.fields, StructField("batch", IntegerType()), StructField(EVENT_DATE, DateType())])
+BATCH_SCHEMA = StructType([*PAYMENTS_SCHEMA.fields, StructField("batch", IntegerType()), StructField(STORE_PARTITION, DateType())])
 
 
 def _merged(table: str) -> str:
@@ -31,14 +31,14 @@ def _number(folder: str | None) -> int:
 
 
 def read_dated_batches(spark: SparkSession, table: str) -> DataFrame:
-    """All rows of a table of payments by batch and event date, with these two; no rows before its first batch."""
+    """All rows of a table of payments by batch and event month, with these two; no rows before its first batch."""
     merged = latest_complete(spark, _merged(table), "upto")
     since = read_if_any(spark, table, BATCH_SCHEMA).where(F.col("batch") > _number(merged))
     return since if merged is None else spark.read.schema(BATCH_SCHEMA).parquet(merged).unionByName(since)
 
 
 def merge_batches(spark: SparkSession, table: str) -> None:
-    """Put all complete batches of the table into one folder, with few files for each event date.
+    """Put all complete batches of the table into one folder, with few files for each event month.
 
     Rows keep the number of their batch, so that a batch that the stream repeats later can still tell them
     apart. If the job stops part way, readers go on with what was there before; merging
@@ -47,7 +47,7 @@ def merge_batches(spark: SparkSession, table: str) -> None:
     last = _number(latest_complete(spark, table, "batch"))
     if last > _number(latest_complete(spark, _merged(table), "upto")):
         rows = read_dated_batches(spark, table).where(F.col("batch") <= last)
-        write_table(rows.hint("rebalance", EVENT_DATE), f"{_merged(table)}/upto={last}", partition_by=(EVENT_DATE,))
+        write_table(rows.hint("rebalance", STORE_PARTITION), f"{_merged(table)}/upto={last}", partition_by=(STORE_PARTITION,))
 
 
 def outdated_folders(spark: SparkSession, table: str, retention: dt.timedelta) -> list[str]:

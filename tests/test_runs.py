@@ -12,6 +12,7 @@ from ledgerlens.operators import detect as det
 from ledgerlens.operators import metrics as me
 from ledgerlens.plans import batch, jobs
 from ledgerlens.sources import read_published, table_path
+from ledgerlens.spec import PAYMENTS_SCHEMA
 from ledgerlens.streaming import payments as sp
 
 CUTOFF = dt.datetime(2025, 12, 20, tzinfo=dt.timezone.utc)
@@ -119,6 +120,20 @@ def test_stream_daily_metrics_survive_a_failed_batch(spark, small, tmp_path):
     assert _rows(final) == _rows(jobs.daily_metrics(spark, small))
 
 
+def test_stream_batch_with_late_rows_of_many_dates_writes_few_files(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    # made up for the test: every file brings rows of the same 59 days
+    times = spark.range(0, 59 * 8, 1, 4).select(F.timestamp_seconds(F.lit(1_735_689_600) + F.floor(F.col("id") % 59) * 86_400).alias("timestamp"), "id")
+    rows = times.select(*[
+        F.col("timestamp") if f.name in ("timestamp", "received_at") else F.col("id").cast(f.dataType).alias(f.name) for f in PAYMENTS_SCHEMA
+    ]).toDF(*PAYMENTS_SCHEMA.fieldNames())
+    rows.write.parquet(landing)
+    cells = sp.daily_metrics_stream(spark, landing, out, str(tmp_path / "progress"))
+    assert _rows(cells) == _rows(me.daily_metrics(rows))
+    assert cells.select("transaction_date").distinct().count() == 59
+    assert len(glob.glob(f"{out}/raw/batch=0/*/*.parquet")) <= 4 * 2  # files that arrived, months
+
+
 def test_stream_dedupe_equals_batch(spark, small, tmp_path):
     staged = str(tmp_path / "staged")
     _stage(spark, small, staged)
