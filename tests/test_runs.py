@@ -5,6 +5,7 @@ import glob
 import os
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,6 +135,23 @@ def test_stream_batch_with_late_rows_of_many_dates_writes_few_files(spark, tmp_p
     assert len(glob.glob(f"{out}/raw/batch=0/*/*.parquet")) <= 4 * 2  # files that arrived, months
 
 
+def test_stream_stores_ids_and_times_without_dictionaries(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    # made up for the test: ids and times repeat, so that dictionaries of them would be kept
+    values = spark.range(0, 400, 1, 1).select((F.col("id") % 40).alias("id"))
+    rows = values.select(*[
+        (F.timestamp_seconds(F.lit(1_735_689_600) + F.col("id")) if f.name in ("timestamp", "received_at") else F.col("id").cast(f.dataType)).alias(f.name)
+        for f in PAYMENTS_SCHEMA
+    ])
+    rows.write.parquet(landing)
+    cells = sp.daily_metrics_stream(spark, landing, out, str(tmp_path / "progress"))
+    assert _rows(cells) == _rows(me.daily_metrics(rows))
+    (stored,) = glob.glob(f"{out}/raw/batch=0/*/*.parquet")
+    columns = pq.ParquetFile(stored).metadata.row_group(0).to_dict()["columns"]
+    assert {c["path_in_schema"] for c in columns if not c["has_dictionary_page"]} >= {"transaction_id", "timestamp", "received_at"}
+    assert any(c["has_dictionary_page"] for c in columns if c["path_in_schema"] == "region")
+
+
 def test_stream_dedupe_equals_batch(spark, small, tmp_path):
     staged = str(tmp_path / "staged")
     _stage(spark, small, staged)
