@@ -157,9 +157,13 @@ def _with_event_month(df: DataFrame) -> DataFrame:
     return df.withColumn(STORE_PARTITION, month_start(utc_date("timestamp")))
 
 
-def _earlier_batches(spark: SparkSession, table: str, batch_id: int, dates: list) -> DataFrame:
-    """Rows stored by batches before `batch_id` for the given event dates."""
-    return rows_of_dates(read_dated_batches(spark, table).where(F.col("batch") < batch_id), dates)
+def _stored_rows(batch: DataFrame, table: str, upto: int, dates: list) -> DataFrame:
+    """Rows stored by the batches up to number `upto` for the given event dates, read in
+    the session that Spark keeps for the batch's stream."""
+    session = batch.sparkSession
+    # late rows make many small files; counted as 4 MB each, as by default, they leave all large ones to a few tasks
+    session.conf.set("spark.sql.files.openCostInBytes", "256k")
+    return rows_of_dates(read_dated_batches(session, table).where(F.col("batch") <= upto), dates)
 
 
 def deduplicate_stream(
@@ -175,7 +179,7 @@ def deduplicate_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         dates = touched_dates(batch)
-        seen = _earlier_batches(spark, table, batch_id, dates).select(*PAYMENT_COLUMNS, F.lit(True).alias("stored"))
+        seen = _stored_rows(batch, table, batch_id - 1, dates).select(*PAYMENT_COLUMNS, F.lit(True).alias("stored"))
         deliveries = batch.withColumn("stored", F.lit(False)).unionByName(seen)
         payments = deliveries.groupBy(*DELIVERY_KEY).agg(F.min("received_at").alias("received_at"), F.max("stored").alias("stored"))
         fresh = _with_event_month(payments.where(~F.col("stored")).select(*PAYMENT_COLUMNS))
@@ -193,9 +197,11 @@ def deduplicate_stream(
 
 
 def _append_raw(batch: DataFrame, raw_table: str, batch_id: int) -> list:
+    folder = _batch_folder(raw_table, batch_id)
     # by month: every task writes a file for each folder it has rows of, and late rows are of many dates
-    write_table(_with_event_month(batch), _batch_folder(raw_table, batch_id), partition_by=(STORE_PARTITION,))
-    return touched_dates(batch)
+    write_table(_with_event_month(batch), folder, partition_by=(STORE_PARTITION,))
+    # of the stored rows only the time is read, of the batch it would be every column
+    return touched_dates(batch.sparkSession.read.schema(PAYMENTS_SCHEMA).parquet(folder))
 
 
 def daily_metrics_stream(
@@ -220,7 +226,7 @@ def daily_metrics_stream(
         dates = _append_raw(batch, raw_table, batch_id)
         if not dates:
             return
-        cells = me.daily_metrics(_earlier_batches(spark, raw_table, batch_id + 1, dates))
+        cells = me.daily_metrics(_stored_rows(batch, raw_table, batch_id, dates))
         replace_dates(spark, cells, dates, cells_table)
         if on_batch is not None:
             on_batch(read_daily_metrics(spark, cells_table), batch_id, dates)
